@@ -16,3 +16,19 @@ model-ready data and scores recogniser output, entirely as Spark jobs:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value, so Python workers run the
+    Arrow-batched helpers (audio, loss, inference) without the package being
+    installed on every executor."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()

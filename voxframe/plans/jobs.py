@@ -335,3 +335,136 @@ def run_summary(spark: SparkSession, folder: str, batch_size: int = 64, accumula
     vocab_size = read_table(spark, folder, "vocab").select("token").agg(F.count(F.lit(1)).alias("vocab_size"))
     return clips.withColumn("vocab_size", F.lit(vocab_size.scalar())).withColumn(
         "effective_batch", F.lit(batch_size * accumulation).cast("long"))
+
+
+# -------------------------------------------------------- labels and logits
+
+def _vocabulary(spark, folder):
+    from voxframe.functions.labels import vocabulary_from_table
+    return vocabulary_from_table(read_table(spark, folder, "vocab"))
+
+
+def _phonetic_corpus(spark, folder) -> DataFrame:
+    """hy-AM clips of train, validation and test, each once, phonetic-cleaned, splits kept."""
+    df = corpus.select_splits(_utterances(spark, folder), ("train", "validation", "test"), LANGUAGE)
+    df = corpus.dedupe(df.select("utt_id", "split", "sentence"), "utt_id")
+    return df.withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
+
+
+def encode_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Label ids of each phonetic-cleaned hy-AM transcript."""
+    from voxframe.functions.labels import encode_labels as encode
+    vocab = _vocabulary(spark, folder)
+    return _phonetic_corpus(spark, folder).select("utt_id", encode("sentence", vocab).alias("labels"))
+
+
+def roundtrip_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per split: encode-decode mismatches and unknown characters of the phonetic corpus."""
+    from voxframe.plans.evaluate import roundtrip_report as report
+    return report(_phonetic_corpus(spark, folder), _vocabulary(spark, folder))
+
+
+def _predictions(spark, folder) -> DataFrame:
+    return read_table(spark, folder, "predictions")
+
+
+def argmax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Best vocabulary id of every frame of the recogniser output."""
+    from voxframe.functions.labels import argmax_ids as argmax
+    return _predictions(spark, folder).select("utt_id", argmax("logits").alias("ids"))
+
+
+def unmask_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference labels with -100 replaced by the padding id."""
+    from voxframe.plans.evaluate import unmasked_labels
+    return unmasked_labels(_predictions(spark, folder), _vocabulary(spark, folder))
+
+
+def ctc_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Greedy CTC decoding of the recogniser output."""
+    from voxframe.plans.evaluate import decode_predictions
+    return decode_predictions(_predictions(spark, folder), _vocabulary(spark, folder)).select(
+        "utt_id", F.col("hyp").alias("text"))
+
+
+def decode_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference label ids decoded to text, repeats kept."""
+    from voxframe.plans.evaluate import decode_predictions
+    return decode_predictions(_predictions(spark, folder), _vocabulary(spark, folder)).select(
+        "utt_id", F.col("ref").alias("text"))
+
+
+def evaluate_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus WER and CER of the greedy-decoded predictions."""
+    from voxframe.plans.evaluate import evaluate_predictions as evaluate
+    return evaluate(_predictions(spark, folder), _vocabulary(spark, folder)).select(
+        "rows", "word_edits", "ref_words", "char_edits", "ref_chars", "wer", "cer")
+
+
+def ctc_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """CTC loss of each prediction row's labels."""
+    from voxframe.operators.ctc import ctc_loss as loss
+    from voxframe.session import limit_arrow_batch
+    limit_arrow_batch(spark)
+    return loss(_predictions(spark, folder), _vocabulary(spark, folder).pad_id)
+
+
+def mean_ctc_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Evaluation loss over all predictions, with the count of infeasible rows."""
+    from voxframe.operators.ctc import mean_ctc_loss as mean_loss
+    return mean_loss(ctc_loss(spark, folder))
+
+
+# ----------------------------------------------------------------- batching
+
+def _prediction_lengths(spark, folder) -> DataFrame:
+    return _predictions(spark, folder).select("utt_id", F.size("logits").cast("int").alias("length"))
+
+
+def length_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-split predictions in length-grouped batches of at most eight rows."""
+    from voxframe.operators.batching import length_batches as batches
+    return batches(_prediction_lengths(spark, folder), 8, 42).select("utt_id", "bucket", "batch", "length")
+
+
+def epoch_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Length-grouped batch plans for ten epochs, reshuffled per epoch."""
+    from voxframe.operators.batching import epoch_batches
+    plan = epoch_batches(_prediction_lengths(spark, folder), 10, 8, 42)
+    return plan.select(F.col("epoch").cast("int").alias("epoch"), "utt_id", "bucket", "batch", "length")
+
+
+def pad_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame counts, batch maxima and attention masks of predictions batched by id."""
+    from voxframe.operators.batching import pad_features as pad, sequential_batches
+    batched = sequential_batches(_predictions(spark, folder).select("utt_id", "logits"), 8)
+    return pad(batched, features="logits", keep_padded=False).select(
+        "utt_id", "batch", F.col("frames").cast("int").alias("frames"),
+        F.col("padded_frames").cast("int").alias("padded_frames"), "mask")
+
+
+def pad_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of predictions batched by id, right-padded with -100 per batch."""
+    from voxframe.operators.batching import pad_labels as pad, sequential_batches
+    batched = sequential_batches(_predictions(spark, folder).select("utt_id", "labels"), 8)
+    return pad(batched).select("utt_id", "batch", "labels")
+
+
+# ----------------------------------------------------------------- sampling
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible sample of 100 distinct clips (seed 42)."""
+    from voxframe.operators.sampling import sample_rows as sample
+    return sample(_clips_once(spark, folder, "utt_id", "split", "sentence"), 100, 42)
+
+
+def sample_with_replacement(spark: SparkSession, folder: str) -> DataFrame:
+    """500 reproducible draws of clips with replacement (seed 7)."""
+    from voxframe.operators.sampling import sample_with_replacement as sample
+    return sample(_clips_once(spark, folder, "utt_id"), 500, 7).select("draw", "utt_id")
+
+
+def row_at(spark: SparkSession, folder: str) -> DataFrame:
+    """The clip at position 10 of the corpus ordered by id."""
+    from voxframe.operators.sampling import row_at as at
+    return at(_clips_once(spark, folder, "utt_id", "split", "path", "sentence"), 10)

@@ -58,3 +58,13 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def limit_arrow_batch(spark: SparkSession, rows: int = 64) -> None:
+    """Cap the rows per Arrow batch handed to Python for wide rows (audio,
+    features, logits): ten seconds of audio is about 640 kB, so the default of
+    10,000 rows per batch would put gigabytes in one Python worker."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    current = int(spark.conf.get(key, "10000"))
+    if current <= 0 or current > rows:
+        spark.conf.set(key, str(rows))
