@@ -97,6 +97,10 @@ def collate(df: DataFrame, batch=("batch",), key: str = "utt_id", order: str = "
     grouped = df.groupBy(*batch).agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
     return grouped.select(
         *batch,
-        F.transform("_rows", lambda r: r[key]).alias(key + "s"),
-        *[F.transform("_rows", lambda r, c=c: r[c]).alias(c) for c in columns],
+        F.transform("_rows", _field(key)).alias(key + "s"),
+        *[F.transform("_rows", _field(c)).alias(c) for c in columns],
     )
+
+
+def _field(name: str):
+    return lambda r: r[name]

@@ -468,3 +468,86 @@ def row_at(spark: SparkSession, folder: str) -> DataFrame:
     """The clip at position 10 of the corpus ordered by id."""
     from voxframe.operators.sampling import row_at as at
     return at(_clips_once(spark, folder, "utt_id", "split", "path", "sentence"), 10)
+
+
+# -------------------------------------------------------------------- audio
+
+def _limit_batches(spark):
+    from voxframe.session import limit_arrow_batch
+    limit_arrow_batch(spark)
+
+
+def read_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored audio files: file name, byte length and whether they look like WAV."""
+    from voxframe.operators.audio import file_name, is_riff_wave
+    clips = read_table(spark, folder, "clips")
+    return clips.select(file_name("path").alias("file_name"),
+                        F.coalesce(F.octet_length("content"), F.lit(0)).cast("long").alias("n_bytes"),
+                        is_riff_wave("content").alias("is_riff"))
+
+
+def attach_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clip with the byte length of its stored file (null when none matches)."""
+    from voxframe.operators.audio import attach_audio as attach
+    clips = read_table(spark, folder, "clips").select(
+        "path", F.octet_length("content").cast("long").alias("n_bytes"))
+    utts = _clips_once(spark, folder, "utt_id", "path")
+    return attach(utts, clips).select("utt_id", "path", "n_bytes")
+
+
+def decode_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored clips decoded to mono samples: rate, channels, sample count, sum,
+    peak, or the reason decoding failed."""
+    from voxframe.operators.audio import decode_audio as decode, file_name
+    _limit_batches(spark)
+    clips = read_table(spark, folder, "clips").select(file_name("path").alias("file_name"), "content")
+    out = decode(clips)
+    return out.select("file_name", F.col("audio.sampling_rate").alias("sampling_rate"), "channels",
+                      "n_samples", "sample_sum", "peak", "error")
+
+
+def _waveforms(spark, folder) -> DataFrame:
+    return read_table(spark, folder, "waveforms")
+
+
+def audio_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded audio summarised per sampling rate."""
+    from voxframe.operators.audio import audio_profile as profile
+    return profile(_waveforms(spark, folder))
+
+
+def filter_duration(spark: SparkSession, folder: str, max_seconds: float = 1.0) -> DataFrame:
+    """Decoded clips lasting at most one second."""
+    from voxframe.operators.audio import filter_duration as keep_short
+    return keep_short(_waveforms(spark, folder), max_seconds).select(
+        "utt_id", F.col("n_samples").cast("int").alias("n_samples"), "sampling_rate", "seconds")
+
+
+def example_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Frame counts each decoded clip will have after resampling to 16 kHz."""
+    from voxframe.operators.audio import frames_of, samples_at_rate
+    w = _waveforms(spark, folder).where(F.col("audio").isNotNull())
+    n = F.coalesce(F.size("audio.array"), F.lit(0))
+    out = w.select("utt_id", samples_at_rate(n, F.col("audio.sampling_rate")).alias("samples_16k"))
+    out = out.withColumn("frames", frames_of(F.col("samples_16k")))
+    return out.withColumn("input_length", F.floor((F.col("frames") + 1) / 2).cast("int"))
+
+
+def resample_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded clips converted to 16 kHz: sample count, rate and RMS."""
+    from voxframe.operators.audio import resample_audio as convert
+    _limit_batches(spark)
+    w = convert(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
+    arr = F.col("audio.array")
+    n = F.size(arr)
+    sq = F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, v: acc + v.cast("double") * v)
+    return w.select("utt_id", n.cast("long").alias("n_samples"), F.col("audio.sampling_rate").alias("sampling_rate"),
+                    F.when(n > 0, F.sqrt(sq / n)).otherwise(F.lit(0.0)).alias("rms"))
+
+
+def extract_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised, pair-stacked log-mel frames of every decoded clip at 16 kHz."""
+    from voxframe.operators.audio import extract_features as featurise
+    _limit_batches(spark)
+    w = _waveforms(spark, folder).where(F.col("audio").isNotNull())
+    return featurise(w).select("utt_id", "input_features", "input_length")
