@@ -357,3 +357,31 @@ def filter_duration(df: DataFrame, max_seconds: float | None, audio: str = "audi
         "sampling_rate": F.col(f"{audio}.sampling_rate"),
     }).withColumn("seconds", F.col("n_samples") / F.col("sampling_rate"))
     return out if max_seconds is None else out.where(F.col("seconds") <= max_seconds)
+
+
+CLIP_FEATURES_SCHEMA = "input_features array<array<float>>, input_length int, error string"
+
+
+def clip_features_column(content: Column | str, rate: int = TARGET_RATE, decoder=None) -> Column:
+    """Encoded clip bytes straight to log-mel features in one Python pass:
+    decode, resample to ``rate`` and featurise, so neither the decoded nor the
+    resampled samples travel back to the JVM. Failed clips get an error."""
+    @F.pandas_udf(CLIP_FEATURES_SCHEMA)
+    def featurise(contents: pd.Series) -> pd.DataFrame:
+        bank = mel_filterbank(rate)
+        feats, lengths, errors = [], [], []
+        for c in contents:
+            try:
+                raw = None if c is None else bytes(c)
+                if decoder is not None:
+                    x, r, _ = decoder(raw)
+                else:
+                    x, r, _ = parse_wav(raw)
+                f = log_mel_features(resample(np.asarray(x, dtype=np.float64), int(r), rate), rate, bank)
+                feats.append(list(f)), lengths.append(len(f)), errors.append(None)
+            except Exception as e:
+                feats.append(None), lengths.append(None), errors.append(str(e) or type(e).__name__)
+        return pd.DataFrame({"input_features": feats, "input_length": pd.array(lengths, dtype="Int32"),
+                             "error": errors})
+
+    return featurise(F.col(content) if isinstance(content, str) else content)

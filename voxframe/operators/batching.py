@@ -29,13 +29,28 @@ def length_batches(df: DataFrame, batch_size: int, seed: int, key: str = "utt_id
         sized = df.join(sizes.select(*group, "_buckets"), group, "inner")
     else:
         sized = df.withColumn("_buckets", F.lit(sizes.select("_buckets").scalar()))
-    hashed = [F.lit(seed)] + ([F.col(salt)] if salt else []) + [F.col(key)]
-    bucketed = sized.withColumn("bucket", F.pmod(F.xxhash64(*hashed), F.col("_buckets")).cast("int"))
+    bucketed = sized.withColumn("bucket", bucket_of(key, seed, F.col("_buckets"), salt))
     w = Window.partitionBy(*group, "bucket").orderBy(F.col(length).desc(), F.col(key).asc())
     return bucketed.withColumn(
         "batch", F.floor((F.row_number().over(w) - 1) / batch_size).cast("int")).drop("_buckets")
 
 
+def bucket_of(key: str, seed: int, buckets, salt: str | None = None):
+    """The length bucket of a row: a seeded hash of its key (and salt) modulo ``buckets``.
+
+    It depends only on the row's own key, so any table holding the key can
+    compute it locally and be partitioned alike without a join.
+    """
+    hashed = [F.lit(seed)] + ([F.col(salt)] if salt else []) + [F.col(key)]
+    n = buckets if not isinstance(buckets, int) else F.lit(buckets)
+    return F.pmod(F.xxhash64(*hashed), n).cast("int")
+
+
+def bucket_count(rows: int, batch_size: int) -> int:
+    """Buckets for ``rows`` rows so that each holds about 50 batches."""
+    return max(1, -(-rows // (ROWS_PER_BUCKET_BATCHES * batch_size)))
+
+
 def epoch_batches(df: DataFrame, epochs: int, batch_size: int, seed: int, key: str = "utt_id",
                   length: str = "length") -> DataFrame:
     """A batch plan for every epoch, reshuffled per epoch; each epoch covers each row once."""

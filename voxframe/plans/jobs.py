@@ -551,3 +551,38 @@ def extract_features(spark: SparkSession, folder: str) -> DataFrame:
     _limit_batches(spark)
     w = _waveforms(spark, folder).where(F.col("audio").isNotNull())
     return featurise(w).select("utt_id", "input_features", "input_length")
+
+
+# ------------------------------------------------- examples, batches, bundles
+
+def prepare_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Training examples of the phonetic corpus: features, frame count and labels."""
+    from voxframe.plans.examples import prepare_examples as examples
+    _limit_batches(spark)
+    corpus_df = corpus.select_splits(_utterances(spark, folder), ("train", "validation", "test"), LANGUAGE)
+    corpus_df = corpus.dedupe(corpus_df.select("utt_id", "split", "path", "sentence"), "utt_id")
+    corpus_df = corpus_df.withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
+    return examples(corpus_df, read_table(spark, folder, "clips"), _vocabulary(spark, folder))
+
+
+def collate_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Length-grouped padded batches of the decoded clips, one row per batch."""
+    from voxframe.plans.examples import collate_batches as collate
+    _limit_batches(spark)
+    return collate(_waveforms(spark, folder), _phonetic_corpus(spark, folder), _vocabulary(spark, folder))
+
+
+def save_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the vocabulary and feature settings as one bundle, load it back and list it."""
+    from voxframe.sources import preprocessor
+    path = new_work_dir(spark, "save_preprocessor")
+    preprocessor.save_preprocessor(read_table(spark, folder, "vocab"), path)
+    return preprocessor.describe(spark, preprocessor.load_preprocessor(spark, path))
+
+
+def write_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the evaluation log into a run/step-partitioned history and read it back."""
+    from voxframe.sources import metrics_io
+    path = new_work_dir(spark, "write_metrics") + "/history"
+    metrics_io.write_metrics(read_table(spark, folder, "eval_history"), path)
+    return metrics_io.read_metrics(spark, path)
