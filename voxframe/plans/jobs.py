@@ -586,3 +586,58 @@ def write_metrics(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "write_metrics") + "/history"
     metrics_io.write_metrics(read_table(spark, folder, "eval_history"), path)
     return metrics_io.read_metrics(spark, path)
+
+
+# ---------------------------------------------------------------- streaming
+#
+# Each job reads its input table as a stream, runs until it has caught up with
+# everything stored, and returns the job's output table as committed by the
+# stream. The same functions in :mod:`voxframe.streaming` run continuously with
+# any other trigger.
+
+def stream_normalize_utterances(spark: SparkSession, folder: str) -> DataFrame:
+    """Phonetic-cleaned hy-AM clips appended to the corpus as utterances arrive."""
+    from voxframe.streaming import corpus as C
+    from voxframe.streaming.sources import run_to_end, stream_table
+    out = new_work_dir(spark, "stream_normalize_utterances")
+    cleaned = C.cleaned_stream(stream_table(spark, folder, "utterances"), config.PHONETIC, LANGUAGE)
+    run_to_end(C.start_corpus_append(cleaned, f"{out}/corpus", f"{out}/checkpoint"))
+    return C.read_corpus(spark, f"{out}/corpus")
+
+
+def stream_char_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Characters seen per split in the raw sentences, kept as utterances arrive."""
+    from voxframe.streaming import charset as C
+    from voxframe.streaming.sources import run_to_end, stream_table
+    out = new_work_dir(spark, "stream_char_inventory")
+    chars = C.new_characters(stream_table(spark, folder, "utterances"))
+    run_to_end(C.start_inventory_append(chars, f"{out}/inventory", f"{out}/checkpoint"))
+    return C.read_inventory(spark, f"{out}/inventory")
+
+
+def stream_score_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running WER and CER per run as transcripts arrive, against phonetic-cleaned
+    hy-AM sentences; keys with conflicting hypotheses are taken back out."""
+    from voxframe.streaming import scoring as S
+    from voxframe.streaming.sources import run_to_end, stream_table
+    out = new_work_dir(spark, "stream_score_transcripts")
+    df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "sentence")
+    refs = corpus.dedupe(df, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
+    # The static side is joined with every micro-batch: clean it once.
+    refs.write.parquet(f"{out}/references")
+    refs = spark.read.parquet(f"{out}/references")
+    query = S.start_running_scores(stream_table(spark, folder, "transcripts"), refs,
+                                   f"{out}/scores", f"{out}/checkpoint")
+    run_to_end(query)
+    return S.read_scores(spark, f"{out}/scores")
+
+
+def stream_best_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's best WER and CER, kept as evaluation records arrive late and repeated."""
+    from voxframe.streaming import metrics as M
+    from voxframe.streaming.sources import run_to_end, stream_table
+    out = new_work_dir(spark, "stream_best_metrics")
+    query = M.start_best_metrics(stream_table(spark, folder, "eval_history"),
+                                 f"{out}/history", f"{out}/best", f"{out}/checkpoint")
+    run_to_end(query)
+    return M.read_best(spark, f"{out}/best")

@@ -35,6 +35,14 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def hadoop_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether a path is an existing folder, through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file through the Hadoop file system, replacing it."""
     jvm = spark.sparkContext._jvm
