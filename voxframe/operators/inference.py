@@ -13,6 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxframe.config import LABEL_IGNORE
+from voxframe.operators.ctc import ctc_nll
+
 LOGITS_TYPE = "array<array<float>>"
 
 
@@ -47,27 +50,41 @@ def predict_logits(df: DataFrame, load_model: Callable[[], Callable], features:
     return res.drop(features) if drop_features else res
 
 
-CHECKPOINT_LOGITS = "array<struct<step: bigint, logits: array<array<float>>>>"
+CHECKPOINT_OUTPUTS = "array<struct<step: bigint, ids: array<int>, loss: double, label_count: int>>"
+
 
+def checkpoint_outputs_column(features: Column | str, labels: Column | str, checkpoints: dict,
+                              blank: int) -> Column:
+    """Every checkpoint's verdict on each example, from one pass over the features.
 
-def checkpoint_logits_column(features: Column | str, checkpoints: dict) -> Column:
-    """Scores of every checkpoint for each example, computed in one pass over
-    the features: an array of (step, logits). ``checkpoints`` maps a training
-    step to a model loader as in :func:`logits_column`."""
+    ``checkpoints`` maps a training step to a model loader as in
+    :func:`logits_column`. Per example and step, the result holds the best id
+    of each frame (the first wins a tie) and the CTC loss of the example's
+    labels (-100 ignored) with the number of real labels. The frame scores are
+    reduced where they are computed, so only ids and numbers leave the Python
+    worker; the models are loaded once per task.
+    """
     steps = sorted(checkpoints)
 
-    @F.pandas_udf(CHECKPOINT_LOGITS)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(CHECKPOINT_OUTPUTS)
+    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         models = [(s, checkpoints[s]()) for s in steps]
-        for batch in batches:
+        for feats, labs in batches:
             out = []
-            for f in batch:
+            for f, lab in zip(feats, labs):
                 if f is None:
                     out.append(None)
                     continue
                 frames = _as_frames(f)
-                out.append([{"step": int(s), "logits": list(np.asarray(m(frames), dtype=np.float32))}
-                            for s, m in models])
+                lab = np.asarray(lab if lab is not None else [], dtype=np.int64)
+                lab = lab[lab != LABEL_IGNORE]
+                row = []
+                for s, m in models:
+                    scores = np.asarray(m(frames), dtype=np.float64) if len(frames) else np.zeros((0, 1))
+                    row.append({"step": int(s), "ids": scores.argmax(axis=1).astype(np.int32).tolist(),
+                                "loss": ctc_nll(scores, lab, blank), "label_count": int(len(lab))})
+                out.append(row)
             yield pd.Series(out)
 
-    return run(F.col(features) if isinstance(features, str) else features)
+    col = (lambda c: F.col(c) if isinstance(c, str) else c)
+    return run(col(features), col(labels))

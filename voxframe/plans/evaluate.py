@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voxframe.functions import labels as L
 from voxframe.functions.text import trim_whitespace
+from voxframe.functions.scoring import error_rate, with_edit_counts
 from voxframe.operators.metrics import score_pairs
 
 
@@ -52,3 +53,33 @@ def roundtrip_report(corpus: DataFrame, vocab: L.Vocabulary, by=("split",), col:
 def unmasked_labels(predictions: DataFrame, vocab: L.Vocabulary, key: str = "utt_id") -> DataFrame:
     """Labels with -100 replaced by the padding id."""
     return predictions.select(key, L.unmask_labels("labels", vocab.pad_id).alias("labels"))
+
+
+def evaluate_checkpoints(examples: DataFrame, checkpoints: dict, vocab: L.Vocabulary,
+                         features: str = "input_features", labels: str = "labels") -> DataFrame:
+    """Score several checkpoints of one model on the same examples.
+
+    ``checkpoints`` maps a training step to a loader of the model saved at that
+    step (see :func:`voxframe.operators.inference.logits_column`). All
+    checkpoints run in one pass over the features. Per step: rows, WER and CER
+    of greedy CTC decoding against the reference labels (sums kept), the
+    evaluation loss (mean CTC loss per label) and the count of rows no
+    alignment can explain. Everything is aggregated in one grouping by step.
+    """
+    from voxframe.operators.inference import checkpoint_outputs_column
+
+    outputs = examples.select(labels, checkpoint_outputs_column(features, labels, checkpoints,
+                                                                vocab.pad_id).alias("_o"))
+    per_step = outputs.select(labels, F.explode("_o").alias("_c")).select(
+        F.col("_c.step").alias("step"), L.ctc_decode("_c.ids", vocab).alias("hyp"),
+        L.decode_labels(labels, vocab).alias("ref"), "_c.loss", "_c.label_count")
+    scored = with_edit_counts(per_step, "ref", "hyp")
+    per_label = F.col("loss") / F.greatest(F.col("label_count"), F.lit(1)).cast("double")
+    agg = scored.groupBy("step").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
+          for c in ("word_edits", "ref_words", "char_edits", "ref_chars")],
+        F.avg(per_label).alias("loss"),
+        F.count_if(F.col("loss") == float("inf")).alias("infinite_rows"))
+    return agg.withColumns({"wer": error_rate("word_edits", "ref_words"),
+                            "cer": error_rate("char_edits", "ref_chars")})

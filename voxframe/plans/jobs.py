@@ -641,3 +641,46 @@ def stream_best_metrics(spark: SparkSession, folder: str) -> DataFrame:
                                  f"{out}/history", f"{out}/best", f"{out}/checkpoint")
     run_to_end(query)
     return M.read_best(spark, f"{out}/best")
+
+
+# ------------------------------------------------------ models you supply
+#
+# These jobs take the acoustic model as an argument: a loader returning a
+# function from a (frames, 160) feature array to (frames', vocabulary) scores,
+# or, for several checkpoints of one training run, a dict from the training
+# step to such a loader.
+
+def predict_logits(spark: SparkSession, folder: str, load_model) -> DataFrame:
+    """The model's frame scores for every decoded clip, featurised at 16 kHz."""
+    from voxframe.operators.audio import extract_features as featurise
+    from voxframe.operators.inference import predict_logits as predict
+    _limit_batches(spark)
+    w = _waveforms(spark, folder).where(F.col("audio").isNotNull())
+    examples = featurise(w).select("utt_id", "input_features", "input_length")
+    return predict(examples, load_model).select("utt_id", "input_length", "logits")
+
+
+def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, run: str) -> DataFrame:
+    """Score each checkpoint of a run on the evaluation split and log the results.
+
+    The evaluation split (validation when present, else test) of the phonetic
+    hy-AM corpus is turned into examples from the stored clips; every
+    checkpoint is scored in one pass. Per step: rows, edit sums, WER, CER,
+    loss and infeasible rows. The results are also upserted into an
+    evaluation history (run, step, wer, cer, loss, evaluated_at).
+    """
+    from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
+    from voxframe.plans.examples import prepare_examples as examples
+    from voxframe.sources import metrics_io
+    _limit_batches(spark)
+    out = new_work_dir(spark, "evaluate_checkpoints")
+    rows = corpus.select_splits(_utterances(spark, folder), ("train", "validation", "test"), LANGUAGE)
+    rows = corpus.dedupe(rows.select("utt_id", "split", "path", "sentence"), "utt_id")
+    rows = corpus.eval_split(rows).withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
+    vocab = _vocabulary(spark, folder)
+    scores = evaluate(examples(rows, read_table(spark, folder, "clips"), vocab), checkpoints, vocab)
+    scores.write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{out}/history")
+    return scores.select(F.lit(run).alias("run"), "step", "rows", "word_edits", "ref_words", "char_edits",
+                         "ref_chars", "wer", "cer", "loss", "infinite_rows")
