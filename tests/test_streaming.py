@@ -68,11 +68,16 @@ def test_running_scores_take_back_late_conflicts(spark):
         [(3, "r", None), (2, "s", "x y")],
         # A second, different hypothesis for (2, r) arrives late: the key leaves the score.
         [(2, "r", "x z"), (3, "r", None)],
+        # A third version of a rejected key, and a key whose first batch already conflicts.
+        [(2, "r", "x w"), (3, "s", "p"), (3, "s", "q")],
+        [(3, "s", "p q"), (3, "s", "p")],
     ]
     expected = [
         {"r": (2, 1, 5)},
         {"r": (3, 3, 7), "s": (1, 0, 2)},
         {"r": (2, 2, 5), "s": (1, 0, 2)},
+        {"r": (2, 2, 5), "s": (1, 0, 2)},
+        {"r": (2, 2, 5), "s": (1, 0, 2)},
     ]
     for rows, want in zip(batches, expected):
         _land(spark.createDataFrame(rows, "utt_id long, run string, hyp string"), src, "transcripts")

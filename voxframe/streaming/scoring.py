@@ -2,93 +2,87 @@
 
 A transcript key (utt_id, run) counts only while it has exactly one
 hypothesis; a second, different hypothesis (null differs from every text)
-rejects the key for good, however late it arrives. The plan:
-
-1. stream-static join of the transcripts with the cleaned references, which
-   also drops keys whose clip has no reference;
-2. edit counts of each row in the JVM (no Python on the text path);
-3. per key, a small state (the hypothesis seen, null/text flags, the verdict
-   and the counts already added) kept by ``applyInPandasWithState``, which
-   emits +1 pair and its counts when a key is first accepted and the same
-   negated when a later row turns it into a conflict;
-4. a streaming sum of those changes per run, written in full after each
-   micro-batch (one row per run).
-
-Exact repeats of a row do not change a key's state. A key held by a third of
-all rows still arrives as one pandas frame per micro-batch, and the checks on
-it are vectorised.
+rejects the key for good, however late it arrives. All of it runs in the JVM:
+
+1. a streaming deduplication on (utt_id, run, hyp) lets each *version* of a
+   key through once, stamped with the micro-batch time it first arrived;
+2. a stream-static join with the cleaned references (dropping keys whose clip
+   has none) and edit counts of each version;
+3. a streaming aggregate per key: number of versions, first, last and summed
+   arrival times, and the counts of the earliest version;
+4. after each micro-batch, every key updated in it becomes a change to its
+   run's sums: +1 pair and its counts when its first version arrived, the same
+   negated when the key had exactly one version before this micro-batch and now
+   has more. (All other versions arrived in this batch exactly when the summed
+   arrival time equals first + (versions - 1) * last.)
+
+The changes of micro-batch ``b`` are written to partition ``batch=b`` with a
+dynamic overwrite, so replaying a micro-batch after a failure rewrites the same
+rows; the running scores are the sums of all changes per run. State holds one
+entry per key version and per key; exact repeats of a row never reach the
+aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from voxframe.functions.scoring import error_rate, with_edit_counts
+from voxframe.session import hadoop_is_dir
 from voxframe.streaming.sources import UNTIL_CAUGHT_UP
 
 COUNTS = ("word_edits", "ref_words", "char_edits", "ref_chars")
-KEY_STATE = ("hyp string, has_null boolean, has_text boolean, conflict boolean, counted boolean, "
-             "word_edits long, ref_words long, char_edits long, ref_chars long")
-CHANGE = "run string, pairs long, word_edits long, ref_words long, char_edits long, ref_chars long"
-TOTALS_SCHEMA = ("run string, pairs bigint, word_edits bigint, ref_words bigint, char_edits bigint, "
-                 "ref_chars bigint, wer double, cer double")
+CHANGES_SCHEMA = ("run string, pairs bigint, word_edits bigint, ref_words bigint, char_edits bigint, "
+                  "ref_chars bigint, batch bigint")
+# Arrival times are summed exactly: milliseconds as decimals cannot overflow.
+_TIME = "decimal(20,0)"
 
 
-def _track_key(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        hyp, has_null, has_text, conflict, counted, *counts = state.get
-    else:
-        hyp, has_null, has_text, conflict, counted, counts = None, False, False, False, False, None
-    for pdf in frames:
-        if conflict:
-            continue
-        nulls = pdf["hyp"].isna()
-        has_null = has_null or bool(nulls.any())
-        texts = pdf.loc[~nulls, "hyp"].unique()
-        if len(texts) > 1 or (has_text and len(texts) == 1 and texts[0] != hyp):
-            conflict = True
-        elif len(texts) == 1 and not has_text:
-            hyp, has_text = texts[0], True
-        conflict = conflict or (has_null and has_text)
-        if counts is None:
-            first = pdf.iloc[0]
-            counts = [int(first[c]) for c in COUNTS]
-    sign = 0
-    if not conflict and not counted:
-        sign, counted = 1, True
-    elif conflict and counted:
-        sign, counted = -1, False
-    if conflict:
-        hyp = None
-    state.update((hyp, has_null, has_text, conflict, counted, *counts))
-    if sign:
-        yield pd.DataFrame([[key[1], sign, *[sign * c for c in counts]]],
-                           columns=["run", "pairs", *COUNTS])
-
-
-def score_changes(transcripts: DataFrame, references: DataFrame, ref_col: str = "sentence") -> DataFrame:
-    """Per-run changes to the pair count and edit sums, as keys are accepted or rejected.
+def key_versions(transcripts: DataFrame, references: DataFrame, ref_col: str = "sentence") -> DataFrame:
+    """Per transcript key with a reference: versions seen, arrival times, and the
+    edit counts of the earliest version (a streaming aggregate).
 
     ``transcripts`` is a stream of (utt_id, run, hyp); ``references`` is a
     static table of (utt_id, ``ref_col``) with one row per clip.
     """
     refs = references.select("utt_id", F.col(ref_col).alias("_ref"))
-    rows = transcripts.select("utt_id", "run", "hyp").join(refs, "utt_id", "inner")
-    rows = with_edit_counts(rows, "_ref", "hyp").drop("_ref")
-    return rows.groupBy("utt_id", "run").applyInPandasWithState(
-        _track_key, CHANGE, KEY_STATE, "append", GroupStateTimeout.NoTimeout)
+    versions = (transcripts.select("utt_id", "run", "hyp")
+                .withColumn("_arrived", F.unix_millis(F.current_timestamp()).cast(_TIME))
+                .dropDuplicates(["utt_id", "run", "hyp"]))
+    scored = with_edit_counts(versions.join(refs, "utt_id", "inner"), "_ref", "hyp")
+    return scored.groupBy("utt_id", "run").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("_arrived").alias("first_arrival"),
+        F.max("_arrived").alias("last_arrival"),
+        F.sum("_arrived").alias("arrival_sum"),
+        F.min_by(F.struct(*COUNTS), "_arrived").alias("first_counts"))
+
+
+def changes(updated: DataFrame) -> DataFrame:
+    """Per run, the change to the pair count and edit sums from the keys updated
+    in one micro-batch."""
+    n, first, last = F.col("versions"), F.col("first_arrival"), F.col("last_arrival")
+    counted_before = (n >= 2) & (first < last) & (F.col("arrival_sum") == first + (n - 1) * last)
+    sign = F.when(n == 1, F.lit(1)).when(counted_before, F.lit(-1)).otherwise(F.lit(0))
+    signed = updated.select("run", sign.alias("_s"), "first_counts").where(F.col("_s") != 0)
+    return signed.groupBy("run").agg(
+        F.sum("_s").cast("long").alias("pairs"),
+        *[F.sum(F.col("_s") * F.col("first_counts." + c)).cast("long").alias(c) for c in COUNTS])
 
 
-def running_totals(changes: DataFrame) -> DataFrame:
-    """Per run: accepted pairs, edit and length sums (streaming aggregate of the changes)."""
-    return changes.groupBy("run").agg(
-        F.sum("pairs").alias("pairs"), *[F.sum(c).alias(c) for c in COUNTS])
+def start_running_scores(transcripts: DataFrame, references: DataFrame, path: str, checkpoint: str,
+                         ref_col: str = "sentence", trigger=None) -> StreamingQuery:
+    """Keep the per-run score changes at ``path`` up to date as transcripts arrive."""
+    def write(updated: DataFrame, batch_id: int) -> None:
+        (changes(updated).withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch").parquet(path))
+
+    return (key_versions(transcripts, references, ref_col).writeStream.outputMode("update")
+            .foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or UNTIL_CAUGHT_UP)).start())
 
 
 def with_rates(totals: DataFrame) -> DataFrame:
@@ -98,23 +92,12 @@ def with_rates(totals: DataFrame) -> DataFrame:
         error_rate("word_edits", "ref_words").alias("wer"), error_rate("char_edits", "ref_chars").alias("cer"))
 
 
-def start_running_scores(transcripts: DataFrame, references: DataFrame, path: str, checkpoint: str,
-                         ref_col: str = "sentence", trigger=None) -> StreamingQuery:
-    """Keep the per-run scores at ``path`` up to date as transcripts arrive.
-
-    After each micro-batch the whole per-run table (one row per run) replaces
-    the previous one, so replaying a micro-batch after a failure writes the
-    same table again.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with_rates(batch).coalesce(1).write.mode("overwrite").parquet(path)
-
-    totals = running_totals(score_changes(transcripts, references, ref_col))
-    return (totals.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or UNTIL_CAUGHT_UP)).start())
-
-
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The per-run scores as last written."""
-    return spark.read.schema(TOTALS_SCHEMA).parquet(path)
+    """The running scores: all changes so far summed per run, runs with no
+    accepted pair left out."""
+    if not hadoop_is_dir(spark, path):
+        logged = spark.createDataFrame([], CHANGES_SCHEMA)
+    else:
+        logged = spark.read.schema(CHANGES_SCHEMA).parquet(path)
+    totals = logged.groupBy("run").agg(*[F.sum(c).alias(c) for c in ("pairs", *COUNTS)])
+    return with_rates(totals.where(F.col("pairs") > 0))
