@@ -156,14 +156,21 @@ def resampled_length(n: int, source: int, target: int) -> int:
 def resample(x: np.ndarray, source: int, target: int, attenuation_db: float = 80.0) -> np.ndarray:
     """Band-limited resampling with a Kaiser-windowed sinc low-pass.
 
-    The passband ends at 7/8 and the stopband starts at the lower of the two
+    The passband ends at 15/16 and the stopband starts at the lower of the two
     Nyquist rates, so nothing above the new Nyquist rate folds back. The
     output has ``ceil(n * target / source)`` samples; equal rates return the input.
+
+    Polyphase form: with the rate ratio reduced to ``up / down``, output sample
+    ``k`` sits at input position ``k * down / up``, whose fractional part takes
+    only ``up`` values. The filter taps of each of those phases are computed
+    once, and every output sample is one dot product of taps and input samples.
     """
     x = np.asarray(x, dtype=np.float64)
     if source == target or len(x) == 0:
         return x.copy() if source == target else np.zeros(0)
     n_out = resampled_length(len(x), source, target)
+    g = math.gcd(source, target)
+    up, down = target // g, source // g
     nyquist = min(source, target) / 2.0
     cutoff = nyquist * 15.0 / 16.0
     transition = nyquist / 8.0
@@ -171,18 +178,20 @@ def resample(x: np.ndarray, source: int, target: int, attenuation_db: float = 80
     half = int(math.ceil((attenuation_db - 8.0) / (2.285 * 2.0 * math.pi * transition / source) / 2.0))
     scale = 2.0 * cutoff / source
     offsets = np.arange(-half + 1, half + 1)
+    phase = np.arange(up)
+    whole = (phase * down) // up
+    d = ((phase * down) % up / up)[:, None] - offsets[None, :]
+    t = np.clip(d / half, -1.0, 1.0)
+    taps = scale * np.sinc(scale * d) * np.i0(beta * np.sqrt(1.0 - t * t)) / np.i0(beta)
+    padded = np.concatenate([np.zeros(half), x, np.zeros(half + 1)])
     out = np.empty(n_out)
-    i0_beta = np.i0(beta)
-    step = max(1, 2_000_000 // len(offsets))
-    for start in range(0, n_out, step):
-        k = np.arange(start, min(n_out, start + step))
-        pos = k * (source / target)
-        idx = np.floor(pos).astype(np.int64)[:, None] + offsets[None, :]
-        d = pos[:, None] - idx
-        t = np.clip(d / half, -1.0, 1.0)
-        h = scale * np.sinc(scale * d) * np.i0(beta * np.sqrt(1.0 - t * t)) / i0_beta
-        valid = (idx >= 0) & (idx < len(x))
-        out[k] = (x[np.clip(idx, 0, len(x) - 1)] * h * valid).sum(axis=1)
+    block = max(1, 2_000_000 // len(offsets))
+    for p in range(up):
+        ks = np.arange(p, n_out, up)
+        for start in range(0, len(ks), block):
+            k = ks[start:start + block]
+            first = (k // up) * down + whole[p] + half
+            out[k] = padded[first[:, None] + offsets[None, :]] @ taps[p]
     return out
 
 
@@ -384,4 +393,7 @@ def clip_features_column(content: Column | str, rate: int = TARGET_RATE, decoder
         return pd.DataFrame({"input_features": feats, "input_length": pd.array(lengths, dtype="Int32"),
                              "error": errors})
 
-    return featurise(F.col(content) if isinstance(content, str) else content)
+    # Declared non-deterministic so the optimizer neither pushes a filter on
+    # the result below a join or repartition (which would run this pass where
+    # the clips are scanned, and then again) nor evaluates it twice.
+    return featurise.asNondeterministic()(F.col(content) if isinstance(content, str) else content)

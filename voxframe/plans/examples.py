@@ -15,18 +15,25 @@ from pyspark.sql import functions as F
 from voxframe.functions.labels import Vocabulary, encode_labels
 from voxframe.operators import batching as B
 from voxframe.operators.audio import clip_features_column, features_column, file_name
+from voxframe.operators.layout import cores, spread_for_python
 
 
-def prepare_examples(corpus: DataFrame, clips: DataFrame, vocab: Vocabulary, decoder=None) -> DataFrame:
+def prepare_examples(corpus: DataFrame, clips: DataFrame, vocab: Vocabulary, decoder=None,
+                     partitions: int | None = None) -> DataFrame:
     """Cleaned clips with their stored audio to examples: utt_id, split,
     input_features, input_length, labels. Clips whose audio cannot be decoded
-    are left out; see :func:`failed_clips`.
+    are left out; :func:`voxframe.operators.audio.decode_audio` lists them with the reason.
 
     The join carries the encoded bytes (smaller than decoded audio or
     features); decoding, resampling and featurising then run after it, in one
     Python pass per batch.
     """
-    named = clips.select(file_name("path").alias("_file"), "content")
+    n = partitions or max(cores(clips), int(clips.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Both sides are hash-partitioned on the file name with an explicit count:
+    # the join then needs no other exchange, and the Python pass after it runs
+    # in n tasks, which adaptive execution would otherwise coalesce by bytes.
+    named = clips.select(file_name("path").alias("_file"), "content").repartition(n, "_file")
+    corpus = corpus.repartition(n, "path")
     joined = corpus.join(named, corpus["path"] == named["_file"], "inner")
     feats = joined.select("utt_id", "split", encode_labels("sentence", vocab).alias("labels"),
                           clip_features_column("content", decoder=decoder).alias("_f"))
@@ -47,7 +54,7 @@ def collate_batches(waveforms: DataFrame, corpus: DataFrame, vocab: Vocabulary,
     labelled = corpus.select("utt_id", "split", encode_labels("sentence", vocab).alias("labels"))
     rows = labelled.agg(F.count(F.lit(1))).scalar()
     buckets = F.greatest(F.lit(1), F.ceil(rows / float(B.ROWS_PER_BUCKET_BATCHES * batch_size)))
-    feats = waveforms.where(F.col("audio").isNotNull()).select(
+    feats = spread_for_python(waveforms.where(F.col("audio").isNotNull()), "utt_id").select(
         "utt_id", features_column("audio").alias("_f"))
     feats = feats.select("utt_id", "_f.input_features", "_f.input_length").withColumn(
         "bucket", B.bucket_of("utt_id", seed, buckets)).repartition(n, "bucket")

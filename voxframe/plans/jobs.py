@@ -406,7 +406,7 @@ def ctc_loss(spark: SparkSession, folder: str) -> DataFrame:
     from voxframe.operators.ctc import ctc_loss as loss
     from voxframe.session import limit_arrow_batch
     limit_arrow_batch(spark)
-    return loss(_predictions(spark, folder), _vocabulary(spark, folder).pad_id)
+    return loss(_spread(_predictions(spark, folder)), _vocabulary(spark, folder).pad_id)
 
 
 def mean_ctc_loss(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,6 +477,12 @@ def _limit_batches(spark):
     limit_arrow_batch(spark)
 
 
+def _spread(df: DataFrame, key: str = "utt_id") -> DataFrame:
+    """Spread a scanned table of large rows over the cores before Python work on it."""
+    from voxframe.operators.layout import spread_for_python
+    return spread_for_python(df, key)
+
+
 def read_audio(spark: SparkSession, folder: str) -> DataFrame:
     """Stored audio files: file name, byte length and whether they look like WAV."""
     from voxframe.operators.audio import file_name, is_riff_wave
@@ -501,7 +507,7 @@ def decode_audio(spark: SparkSession, folder: str) -> DataFrame:
     from voxframe.operators.audio import decode_audio as decode, file_name
     _limit_batches(spark)
     clips = read_table(spark, folder, "clips").select(file_name("path").alias("file_name"), "content")
-    out = decode(clips)
+    out = decode(_spread(clips, "file_name"))
     return out.select("file_name", F.col("audio.sampling_rate").alias("sampling_rate"), "channels",
                       "n_samples", "sample_sum", "peak", "error")
 
@@ -537,7 +543,7 @@ def resample_audio(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded clips converted to 16 kHz: sample count, rate and RMS."""
     from voxframe.operators.audio import resample_audio as convert
     _limit_batches(spark)
-    w = convert(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
+    w = convert(_spread(_waveforms(spark, folder).where(F.col("audio").isNotNull())))
     arr = F.col("audio.array")
     n = F.size(arr)
     sq = F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, v: acc + v.cast("double") * v)
@@ -549,7 +555,7 @@ def extract_features(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised, pair-stacked log-mel frames of every decoded clip at 16 kHz."""
     from voxframe.operators.audio import extract_features as featurise
     _limit_batches(spark)
-    w = _waveforms(spark, folder).where(F.col("audio").isNotNull())
+    w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
     return featurise(w).select("utt_id", "input_features", "input_length")
 
 
@@ -655,7 +661,7 @@ def predict_logits(spark: SparkSession, folder: str, load_model) -> DataFrame:
     from voxframe.operators.audio import extract_features as featurise
     from voxframe.operators.inference import predict_logits as predict
     _limit_batches(spark)
-    w = _waveforms(spark, folder).where(F.col("audio").isNotNull())
+    w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
     examples = featurise(w).select("utt_id", "input_features", "input_length")
     return predict(examples, load_model).select("utt_id", "input_length", "logits")
 
