@@ -293,11 +293,21 @@ def cer_by_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    """WER and CER per run against phonetic-cleaned hy-AM sentences."""
+    """WER and CER per run against phonetic-cleaned hy-AM sentences.
+
+    Keys with conflicting hypotheses and hypotheses without a reference are
+    written to a quarantine table beside the saved per-key verdicts; only
+    accepted keys are scored.
+    """
+    out = new_work_dir(spark, "evaluate_transcripts")
     df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "sentence")
     refs = corpus.dedupe(df, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
-    return _score_runs(spark, folder, refs, [
-        "pairs", "word_edits", "ref_words", "char_edits", "ref_chars", "wer", "cer"])
+    # One verdict per key, saved once and read by both the quarantine and the scoring.
+    _verdicts(spark, folder, refs.select("utt_id")).write.parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    metrics.quarantine(verdicts).write.parquet(f"{out}/quarantine")
+    scores = metrics.score_pairs(metrics.pairs_from_verdicts(verdicts, refs), by=("run",))
+    return scores.select("run", "pairs", "word_edits", "ref_words", "char_edits", "ref_chars", "wer", "cer")
 
 
 def pair_predictions(spark: SparkSession, folder: str) -> DataFrame:
