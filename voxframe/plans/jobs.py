@@ -700,3 +700,46 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
     metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{out}/history")
     return scores.select(F.lit(run).alias("run"), "step", "rows", "word_edits", "ref_words", "char_edits",
                          "ref_chars", "wer", "cer", "loss", "infinite_rows")
+
+
+# ------------------------------------------------------------------ training
+
+def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, steps_per_round: int = 100,
+                  eval_every: int = 300, batch_size: int = 8, lr: float = 0.5, seed: int = 42,
+                  encoder=None, width: int | None = None) -> DataFrame:
+    """Train a CTC output layer on the phonetic corpus's training split and
+    evaluate it on the test split every ``eval_every`` steps.
+
+    Examples (log-mel features of the stored clips and label ids) are built
+    once and saved; each training round is one Spark job of local SGD in every
+    task followed by parameter averaging (see
+    :mod:`voxframe.operators.training`). ``encoder``, when given, is a loader of
+    a frozen feature encoder whose outputs have ``width`` values per frame.
+    The evaluation results are upserted into an evaluation history. Columns:
+    run, step, train_loss, infeasible (training draws no alignment fits),
+    eval_rows, wer, cer, loss (infinite when some test row cannot be aligned, as
+    in :func:`voxframe.operators.ctc.mean_ctc_loss`), eval_infeasible.
+    """
+    from voxframe.operators.training import train_ctc_head
+    from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
+    from voxframe.plans.examples import prepare_examples as examples_of
+    from voxframe.sources import metrics_io
+    _limit_batches(spark)
+    out = new_work_dir(spark, "fine_tune_ctc")
+    run = f"ctc-head-seed{seed}"
+    vocab = _vocabulary(spark, folder)
+    symbols = max(vocab.token_to_id.values()) + 1
+    rows = prepare.prepare_corpus(_utterances(spark, folder), config.PHONETIC, LANGUAGE)
+    examples_of(rows, read_table(spark, folder, "clips"), vocab).write.parquet(f"{out}/examples")
+    examples = spark.read.parquet(f"{out}/examples")
+    checkpoints, log = train_ctc_head(
+        examples.where(F.col("split") != "test"), symbols, vocab.pad_id, total_steps, steps_per_round,
+        eval_every, batch_size, lr, seed, width, encoder)
+    scores = evaluate(examples.where(F.col("split") == "test"), checkpoints, vocab)
+    scores.write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{out}/history")
+    trained = spark.createDataFrame(log, "step long, train_loss double, infeasible long")
+    return trained.join(scores, "step", "left").select(
+        F.lit(run).alias("run"), "step", "train_loss", "infeasible", F.col("rows").alias("eval_rows"),
+        "wer", "cer", "loss", F.col("infinite_rows").alias("eval_infeasible")).orderBy("step")
