@@ -1,22 +1,23 @@
 """A reusable preprocessor bundle: vocabulary, special tokens and feature settings.
 
-Saved as a folder with ``vocab.json`` (the model's vocabulary file) and
-``preprocessor.json`` (settings), so other data can be encoded and featurised
-exactly alike.
+The bundle is a fitted :class:`~voxframe.operators.encoder.CharacterEncoderModel`
+saved with Spark ML persistence (a folder any cluster can load), plus the
+model's plain ``vocab.json`` file beside it, so other data can be encoded and
+featurised exactly alike by Spark jobs and by other tools.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voxframe.config import PAD_TOKEN, TARGET_RATE, UNK_TOKEN, WORD_DELIMITER
-from voxframe.functions.labels import Vocabulary, vocabulary_from_table
 from voxframe.operators import audio as A
-from voxframe.session import read_text_file, write_text_file
-from voxframe.sources.vocab_io import parse_vocab_json, vocab_to_json
+from voxframe.operators.encoder import CharacterEncoderModel
+from voxframe.session import write_text_file
+from voxframe.sources.vocab_io import vocab_to_json
 
 
 @dataclass(frozen=True)
@@ -36,48 +37,29 @@ class FeatureSettings:
     do_normalize: bool = True
 
 
-@dataclass(frozen=True)
-class Preprocessor:
-    """Vocabulary plus special tokens plus feature settings."""
-
-    vocab: Vocabulary
-    features: FeatureSettings = field(default_factory=FeatureSettings)
-    word_delimiter: str = WORD_DELIMITER
-    unk_token: str = UNK_TOKEN
-    pad_token: str = PAD_TOKEN
-
-    def settings_json(self) -> str:
-        return json.dumps({
-            "word_delimiter_token": self.word_delimiter, "unk_token": self.unk_token,
-            "pad_token": self.pad_token, "vocab_size": len(self.vocab), "features": asdict(self.features),
-        }, ensure_ascii=False, sort_keys=True)
-
-
-def save_preprocessor(vocab_df: DataFrame, path: str, features: FeatureSettings | None = None) -> Preprocessor:
-    """Save a bundle from a (token, id) table; returns what was saved."""
-    spark = vocab_df.sparkSession
-    pre = Preprocessor(vocabulary_from_table(vocab_df), features or FeatureSettings())
+def save_preprocessor(vocab_df: DataFrame, path: str, features: FeatureSettings | None = None,
+                      profile: str = "phonetic") -> CharacterEncoderModel:
+    """Save a bundle from a (token, id) table; returns the saved model."""
+    model = CharacterEncoderModel.from_table(vocab_df, profile=profile,
+                                             feature_settings=asdict(features or FeatureSettings()))
     base = path.rstrip("/")
-    write_text_file(spark, f"{base}/vocab.json", vocab_to_json(pre.vocab))
-    write_text_file(spark, f"{base}/preprocessor.json", pre.settings_json())
-    return pre
+    model.write().overwrite().save(f"{base}/encoder")
+    write_text_file(vocab_df.sparkSession, f"{base}/vocab.json", vocab_to_json(model.getVocabulary()))
+    return model
 
 
-def load_preprocessor(spark: SparkSession, path: str) -> Preprocessor:
-    """Load a saved bundle, validating the vocabulary and its special tokens."""
-    base = path.rstrip("/")
-    vocab = parse_vocab_json(read_text_file(spark, f"{base}/vocab.json"))
-    s = json.loads(read_text_file(spark, f"{base}/preprocessor.json"))
-    if s.get("vocab_size") != len(vocab):
-        raise ValueError("preprocessor settings do not match its vocabulary")
-    return Preprocessor(vocab, FeatureSettings(**s["features"]), s["word_delimiter_token"], s["unk_token"],
-                        s["pad_token"])
+def load_preprocessor(spark: SparkSession, path: str) -> CharacterEncoderModel:
+    """Load a saved bundle; the vocabulary and its special tokens are validated."""
+    model = CharacterEncoderModel.load(f"{path.rstrip('/')}/encoder")
+    FeatureSettings(**model.getFeatureSettings())
+    model.getVocabulary()
+    return model
 
 
-def describe(spark: SparkSession, pre: Preprocessor) -> DataFrame:
+def describe(spark: SparkSession, model: CharacterEncoderModel) -> DataFrame:
     """The bundle as (name, value) rows."""
-    rows = [("word_delimiter_token", pre.word_delimiter), ("unk_token", pre.unk_token),
-            ("pad_token", pre.pad_token), ("vocab_size", str(len(pre.vocab))),
-            ("vocab", vocab_to_json(pre.vocab))]
-    rows += [(f"features.{k}", json.dumps(v)) for k, v in asdict(pre.features).items()]
+    vocab = model.getVocabulary()
+    rows = [("word_delimiter_token", WORD_DELIMITER), ("unk_token", UNK_TOKEN), ("pad_token", PAD_TOKEN),
+            ("profile", model.getProfile()), ("vocab_size", str(len(vocab))), ("vocab", vocab_to_json(vocab))]
+    rows += [(f"features.{k}", json.dumps(v)) for k, v in model.getFeatureSettings().items()]
     return spark.createDataFrame(rows, "name string, value string")
