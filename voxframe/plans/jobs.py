@@ -108,8 +108,11 @@ def preview_sentences(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_utterances(spark: SparkSession, folder: str) -> DataFrame:
     """The utterance export with exact repeated clip rows removed.
 
-    The number removed is available from :func:`dedupe_report`.
+    The counts (stored rows, distinct clips, removed repeats) are saved beside
+    the run as ``report``; :func:`dedupe_report` returns them directly.
     """
+    out = new_work_dir(spark, "dedupe_utterances")
+    dedupe_report(spark, folder).write.parquet(f"{out}/report")
     return corpus.dedupe(_utterances(spark, folder), "utt_id")
 
 
@@ -158,11 +161,20 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return corpus_io.read_corpus(spark, f"{folder.rstrip('/')}/utterances.parquet", LANGUAGE)
 
 
-def _prepare_job(spark, folder, profile, name, with_vocab=False) -> DataFrame:
+def _input_key(folder: str) -> str:
+    """A stable name for the tables folder, for results reused across runs."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def _prepare_job(spark, folder, profile, name, with_vocab=False, reuse_vocab=False) -> DataFrame:
     out = new_work_dir(spark, name)
     saved = prepare.prepare_and_save(_utterances(spark, folder), f"{out}/corpus", profile, LANGUAGE,
                                      report_path=f"{out}/cleaning_report")
-    if with_vocab:
+    if reuse_vocab:
+        # The vocabulary of these tables is kept across runs and only fitted when missing.
+        path = f"{work_root(spark)}/{name}/{_input_key(folder)}/vocab.json"
+        vocab_io.load_or_fit_vocab(spark, path, lambda: prepare.fit_vocab(saved))
+    elif with_vocab:
         vocab_io.write_vocab(prepare.fit_vocab(saved), f"{out}/vocab.json")
     return saved
 
@@ -173,8 +185,9 @@ def prepare_corpus_basic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_corpus_trimmed(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean and save the trimmed-profile corpus (two splits) with its vocabulary."""
-    return _prepare_job(spark, folder, config.TRIMMED, "prepare_corpus_trimmed", with_vocab=True)
+    """Clean and save the trimmed-profile corpus (two splits); fit its vocabulary
+    unless one saved for these tables exists."""
+    return _prepare_job(spark, folder, config.TRIMMED, "prepare_corpus_trimmed", reuse_vocab=True)
 
 
 def prepare_corpus_digraph(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,8 +214,7 @@ def load_or_build_corpus(spark: SparkSession, folder: str) -> DataFrame:
     The saved copy lives under the work folder, keyed by the input folder, so
     a second run over the same tables reuses it.
     """
-    key = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    path = f"{work_root(spark)}/load_or_build_corpus/{key}"
+    path = f"{work_root(spark)}/load_or_build_corpus/{_input_key(folder)}"
     return corpus_io.load_or_build(
         spark, path, lambda: prepare.prepare_corpus(_utterances(spark, folder), config.BASIC, LANGUAGE))
 
@@ -317,7 +329,10 @@ def pair_predictions(spark: SparkSession, folder: str) -> DataFrame:
         df.where((F.col("split") == "test") & (F.col("locale") == LANGUAGE)).select("utt_id", "sentence"),
         "utt_id")
     hyps = read_table(spark, folder, "transcripts").where(F.col("run") == SCORED_RUN).select("utt_id", "hyp")
-    pairs, _duplicates = metrics.pair_predictions(refs, hyps)
+    pairs, duplicates = metrics.pair_predictions(refs, hyps)
+    # The clips left out for duplicated hypotheses are reported beside the run.
+    out = new_work_dir(spark, "pair_predictions")
+    duplicates.join(refs.select("utt_id"), "utt_id", "left_semi").write.parquet(f"{out}/duplicates")
     return pairs
 
 

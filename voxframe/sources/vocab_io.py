@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import json
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voxframe.functions.labels import Vocabulary, vocabulary_from_table
-from voxframe.session import read_text_file, write_text_file
+from voxframe.session import hadoop_path_exists, read_text_file, write_text_file
 
 
 def vocab_to_json(vocab: Vocabulary) -> str:
@@ -56,3 +58,11 @@ def read_vocab(spark: SparkSession, path: str) -> DataFrame:
     vocab = parse_vocab_json(read_text_file(spark, path))
     rows = sorted(vocab.token_to_id.items(), key=lambda kv: kv[1])
     return spark.createDataFrame(rows, "token string, id int")
+
+
+def load_or_fit_vocab(spark: SparkSession, path: str, fit: Callable[[], DataFrame]) -> Vocabulary:
+    """The saved vocabulary at ``path`` when one exists (an unreadable file is an
+    error, never silently replaced); otherwise fit one with ``fit()`` and save it."""
+    if hadoop_path_exists(spark, path):
+        return parse_vocab_json(read_text_file(spark, path))
+    return write_vocab(fit(), path)
