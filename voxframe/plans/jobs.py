@@ -654,12 +654,16 @@ def stream_score_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "stream_score_transcripts")
     df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "sentence")
     refs = corpus.dedupe(df, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
-    # The static side is joined with every micro-batch: clean it once.
+    # The static side is joined with every micro-batch: clean it once, then keep
+    # it partitioned on the join key.
     refs.write.parquet(f"{out}/references")
-    refs = spark.read.parquet(f"{out}/references")
-    query = S.start_running_scores(stream_table(spark, folder, "transcripts"), refs,
-                                   f"{out}/scores", f"{out}/checkpoint")
-    run_to_end(query)
+    refs = S.partitioned_references(spark.read.parquet(f"{out}/references"))
+    try:
+        query = S.start_running_scores(stream_table(spark, folder, "transcripts"), refs,
+                                       f"{out}/scores", f"{out}/checkpoint")
+        run_to_end(query)
+    finally:
+        refs.unpersist()
     return S.read_scores(spark, f"{out}/scores")
 
 

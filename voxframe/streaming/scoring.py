@@ -40,6 +40,21 @@ CHANGES_SCHEMA = ("run string, pairs bigint, word_edits bigint, ref_words bigint
 _TIME = "decimal(20,0)"
 
 
+def partitioned_references(references: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The static side of the join, hash-partitioned on ``utt_id`` and kept
+    (memory, then disk) across micro-batches.
+
+    A stream-static join runs again in every micro-batch; with the references
+    already partitioned on the join key, each micro-batch shuffles only its own
+    rows and reads the references from the executors' cache instead of
+    re-reading and re-shuffling the whole table. Lost cache blocks are rebuilt
+    from the saved table. Call ``unpersist()`` when the query is done.
+    """
+    from pyspark import StorageLevel
+    n = partitions or int(references.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return references.repartition(n, "utt_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def key_versions(transcripts: DataFrame, references: DataFrame, ref_col: str = "sentence") -> DataFrame:
     """Per transcript key with a reference: versions seen, arrival times, and the
     edit counts of the earliest version (a streaming aggregate).
