@@ -51,3 +51,4 @@ def test_training_learns_a_readable_mapping(spark):
     scores = {r.step: r for r in evaluate_checkpoints(df, checkpoints, VOCAB).collect()}
     assert scores[60].loss < scores[30].loss
     assert scores[60].cer == 0.0
+

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.config import LABEL_IGNORE
-from voxframe.operators.ctc import log_softmax
+from voxframe.operators.ctc import log_softmax, min_frames
 
 ROUND_SCHEMA = "weights array<double>, examples long, loss double, infeasible long"
 
@@ -47,8 +47,10 @@ def ctc_loss_and_grad(scores: np.ndarray, labels: np.ndarray, blank: int):
     frames, symbols = scores.shape
     labels = np.asarray(labels, dtype=np.int64)
     labels = labels[labels != LABEL_IGNORE]
+    if frames < min_frames(labels):
+        return float("inf"), np.zeros_like(scores)
     if frames == 0:
-        return (0.0 if len(labels) == 0 else float("inf")), np.zeros_like(scores)
+        return 0.0, np.zeros_like(scores)
     logp = log_softmax(scores)
     ext = np.full(2 * len(labels) + 1, blank, dtype=np.int64)
     ext[1::2] = labels
