@@ -7,7 +7,8 @@ model-ready data and scores recogniser output, entirely as Spark jobs:
   profiles, label encoding, CTC decoding, edit-distance scoring.
 * ``voxframe.operators`` -- ``DataFrame -> DataFrame`` operators: deduplication,
   filters, character inventories, vocabularies, batching, sampling, audio
-  decoding and features, CTC loss and inference.
+  decoding and features, CTC loss, inference, data-parallel training of a CTC
+  output layer, and a Spark ML estimator/model for text-to-label encoding.
 * ``voxframe.sources`` -- readers and writers: corpus tables, vocabulary JSON,
   stored audio, preprocessor bundles and the metrics history.
 * ``voxframe.plans`` -- composite jobs (prepare a corpus, evaluate predictions,
