@@ -25,6 +25,7 @@ def test_vocabulary_is_fitted_once_then_reused(spark):
 
 def test_unreadable_saved_vocabulary_is_an_error(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="vocab-test-"), "vocab.json")
+    # A deliberately truncated vocabulary file, made up for the test.
     with open(path, "w", encoding="utf-8") as f:
         f.write('{"|": 0, "a"')
     with pytest.raises(ValueError):
