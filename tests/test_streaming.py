@@ -134,3 +134,24 @@ def test_history_upsert_keeps_latest_per_step(spark, sf001):
     write_metrics(history.where(F.col("evaluated_at") <= cut), path)
     write_metrics(history, path)
     assert _rows(read_metrics(spark, path)) == _rows(jobs.write_metrics(spark, sf001))
+
+
+def test_inventory_stream_resumes_and_adds_only_new_characters(spark, sf001):
+    utts = spark.read.parquet(f"{sf001}/utterances.parquet")
+    src, out = _folder(), _folder()
+    _land(utts.where(F.col("utt_id") % 2 == 0), src, "utterances")
+
+    def run():
+        stream = stream_table(spark, src, "utterances")
+        run_to_end(SC.start_inventory_append(SC.new_characters(stream), out + "/inv", out + "/ck"))
+
+    run()
+    first = SC.read_inventory(spark, out + "/inv").count()
+    # Half of the rows again (repeats) together with the other half.
+    _land(utts.where(F.col("utt_id") % 3 == 0), src, "utterances")
+    _land(utts.where(F.col("utt_id") % 2 == 1), src, "utterances")
+    run()
+    got = SC.read_inventory(spark, out + "/inv")
+    assert got.count() >= first
+    assert got.count() == got.select("split", "ch").distinct().count()
+    assert _rows(got) == _rows(jobs.char_inventory(spark, sf001))
