@@ -134,6 +134,9 @@ def test_history_upsert_keeps_latest_per_step(spark, sf001):
     write_metrics(history.where(F.col("evaluated_at") <= cut), path)
     write_metrics(history, path)
     assert _rows(read_metrics(spark, path)) == _rows(jobs.write_metrics(spark, sf001))
+    from voxframe.session import work_root
+    staging = work_root(spark).replace("file:", "") + "/metrics_staging"
+    assert not os.path.isdir(staging) or os.listdir(staging) == []
 
 
 def test_inventory_stream_resumes_and_adds_only_new_characters(spark, sf001):

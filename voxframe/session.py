@@ -27,6 +27,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the caller created under :func:`work_root`
+    in this run (never a path from an argument, a setting or the data)."""
+    root = work_root(spark)
+    if not path.startswith(root + "/"):
+        raise ValueError(f"{path} is not a scratch folder under {root}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm
