@@ -52,3 +52,25 @@ def test_training_learns_a_readable_mapping(spark):
     assert scores[60].loss < scores[30].loss
     assert scores[60].cer == 0.0
 
+
+
+def test_batched_gradient_equals_single_examples():
+    from voxframe.operators.training import ctc_batch_loss_and_grad
+    rng = np.random.default_rng(11)
+    for _ in range(150):
+        n = int(rng.integers(1, 6))
+        scores = [rng.standard_normal((int(rng.integers(0, 12)), 5)) for _ in range(n)]
+        labels = [rng.integers(0, 4, size=int(rng.integers(0, 6))) for _ in range(n)]
+        losses, grads = ctc_batch_loss_and_grad(scores, labels, 4)
+        for z, lab, loss, grad in zip(scores, labels, losses, grads):
+            want_loss, want_grad = ctc_loss_and_grad(z, lab, 4)
+            assert (np.isinf(want_loss) and np.isinf(loss)) or abs(loss - want_loss) < 1e-9
+            assert grad.shape == want_grad.shape and np.allclose(grad, want_grad, atol=1e-12)
+
+
+def test_length_grouped_batches_cover_every_example_once():
+    from voxframe.operators.training import length_grouped_batches
+    lengths = [5, 1, 9, 3, 3, 7, 2]
+    groups = length_grouped_batches(lengths, 3)
+    assert sorted(i for g in groups for i in g) == list(range(7))
+    assert [[lengths[i] for i in g] for g in groups] == [[1, 2, 3], [3, 5, 7], [9]]

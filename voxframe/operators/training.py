@@ -6,7 +6,9 @@ rounds, each one Spark job: every task takes the current weights, runs several
 steps of mini-batch SGD on the examples of its partition, and emits its
 weights with its example count; the weights are then averaged, weighted by
 examples (parameter averaging, Zinkevich et al., NIPS 2010; McMahan et al.,
-AISTATS 2017). The averaging explodes each task's weight vector into
+AISTATS 2017). Mini-batches are drawn from runs of examples of similar
+length, so the CTC recursions of a batch run together with little padding.
+The averaging explodes each task's weight vector into
 (position, value) rows and sums per position, so the driver only ever receives
 one model-sized vector per round, whatever the number of tasks.
 
@@ -91,6 +93,90 @@ def ctc_loss_and_grad(scores: np.ndarray, labels: np.ndarray, blank: int):
     return float(-total), grad
 
 
+def ctc_batch_loss_and_grad(scores: list, labels: list, blank: int):
+    """:func:`ctc_loss_and_grad` for a mini-batch at once.
+
+    Examples no alignment can fit are answered without recursion; the others
+    are padded to the longest frame and state counts, and the forward and
+    backward recursions run once over the frames for all of them, each example
+    frozen past its own end. Batches of similar lengths (see
+    :func:`length_grouped_batches`) keep the padding small. Returns the losses
+    and the gradients, one per example, equal to the single-example results.
+    """
+    n = len(scores)
+    losses = [float("inf")] * n
+    grads = [np.zeros_like(np.asarray(z, dtype=np.float64)) for z in scores]
+    labs = [np.asarray(lab, dtype=np.int64) for lab in labels]
+    labs = [lab[lab != LABEL_IGNORE] for lab in labs]
+    live = [b for b in range(n) if len(scores[b]) >= min_frames(labs[b]) and len(scores[b]) > 0]
+    for b in range(n):
+        if len(scores[b]) == 0 and len(labs[b]) == 0:
+            losses[b] = 0.0
+    if not live:
+        return losses, grads
+    symbols = np.asarray(scores[live[0]]).shape[1]
+    frames = np.array([len(scores[b]) for b in live])
+    states = np.array([2 * len(labs[b]) + 1 for b in live])
+    m, big_t, big_s = len(live), frames.max(), states.max()
+    logp = np.zeros((m, big_t, symbols))
+    ext = np.full((m, big_s), blank, dtype=np.int64)
+    skip = np.zeros((m, big_s), dtype=bool)
+    for j, b in enumerate(live):
+        logp[j, : frames[j]] = log_softmax(np.asarray(scores[b], dtype=np.float64))
+        ext[j, 1: states[j]: 2] = labs[b]
+        e = ext[j, : states[j]]
+        skip[j, 2: states[j]] = (e[2:] != blank) & (e[2:] != e[:-2])
+    valid = np.arange(big_s)[None, :] < states[:, None]
+    emit = np.take_along_axis(logp, np.broadcast_to(ext[:, None, :], (m, big_t, big_s)), axis=2)
+    emit = np.where(valid[:, None, :], emit, -np.inf)
+    ninf = np.full((m, 2), -np.inf)
+
+    alpha = np.full((m, big_t, big_s), -np.inf)
+    alpha[:, 0, 0] = emit[:, 0, 0]
+    if big_s > 1:
+        alpha[:, 0, 1] = np.where(states > 1, emit[:, 0, 1], -np.inf)
+    for t in range(1, big_t):
+        prev = alpha[:, t - 1]
+        one = np.concatenate((ninf[:, :1], prev[:, :-1]), axis=1)
+        two = np.where(skip, np.concatenate((ninf, prev[:, :-2]), axis=1)[:, :big_s], -np.inf)
+        alpha[:, t] = np.where((t < frames)[:, None], _logsumexp3(prev, one, two) + emit[:, t], -np.inf)
+
+    rows, last = np.arange(m), frames - 1
+    end_b = np.where(states > 1, alpha[rows, last, np.maximum(states - 2, 0)], -np.inf)
+    total = np.logaddexp(alpha[rows, last, states - 1], end_b)
+
+    can_enter = np.concatenate((skip[:, 2:], np.zeros((m, 2), dtype=bool)), axis=1)[:, :big_s]
+    start = np.full((m, big_s), -np.inf)
+    start[rows, states - 1] = 0.0
+    start[rows[states > 1], states[states > 1] - 2] = 0.0
+    beta = np.full((m, big_t, big_s), -np.inf)
+    beta[:, big_t - 1] = np.where((last == big_t - 1)[:, None], start, -np.inf)
+    for t in range(big_t - 2, -1, -1):
+        nxt = beta[:, t + 1] + emit[:, t + 1]
+        one = np.concatenate((nxt[:, 1:], ninf[:, :1]), axis=1)
+        two = np.where(can_enter, np.concatenate((nxt[:, 2:], ninf), axis=1)[:, :big_s], -np.inf)
+        step = _logsumexp3(nxt, one, two)
+        beta[:, t] = np.where((t == last)[:, None], start, np.where((t < last)[:, None], step, -np.inf))
+
+    for j, b in enumerate(live):
+        if not np.isfinite(total[j]):
+            continue
+        fb, sb = frames[j], states[j]
+        occupancy = np.exp(alpha[j, :fb, :sb] + beta[j, :fb, :sb] - total[j])
+        posterior = np.zeros((fb, symbols))
+        np.add.at(posterior.T, ext[j, :sb], occupancy.T)
+        losses[b] = float(-total[j])
+        grads[b] = np.exp(logp[j, :fb]) - posterior
+    return losses, grads
+
+
+def length_grouped_batches(lengths, batch_size: int) -> list:
+    """Example indices cut into batches of similar length: sorted by length,
+    then consecutive runs of ``batch_size`` (the last may be shorter)."""
+    order = np.argsort(np.asarray(lengths), kind="stable")
+    return [order[i: i + batch_size] for i in range(0, len(order), batch_size)]
+
+
 def _local_sgd(weights: np.ndarray, width: int, symbols: int, steps: int, batch_size: int, lr: float,
                blank: int, seed: int, encoder: Callable | None):
     """The pandas function of one training round (see :func:`train_round`)."""
@@ -109,12 +195,14 @@ def _local_sgd(weights: np.ndarray, width: int, symbols: int, steps: int, batch_
         w = weights[: width * symbols].reshape(width, symbols).copy()
         b = weights[width * symbols:].copy()
         rng = np.random.default_rng([seed, len(xs), int(sum(len(x) for x in xs))])
-        loss_sum, infeasible = 0.0, 0
+        groups = length_grouped_batches([len(x) for x in xs], batch_size)
+        loss_sum, infeasible, drawn = 0.0, 0, 0
         for _ in range(steps):
-            pick = rng.choice(len(xs), size=min(batch_size, len(xs)), replace=False)
+            pick = groups[rng.integers(len(groups))]
+            drawn += len(pick)
             gw, gb, frames = np.zeros_like(w), np.zeros_like(b), 0
-            for i in pick:
-                loss, g = ctc_loss_and_grad(xs[i] @ w + b, ys[i], blank)
+            losses, grads = ctc_batch_loss_and_grad([xs[i] @ w + b for i in pick], [ys[i] for i in pick], blank)
+            for i, loss, g in zip(pick, losses, grads):
                 if not np.isfinite(loss):
                     infeasible += 1
                     continue
@@ -126,7 +214,7 @@ def _local_sgd(weights: np.ndarray, width: int, symbols: int, steps: int, batch_
                 w -= lr * gw / frames
                 b -= lr * gb / frames
         yield pd.DataFrame({"weights": [np.concatenate([w.ravel(), b]).tolist()], "examples": [len(xs)],
-                            "loss": [loss_sum / max(1, steps * min(batch_size, len(xs)) - infeasible)],
+                            "loss": [loss_sum / max(1, drawn - infeasible)],
                             "infeasible": [infeasible]})
     return run
 
