@@ -76,3 +76,34 @@ def test_table_scores_match_brute_force(spark, sf001):
     assert set(wer) == set(expected)
     for run, e in expected.items():
         assert wer[run] == tuple(e[:3]) and cer[run] == tuple(e[3:])
+
+
+def test_evaluate_transcripts_matches_brute_force(spark, sf001):
+    """Phonetic references from DuckDB (the corpus statement's cleaning over every
+    hy-AM clip), hypothesis resolution and edit distances in plain Python."""
+    import pyarrow.parquet as pq
+
+    from tests.compare import duckdb_rows
+    from voxframe.plans import jobs, reference_sql
+
+    corpus_sql = reference_sql("prepare_corpus_phonetic")
+    cleaning = corpus_sql[corpus_sql.index("regexp_replace(translate("):corpus_sql.index(" AS sentence")]
+    _, rows = duckdb_rows(sf001, f"SELECT DISTINCT utt_id, {cleaning} AS s FROM utterances WHERE locale = 'hy-AM'")
+    refs = dict(rows)
+    versions = {}
+    for r in pq.read_table(f"{sf001}/transcripts.parquet").to_pylist():
+        versions.setdefault((r["utt_id"], r["run"]), set()).add(r["hyp"])
+    expected = {}
+    for (u, run), hyps in versions.items():
+        if len(hyps) > 1 or u not in refs:
+            continue
+        ref, hyp = norm(refs[u]), norm(next(iter(hyps)))
+        e = expected.setdefault(run, [0, 0, 0, 0, 0])
+        e[0] += 1
+        e[1] += edit_distance(ref.split(), hyp.split())
+        e[2] += len(ref.split())
+        e[3] += edit_distance(ref, hyp)
+        e[4] += len(ref)
+    got = {r.run: [r.pairs, r.word_edits, r.ref_words, r.char_edits, r.ref_chars]
+           for r in jobs.evaluate_transcripts(spark, sf001).collect()}
+    assert got == expected
