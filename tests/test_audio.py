@@ -112,3 +112,41 @@ def test_frame_formula_matches_features():
     for n in (0, 399, 400, 559, 560, 16000, 23301):
         frames = A.frame_count(n)
         assert len(A.log_mel_features(np.random.default_rng(n).normal(size=n) * 0.1)) == (frames + 1) // 2
+
+
+def test_decode_job_agrees_with_the_wave_module(spark, sf001):
+    """Stored clips decoded by Python's own WAV reader give the same counts, sums and peaks."""
+    import pyarrow.parquet as pq
+
+    from voxframe.plans import jobs
+
+    got = {r.file_name: r for r in jobs.decode_audio(spark, sf001).collect()}
+    checked = 0
+    for clip in pq.read_table(f"{sf001}/clips.parquet").to_pylist():
+        name = clip["path"].rsplit("/", 1)[-1]
+        try:
+            with wave.open(io.BytesIO(clip["content"])) as w:
+                ch, width, rate = w.getnchannels(), w.getsampwidth(), w.getframerate()
+                raw = w.readframes(w.getnframes())
+        except (wave.Error, EOFError, struct.error):
+            continue
+        frames = len(raw) // (ch * width)
+        raw = raw[: frames * ch * width]
+        if width == 1:
+            x = (np.frombuffer(raw, dtype=np.uint8).astype(np.float64) - 128.0) / 128.0
+        elif width == 2:
+            x = np.frombuffer(raw, dtype="<i2").astype(np.float64) / 32768.0
+        elif width == 3:
+            b = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 3).astype(np.int32)
+            v = b[:, 0] | (b[:, 1] << 8) | (b[:, 2] << 16)
+            x = np.where(v >= 1 << 23, v - (1 << 24), v).astype(np.float64) / 8388608.0
+        else:
+            continue
+        mono = x.reshape(frames, ch).mean(axis=1) if frames else np.zeros(0)
+        r = got[name]
+        assert r.error is None and r.sampling_rate == rate and r.channels == ch
+        assert r.n_samples == frames
+        assert abs(r.sample_sum - mono.sum()) < 1e-6 * max(1.0, frames)
+        assert abs(r.peak - (np.abs(mono).max() if frames else 0.0)) < 1e-6
+        checked += 1
+    assert checked > 0

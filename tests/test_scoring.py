@@ -107,3 +107,34 @@ def test_evaluate_transcripts_matches_brute_force(spark, sf001):
     got = {r.run: [r.pairs, r.word_edits, r.ref_words, r.char_edits, r.ref_chars]
            for r in jobs.evaluate_transcripts(spark, sf001).collect()}
     assert got == expected
+
+
+def test_evaluate_predictions_matches_brute_force(spark, sf001):
+    """Greedy CTC decoding and scoring of the stored logits in plain Python."""
+    import pyarrow.parquet as pq
+
+    from voxframe.plans import jobs
+
+    vocab = {r["id"]: r["token"] for r in pq.read_table(f"{sf001}/vocab.parquet").to_pylist()}
+    blank = max(vocab)
+
+    def text(ids):
+        out = []
+        for i in ids:
+            tok = vocab.get(i, "[UNK]")
+            out.append(" " if tok == "|" else tok)
+        return "".join(out).strip(" ")
+
+    totals = [0, 0, 0, 0, 0]
+    for r in pq.read_table(f"{sf001}/predictions.parquet").to_pylist():
+        best = [max(range(len(f)), key=lambda k, f=f: (f[k], -k)) for f in r["logits"]]
+        collapsed = [x for n, x in enumerate(best) if n == 0 or x != best[n - 1]]
+        hyp = norm(text([x for x in collapsed if x != blank]))
+        ref = norm(text([x for x in r["labels"] if x not in (-100, blank)]))
+        totals[0] += 1
+        totals[1] += edit_distance(ref.split(), hyp.split())
+        totals[2] += len(ref.split())
+        totals[3] += edit_distance(ref, hyp)
+        totals[4] += len(ref)
+    got = jobs.evaluate_predictions(spark, sf001).first()
+    assert [got.rows, got.word_edits, got.ref_words, got.char_edits, got.ref_chars] == totals
