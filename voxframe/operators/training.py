@@ -10,7 +10,10 @@ AISTATS 2017). Mini-batches are drawn from runs of examples of similar
 length, so the CTC recursions of a batch run together with little padding.
 The averaging explodes each task's weight vector into
 (position, value) rows and sums per position, so the driver only ever receives
-one model-sized vector per round, whatever the number of tasks.
+one model-sized vector per round, whatever the number of tasks. That shuffle
+carries tasks x parameters values per round: right for an output layer of a few
+thousand weights, not for training a large network. The examples are saved with
+a fixed partitioning, so a rerun with the same seed repeats the same updates.
 
 The CTC gradient follows Graves et al., ICML 2006: forward and backward
 variables in log space give each frame's posterior over symbols, and the
