@@ -74,3 +74,18 @@ def test_length_grouped_batches_cover_every_example_once():
     groups = length_grouped_batches(lengths, 3)
     assert sorted(i for g in groups for i in g) == list(range(7))
     assert [[lengths[i] for i in g] for g in groups] == [[1, 2, 3], [3, 5, 7], [9]]
+
+
+def test_training_repeats_whatever_the_row_order(spark):
+    blank = VOCAB.pad_id
+    rng = np.random.default_rng(8)
+    rows = []
+    for k in range(40):
+        lab = [int(x) for x in rng.integers(0, 4, size=rng.integers(1, 4))]
+        rows.append((k, one_hot_frames([x for i in lab for x in (i, blank)]), lab))
+    schema = "utt_id long, input_features array<array<float>>, labels array<int>"
+    forward = spark.createDataFrame(rows, schema).repartition(3, "utt_id")
+    backward = spark.createDataFrame(rows[::-1], schema).repartition(3, "utt_id")
+    runs = [train_ctc_head(df, len(VOCAB), blank, total_steps=20, steps_per_round=10, eval_every=20,
+                           batch_size=4, lr=1.0, width=8)[1] for df in (forward, backward)]
+    assert runs[0] == runs[1]

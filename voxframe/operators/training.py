@@ -185,16 +185,19 @@ def _local_sgd(weights: np.ndarray, width: int, symbols: int, steps: int, batch_
     """The pandas function of one training round (see :func:`train_round`)."""
     def run(frames_iter: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder() if encoder is not None else None
-        xs, ys = [], []
+        kept = []
         for pdf in frames_iter:
-            for f, lab in zip(pdf["input_features"], pdf["labels"]):
+            for key, f, lab in zip(pdf["utt_id"], pdf["input_features"], pdf["labels"]):
                 if f is None or len(f) == 0 or lab is None:
                     continue
                 x = np.stack([np.asarray(r, dtype=np.float64) for r in f])
-                xs.append(encode(x) if encode is not None else x)
-                ys.append(np.asarray(lab, dtype=np.int64))
-        if not xs:
+                kept.append((len(x), int(key), encode(x) if encode is not None else x,
+                             np.asarray(lab, dtype=np.int64)))
+        if not kept:
             return
+        # Rows can arrive in any order after a shuffle; fix one so reruns repeat the same steps.
+        kept.sort(key=lambda e: (e[0], e[1]))
+        xs, ys = [e[2] for e in kept], [e[3] for e in kept]
         w = weights[: width * symbols].reshape(width, symbols).copy()
         b = weights[width * symbols:].copy()
         rng = np.random.default_rng([seed, len(xs), int(sum(len(x) for x in xs))])
@@ -228,7 +231,7 @@ def train_round(examples: DataFrame, weights: np.ndarray, width: int, symbols: i
 
     Returns (new weights, mean local training loss, infeasible examples seen).
     """
-    per_task = examples.select("input_features", "labels").mapInPandas(
+    per_task = examples.select("utt_id", "input_features", "labels").mapInPandas(
         _local_sgd(weights, width, symbols, steps, batch_size, lr, blank, seed, encoder), ROUND_SCHEMA)
     exploded = per_task.select("examples", "loss", "infeasible",
                                F.posexplode("weights").alias("pos", "w"))
@@ -268,7 +271,7 @@ def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: i
     and at the end, [(step, mean training loss, infeasible examples)] per round).
     A round ends early when it reaches an evaluation step.
 
-    ``examples`` holds ``input_features`` and ``labels`` and should be saved
+    ``examples`` holds ``utt_id``, ``input_features`` and ``labels`` and should be saved
     (or checkpointed) first, since every round reads it again. ``width`` is the
     width of the encoder's output (default: the feature width, 160).
     """
