@@ -150,3 +150,26 @@ def test_decode_job_agrees_with_the_wave_module(spark, sf001):
         assert abs(r.peak - (np.abs(mono).max() if frames else 0.0)) < 1e-6
         checked += 1
     assert checked > 0
+
+
+def test_clip_files_are_read_from_a_folder(spark):
+    import os
+    import tempfile
+
+    from voxframe.operators.audio import decode_audio, file_name
+    from voxframe.sources.audio_files import read_audio_files
+
+    folder = tempfile.mkdtemp(prefix="clips-test-")
+    os.makedirs(os.path.join(folder, "hy-AM", "clips"))
+    tone = (np.sin(np.arange(800) / 5.0) * 16000).astype("<i2").tobytes()
+    with open(os.path.join(folder, "hy-AM", "clips", "hy-AM_1.wav"), "wb") as f:
+        f.write(wav_bytes(tone, rate=8000))
+    with open(os.path.join(folder, "hy-AM", "clips", "hy-AM_2.wav"), "wb") as f:
+        f.write(b"RIFF\x00\x00")  # a truncated header, made up for the test
+    with open(os.path.join(folder, "hy-AM", "notes.txt"), "w") as f:
+        f.write("not audio")
+    files = read_audio_files(spark, folder)
+    assert sorted(r.path.rsplit("/", 1)[-1] for r in files.select("path").collect()) == ["hy-AM_1.wav", "hy-AM_2.wav"]
+    decoded = {r.name: r for r in decode_audio(files.select(file_name("path").alias("name"), "content")).collect()}
+    assert decoded["hy-AM_1.wav"].n_samples == 800 and decoded["hy-AM_1.wav"].error is None
+    assert decoded["hy-AM_2.wav"].error == "truncated header"
