@@ -82,9 +82,11 @@ def test_running_scores_take_back_late_conflicts(spark):
     for rows, want in zip(batches, expected):
         _land(spark.createDataFrame(rows, "utt_id long, run string, hyp string"), src, "transcripts")
         stream = stream_table(spark, src, "transcripts")
-        run_to_end(S.start_running_scores(stream, refs, out + "/scores", out + "/ck"))
+        # Snapshots every other micro-batch, so reads combine a snapshot with later changes.
+        run_to_end(S.start_running_scores(stream, refs, out + "/scores", out + "/ck", snapshot_every=2))
         got = {r.run: (r.pairs, r.word_edits, r.ref_words) for r in S.read_scores(spark, out + "/scores").collect()}
         assert got == want
+    assert sorted(os.listdir(out + "/scores/snapshots")) == ["batch=2", "batch=4"]
 
 
 @pytest.mark.parametrize("tables", ["sf001", "odd_dir"])

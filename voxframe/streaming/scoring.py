@@ -18,7 +18,8 @@ rejects the key for good, however late it arrives. All of it runs in the JVM:
 
 The changes of micro-batch ``b`` are written to partition ``batch=b`` with a
 dynamic overwrite, so replaying a micro-batch after a failure rewrites the same
-rows; the running scores are the sums of all changes per run. State holds one
+rows; the running scores are the sums of all changes per run, read from the
+latest periodic snapshot of those sums plus the changes after it. State holds one
 entry per key version and per key; exact repeats of a row never reach the
 aggregate.
 """
@@ -87,19 +88,55 @@ def changes(updated: DataFrame) -> DataFrame:
         *[F.sum(F.col("_s") * F.col("first_counts." + c)).cast("long").alias(c) for c in COUNTS])
 
 
+SNAPSHOT_EVERY = 100
+
+
 def start_running_scores(transcripts: DataFrame, references: DataFrame, path: str, checkpoint: str,
-                         ref_col: str = "sentence", trigger=None) -> StreamingQuery:
-    """Keep the per-run score changes at ``path`` up to date as transcripts arrive."""
+                         ref_col: str = "sentence", trigger=None,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Keep the per-run score changes under ``path`` up to date as transcripts arrive.
+
+    Changes go to ``path/changes``; every ``snapshot_every`` micro-batches the
+    totals so far are also written to ``path/snapshots``, so reading the
+    scores touches one snapshot and the changes after it, however long the
+    stream has run.
+    """
     def write(updated: DataFrame, batch_id: int) -> None:
+        spark = updated.sparkSession
         (changes(updated).withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(path))
+         .partitionBy("batch").parquet(f"{path}/changes"))
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            (_totals(spark, path, batch_id).withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(f"{path}/snapshots"))
 
     return (key_versions(transcripts, references, ref_col).writeStream.outputMode("update")
             .foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or UNTIL_CAUGHT_UP)).start())
 
 
+def _logged(spark: SparkSession, folder: str) -> DataFrame:
+    if not hadoop_is_dir(spark, folder):
+        return spark.createDataFrame([], CHANGES_SCHEMA)
+    return spark.read.schema(CHANGES_SCHEMA).parquet(folder)
+
+
+def _totals(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
+    """Per-run sums of all changes up to batch ``up_to`` (all when None): the
+    latest snapshot at or before it plus the changes after the snapshot."""
+    snapshots = _logged(spark, f"{path}/snapshots")
+    if up_to is not None:
+        snapshots = snapshots.where(F.col("batch") <= up_to)
+    last = snapshots.agg(F.max("batch")).first()[0]
+    changed = _logged(spark, f"{path}/changes")
+    if up_to is not None:
+        changed = changed.where(F.col("batch") <= up_to)
+    if last is not None:
+        changed = changed.where(F.col("batch") > last).unionByName(snapshots.where(F.col("batch") == last))
+    return changed.groupBy("run").agg(*[F.sum(c).alias(c) for c in ("pairs", *COUNTS)])
+
+
 def with_rates(totals: DataFrame) -> DataFrame:
     """Add WER and CER to per-run sums."""
     return totals.select(
@@ -108,11 +145,6 @@ def with_rates(totals: DataFrame) -> DataFrame:
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
-    """The running scores: all changes so far summed per run, runs with no
+    """The running scores: the changes so far summed per run, runs with no
     accepted pair left out."""
-    if not hadoop_is_dir(spark, path):
-        logged = spark.createDataFrame([], CHANGES_SCHEMA)
-    else:
-        logged = spark.read.schema(CHANGES_SCHEMA).parquet(path)
-    totals = logged.groupBy("run").agg(*[F.sum(c).alias(c) for c in ("pairs", *COUNTS)])
-    return with_rates(totals.where(F.col("pairs") > 0))
+    return with_rates(_totals(spark, path).where(F.col("pairs") > 0))
