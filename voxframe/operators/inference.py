@@ -88,3 +88,32 @@ def checkpoint_outputs_column(features: Column | str, labels: Column | str, chec
 
     col = (lambda c: F.col(c) if isinstance(c, str) else c)
     return run(col(features), col(labels))
+
+
+def onnx_model(spark, path: str, input_name: str | None = None):
+    """A loader (for :func:`logits_column` and checkpoint scoring) of an ONNX
+    model that maps a (frames, width) float32 array to (frames, vocabulary) scores.
+
+    The file is shipped to every executor once with ``SparkContext.addFile``,
+    and each task opens it with ONNX Runtime from its local copy. Needs the
+    ``onnxruntime`` package on the executors.
+    """
+    import os
+
+    from pyspark import SparkFiles
+
+    spark.sparkContext.addFile(path)
+    name = os.path.basename(path.rstrip("/"))
+
+    def load():
+        try:
+            import onnxruntime as ort
+        except ImportError as e:
+            raise ImportError("onnx_model needs the onnxruntime package on the executors") from e
+        session = ort.InferenceSession(SparkFiles.get(name), providers=["CPUExecutionProvider"])
+        feed = input_name or session.get_inputs()[0].name
+
+        def model(frames: np.ndarray) -> np.ndarray:
+            return session.run(None, {feed: np.ascontiguousarray(frames, dtype=np.float32)})[0]
+        return model
+    return load
