@@ -114,7 +114,9 @@ def test_frame_formula_matches_features():
         assert len(A.log_mel_features(np.random.default_rng(n).normal(size=n) * 0.1)) == (frames + 1) // 2
 
 
-def test_decode_job_agrees_with_the_wave_module(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_decode_job_agrees_with_the_wave_module(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     """Stored clips decoded by Python's own WAV reader give the same counts, sums and peaks."""
     import pyarrow.parquet as pq
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from voxframe.operators.metrics import score_pairs
 
 
@@ -52,7 +54,9 @@ def test_zero_reference_gives_null_rate(spark):
     assert r.wer is None and r.cer is None and r.word_edits == 1
 
 
-def test_table_scores_match_brute_force(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_table_scores_match_brute_force(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     from voxframe.plans import jobs
     import pyarrow.parquet as pq
     utts = {r["utt_id"]: r["sentence"] for r in pq.read_table(f"{sf001}/utterances.parquet").to_pylist()}
@@ -78,7 +82,9 @@ def test_table_scores_match_brute_force(spark, sf001):
         assert wer[run] == tuple(e[:3]) and cer[run] == tuple(e[3:])
 
 
-def test_evaluate_transcripts_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_evaluate_transcripts_matches_brute_force(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     """Phonetic references from DuckDB (the corpus statement's cleaning over every
     hy-AM clip), hypothesis resolution and edit distances in plain Python."""
     import pyarrow.parquet as pq
@@ -109,7 +115,9 @@ def test_evaluate_transcripts_matches_brute_force(spark, sf001):
     assert got == expected
 
 
-def test_evaluate_predictions_matches_brute_force(spark, sf001):
+@pytest.mark.parametrize("tables", ["sf001", "odd_dir"])
+def test_evaluate_predictions_matches_brute_force(spark, request, tables):
+    sf001 = request.getfixturevalue(tables)
     """Greedy CTC decoding and scoring of the stored logits in plain Python."""
     import pyarrow.parquet as pq
 
