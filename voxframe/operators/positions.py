@@ -4,6 +4,11 @@
 the rows are range-partitioned on the order key and numbered within their
 partition. Each partition's offset then comes from a running sum over the
 per-partition counts, a table with one row per partition.
+
+The counts and the numbered rows read the same range-partitioning exchange:
+Spark plans it once and reuses it (``spark.sql.exchange.reuse``, on by
+default), and a lost shuffle block is recomputed with the same partition
+bounds, so both sides always agree on which rows a partition holds.
 """
 
 from __future__ import annotations
