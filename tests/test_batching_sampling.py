@@ -86,3 +86,12 @@ def test_epochs_reshuffle(spark, lengths):
     plan = B.epoch_batches(lengths, 2, 8, 42).collect()
     by_epoch = [{r.utt_id: (r.bucket, r.batch) for r in plan if r.epoch == e} for e in (0, 1)]
     assert by_epoch[0] != by_epoch[1]
+
+
+def test_positions_without_exchange_reuse(spark, lengths):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = with_position(lengths.repartition(5), "utt_id", partitions=4).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert sorted((r.position, r.utt_id) for r in got) == list(enumerate(sorted(r.utt_id for r in got)))

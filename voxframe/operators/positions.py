@@ -7,7 +7,8 @@ per-partition counts, a table with one row per partition.
 
 The counts and the numbered rows read the same range-partitioning exchange:
 Spark plans it once and reuses it (``spark.sql.exchange.reuse``, on by
-default), and a lost shuffle block is recomputed with the same partition
+default; when a session turns it off, the numbered rows are checkpointed
+first), and a lost shuffle block is recomputed with the same partition
 bounds, so both sides always agree on which rows a partition holds.
 """
 
@@ -30,6 +31,10 @@ def with_position(df: DataFrame, order, out: str = "position", partitions: int |
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
+        # Without reuse the two reads below could sample different range bounds:
+        # pin the numbered rows in the checkpoint folder first.
+        ranged = ranged.checkpoint()
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
