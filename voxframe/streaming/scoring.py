@@ -4,8 +4,9 @@ A transcript key (utt_id, run) counts only while it has exactly one
 hypothesis; a second, different hypothesis (null differs from every text)
 rejects the key for good, however late it arrives. All of it runs in the JVM:
 
-1. a streaming deduplication on (utt_id, run, hyp) lets each *version* of a
-   key through once, stamped with the micro-batch time it first arrived;
+1. a streaming deduplication on (utt_id, run, digest of hyp) lets each
+   *version* of a key through once, stamped with the micro-batch time it first
+   arrived;
 2. a stream-static join with the cleaned references (dropping keys whose clip
    has none) and edit counts of each version;
 3. a streaming aggregate per key: number of versions, first, last and summed
@@ -64,9 +65,13 @@ def key_versions(transcripts: DataFrame, references: DataFrame, ref_col: str = "
     static table of (utt_id, ``ref_col``) with one row per clip.
     """
     refs = references.select("utt_id", F.col(ref_col).alias("_ref"))
+    # The dedup state is keyed on a 32-byte digest of the text rather than the text itself
+    # (null stays null, a value of its own), so state does not grow with hypothesis length.
     versions = (transcripts.select("utt_id", "run", "hyp")
                 .withColumn("_arrived", F.unix_millis(F.current_timestamp()).cast(_TIME))
-                .dropDuplicates(["utt_id", "run", "hyp"]))
+                .withColumn("_digest", F.unhex(F.sha2(F.col("hyp"), 256)))
+                .dropDuplicates(["utt_id", "run", "_digest"])
+                .drop("_digest"))
     scored = with_edit_counts(versions.join(refs, "utt_id", "inner"), "_ref", "hyp")
     return scored.groupBy("utt_id", "run").agg(
         F.count(F.lit(1)).alias("versions"),
