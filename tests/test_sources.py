@@ -30,3 +30,18 @@ def test_unreadable_saved_vocabulary_is_an_error(spark):
         f.write('{"|": 0, "a"')
     with pytest.raises(ValueError):
         vocab_io.load_or_fit_vocab(spark, path, lambda: None)
+
+
+def test_corpus_with_locale_is_partitioned_by_locale_then_split(spark):
+    from pyspark.sql import functions as F
+
+    from voxframe.sources.corpus_io import is_complete, read_saved_corpus, write_corpus
+
+    path = os.path.join(tempfile.mkdtemp(prefix="corpus-test-"), "corpus")
+    df = spark.createDataFrame([(1, "train", "hy-AM", "a"), (2, "test", "hy-AM", "b"), (3, "train", "ru", "c")],
+                               "utt_id long, split string, locale string, sentence string")
+    write_corpus(df, path)
+    assert sorted(os.listdir(os.path.join(path, "locale=hy-AM"))) == ["split=test", "split=train"]
+    assert is_complete(spark, path)
+    back = read_saved_corpus(spark, path).where(F.col("locale") == "hy-AM")
+    assert sorted(r.utt_id for r in back.collect()) == [1, 2]

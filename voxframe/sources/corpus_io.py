@@ -34,12 +34,15 @@ def read_corpus(spark: SparkSession, path: str, language: str = "hy-AM", splits=
 
 
 def write_corpus(df: DataFrame, path: str) -> None:
-    """Save a corpus partitioned by split, replacing an older copy as a whole.
+    """Save a corpus partitioned by split (and by locale first, when the table
+    still has that column), replacing an older copy as a whole, so later reads of
+    some splits or languages only list and scan their folders.
 
     The commit protocol writes ``_SUCCESS`` only after every task has committed,
     which marks the copy complete; readers treat a folder without it as missing.
     """
-    df.write.mode("overwrite").partitionBy("split").parquet(path)
+    keys = [c for c in ("locale", "split") if c in df.columns]
+    df.write.mode("overwrite").partitionBy(*keys).parquet(path)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
