@@ -212,7 +212,7 @@ def _local_sgd(weights: np.ndarray, width: int, symbols: int, steps: int, batch_
                 if not np.isfinite(loss):
                     infeasible += 1
                     continue
-                loss_sum += loss
+                loss_sum += loss / max(1, int(np.count_nonzero(ys[i] != LABEL_IGNORE)))
                 gw += xs[i].T @ g
                 gb += g.sum(axis=0)
                 frames += len(xs[i])
@@ -229,7 +229,7 @@ def train_round(examples: DataFrame, weights: np.ndarray, width: int, symbols: i
                 batch_size: int, lr: float, blank: int, seed: int, encoder: Callable | None = None):
     """One round: local SGD in every task, then the example-weighted average.
 
-    Returns (new weights, mean local training loss, infeasible examples seen).
+    Returns (new weights, mean local training loss per label, infeasible examples seen).
     """
     per_task = examples.select("utt_id", "input_features", "labels").mapInPandas(
         _local_sgd(weights, width, symbols, steps, batch_size, lr, blank, seed, encoder), ROUND_SCHEMA)
@@ -268,7 +268,8 @@ def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: i
                    lr: float = 0.5, seed: int = 42, width: int | None = None,
                    encoder: Callable | None = None):
     """Train the read-out; returns ({step: loader} at every ``eval_every`` steps
-    and at the end, [(step, mean training loss, infeasible examples)] per round).
+    and at the end, [(step, mean training loss per label, infeasible examples)]
+    per round).
     A round ends early when it reaches an evaluation step.
 
     ``examples`` holds ``utt_id``, ``input_features`` and ``labels`` and should be saved
