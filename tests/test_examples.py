@@ -72,3 +72,16 @@ def test_collated_batches_are_padded_and_cover_each_clip_once(spark):
         for u, lab in zip(r.utt_ids, r.labels):
             real = [x for x in lab if x != -100]
             assert len(real) == len(corpus[u][2])
+
+
+def test_corpus_preparation_resamples_audio_it_carries(spark):
+    from voxframe.plans.prepare import prepare_corpus
+
+    rows = [(1, "train", "hy-AM_1.wav", "Ա, բ", "hy-AM", ([0.1] * 800, 8000)),
+            (2, "test", "hy-AM_2.wav", "…։", "hy-AM", ([0.2] * 160, 16000)),
+            (3, "train", "hy-AM_3.wav", "գ", "ru", ([0.3] * 10, 8000))]
+    df = spark.createDataFrame(rows, "utt_id long, split string, path string, sentence string, locale string, "
+                                     "audio struct<array: array<float>, sampling_rate: int>")
+    got = {r.utt_id: r for r in prepare_corpus(df, "basic").collect()}
+    assert set(got) == {1}
+    assert got[1].sentence == "ա բ" and got[1].audio.sampling_rate == 16000 and len(got[1].audio.array) == 1600

@@ -22,15 +22,22 @@ def prepare_corpus(utterances: DataFrame, profile="basic", language: str = "hy-A
     Steps: keep one language and the profile's splits (pushed to the scan), keep
     only the corpus columns (metadata never leaves the scan), keep each clip
     once, normalise the sentence, drop blank results when the profile says so,
-    and merge train and validation when the profile says so.
+    and merge train and validation when the profile says so. A decoded
+    ``audio`` column, when present, is kept and resampled to 16 kHz.
     """
     p = get_profile(profile)
-    df = select_splits(utterances, splits or p.splits, language).select(*CORPUS_COLUMNS)
+    audio = ["audio"] if "audio" in utterances.columns else []
+    df = select_splits(utterances, splits or p.splits, language).select(*CORPUS_COLUMNS, *audio)
     df = dedupe(df, "utt_id").withColumn("sentence", normalize_text("sentence", p))
     if p.drop_blank:
         df = drop_blank(df)
     if p.merge_train_validation:
         df = merge_splits(df)
+    if audio:
+        # Decoded audio, when the table carries it, is brought to the model's rate
+        # after the filters, so only kept clips reach the Python pass.
+        from voxframe.operators.audio import resample_audio
+        df = resample_audio(df)
     return df
 
 
