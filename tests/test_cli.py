@@ -18,3 +18,8 @@ def test_runner_writes_a_result(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-test-"), "vocab")
     assert main(["list_vocab", sf001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 34
+
+
+def test_runner_explains_a_plan(spark, sf001, capsys):
+    assert main(["normalize_text", sf001, "--explain"]) == 0
+    assert "Physical Plan" in capsys.readouterr().out

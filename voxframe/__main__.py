@@ -6,7 +6,9 @@ or on a cluster, shipping the package and submitting this file:
 
     spark-submit --py-files voxframe.zip voxframe/__main__.py evaluate_transcripts /data/corpus --out /data/reports/wer
 
-Without ``--out`` the first rows are printed. Jobs that need a model
+Without ``--out`` the first rows are printed; ``--explain`` prints the
+formatted physical plan instead (jobs that save intermediate tables still
+write them while the plan is built). Jobs that need a model
 (``predict_logits``, ``evaluate_checkpoints``) are called from Python instead.
 """
 
@@ -38,12 +40,16 @@ def main(argv=None) -> int:
     parser.add_argument("tables", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--out", help="write the result here as parquet (replacing it)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    parser.add_argument("--explain", action="store_true",
+                        help="print the formatted physical plan of the result instead of computing it")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"voxframe {args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
