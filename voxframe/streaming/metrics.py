@@ -27,8 +27,7 @@ def upsert_batch(history_path: str, best_path: str):
         spark = batch.sparkSession
         records = batch.select(*HISTORY_COLUMNS)
         write_metrics(records, history_path)
-        runs = records.select("run").distinct()
-        touched = read_metrics(spark, history_path).join(runs, "run", "left_semi")
+        touched = read_metrics(spark, history_path, runs=records)
         (best_metrics(touched).repartition("run").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(best_path))
     return run
