@@ -78,6 +78,11 @@ def _near(a: str, b: str, distance: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
 
 
+def _may_hold_links(distance: int) -> Column:
+    """Whether a key's members can be near: of two, ``differing`` tells exactly."""
+    return (F.col("n") > 2) | ((F.col("n") == 2) & (F.bit_count("differing") <= distance))
+
+
 def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     """``prints`` has distinct ``fp`` and a ``weight`` each. Returns ``node`` and
     ``root`` for every fingerprint that hangs on a smaller one, directly or
@@ -89,18 +94,23 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     groups; there, members outside the largest group are compared with all.
     That still finds every link between two groups, as one end lies outside.
     """
-    keyed = prints.select("fp", "weight", _variants(distance).alias("key"))
-    hubs = (keyed.groupBy("key").agg(F.max(F.struct("weight", "fp")).alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("key", F.col("hub.fp").alias("hub")))
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(tasks, "fp").select("fp", "weight", _variants(distance).alias("key"))
+    hubs = (keyed.groupBy("key").agg(F.max(F.struct("weight", "fp")).alias("hub"), F.count("*").alias("n"),
+                                     F.bit_or("fp").bitwiseXOR(F.bit_and("fp")).alias("differing"))
+            .where(_may_hold_links(distance)).select("key", F.col("hub.fp").alias("hub")))
     near = keyed.join(hubs, "key").where("fp != hub").where(_near("fp", "hub", distance))
     first = connected_components(near.select(F.col("fp").alias("a"), F.col("hub").alias("b")))
 
     grouped = saved(prints.join(first.withColumnRenamed("node", "fp"), "fp", "left")
                     .select("fp", F.coalesce("root", "fp").alias("part")), "simhash-groups")
-    keyed = grouped.select("fp", "part", _variants(distance).alias("key")).repartition("key")
-    mixed = (keyed.groupBy("key", "part").count().groupBy("key")
-             .agg(F.max_by("part", "count").alias("largest"), F.count("*").alias("parts"))
-             .where("parts > 1").select("key", "largest"))
+    keyed = (grouped.repartition(tasks, "fp").select("fp", "part", _variants(distance).alias("key"))
+             .repartition("key"))
+    mixed = (keyed.groupBy("key", "part")
+             .agg(F.count("*").alias("size"), F.bit_or("fp").alias("any"), F.bit_and("fp").alias("all"))
+             .groupBy("key").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"),
+                                 F.sum("size").alias("n"), F.bit_or("any").bitwiseXOR(F.bit_and("all")).alias("differing"))
+             .where("parts > 1").where(_may_hold_links(distance)).select("key", "largest"))
     mixed = keyed.join(mixed, "key")
     other = mixed.where("part != largest").select("key", F.col("fp").alias("fp2"), F.col("part").alias("part2"))
     across = mixed.join(other, (mixed.key == other.key) & (F.col("part") != F.col("part2")) & _near("fp", "fp2", distance))
