@@ -15,6 +15,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,12 +130,12 @@ def predicted_language(model: LanguageModel | None, text: Column | str = "text")
     if model is None:
         return nothing
 
-    @F.pandas_udf("lang_pred string, score double, lead double")
-    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, score double, lead double")
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             margins = np.zeros((len(texts), model.codes.shape[1]))
             known = np.zeros(len(texts), dtype=bool)
-            for i, value in enumerate(texts):
+            for i, value in enumerate(t.as_py() for t in texts):
                 if value is None:
                     continue
                 known[i], seen = True, 0
@@ -144,8 +145,9 @@ def predicted_language(model: LanguageModel | None, text: Column | str = "text")
                 margins[i] /= max(seen, 1)
             best, score, lead = model.decode(margins)
             names = np.array([*model.languages], dtype=object)[best]
-            yield pd.DataFrame({"lang_pred": np.where(known, names, UNDETERMINED),
-                                "score": np.where(known, score, 0.0), "lead": np.where(known, lead, 0.0)})
+            yield pa.StructArray.from_arrays(
+                [pa.array(np.where(known, names, UNDETERMINED), pa.string()), pa.array(np.where(known, score, 0.0)),
+                 pa.array(np.where(known, lead, 0.0))], ["lang_pred", "score", "lead"])
 
     return predict(F.when(column.rlike(r"\p{L}"), F.lower(column).cast("binary")))
 

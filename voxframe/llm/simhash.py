@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,10 +50,10 @@ def fingerprint(text: Column | str, shingle: int = 4) -> Column:
     """SimHash of a text column over shingles of ``shingle`` words (runs of
     anything but ASCII white space; A-Z count as a-z). Null and blank texts get 0."""
 
-    @F.pandas_udf("long")
-    def hashed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("long")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([fingerprint_of(t or b"", shingle) for t in texts], dtype="int64")
+            yield pa.array([fingerprint_of(t.as_py(), shingle) for t in texts], pa.int64())
 
     return hashed(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary"))
 

@@ -17,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,13 +131,13 @@ def severity(model: SeverityModel | None, text: Column | str = "text") -> Column
     if model is None:
         return F.struct(F.lit(0.0).alias("severity"), F.lit(0).alias("grade"))
 
-    @F.pandas_udf("severity double, grade int")
-    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("severity double, grade int")
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, float] = {}
         for texts in batches:
             values, blank = np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
             for i, value in enumerate(texts):
-                words = set(WORDS(value.lower()))
+                words = set(WORDS(value.as_py().lower()))
                 if len(known) > REMEMBERED:
                     known.clear()
                 for w in words:
@@ -144,6 +145,7 @@ def severity(model: SeverityModel | None, text: Column | str = "text") -> Column
                         known[w] = model.word_value(w)
                 values[i], blank[i] = sum(map(known.__getitem__, words)), not words
             reached = _sigmoid(values[:, None] - model.thresholds) * ~blank[:, None]
-            yield pd.DataFrame({"severity": reached.sum(axis=1), "grade": (reached >= 0.5).sum(axis=1).astype("int32")})
+            yield pa.StructArray.from_arrays([pa.array(reached.sum(axis=1)), pa.array((reached >= 0.5).sum(axis=1, dtype=np.int32))],
+                                             ["severity", "grade"])
 
     return rate(column)
