@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -79,6 +79,26 @@ def read_text_file(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def in_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
+    """The same table in a session of its own, which hands Python functions at most
+    ``rows`` rows at a time. For tables with large rows: the default of 10,000 rows
+    can take gigabytes. The caller's session keeps its settings."""
+    key, spark = "spark.sql.execution.arrow.maxRecordsPerBatch", df.sparkSession
+    if 0 < int(spark.conf.get(key, "10000")) <= rows:
+        return df
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("spark.sql.") and spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(key, str(rows))
+    view = f"voxframe_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def limit_arrow_batch(spark: SparkSession, rows: int = 64) -> None:
     """Cap the rows per Arrow batch handed to Python for wide rows (audio,
     features, logits): ten seconds of audio is about 640 kB, so the default of
