@@ -15,6 +15,7 @@ from voxframe.llm.mixing import repeat_by_mix
 from voxframe.llm.simhash import keep_one_of_each
 from voxframe.llm.storage import saved
 from voxframe.llm.tokens import encode_documents
+from voxframe.session import in_small_batches
 
 #: Lead over the second language under which a text counts as ambiguous.
 CLEAR_LEAD = 0.1
@@ -22,6 +23,7 @@ CLEAR_LEAD = 0.1
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a letter or without a clear language."""
+    docs = in_small_batches(docs)
     found = docs.withColumn("_language", predicted_language(fit_language_model(docs)))
     clear = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.lead") >= CLEAR_LEAD)
     return found.where(clear).select(docs.columns)
@@ -34,6 +36,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain an item of the folder's ``benchmark`` table."""
+    docs = in_small_batches(docs)
     indexes = fit_leak_indexes(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     return docs.where(F.size(leaks(indexes)) == 0)
 

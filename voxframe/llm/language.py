@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxframe.session import in_small_batches
+
 #: Hash buckets for the trigrams of UTF-8 bytes.
 BUCKETS = 1 << 16
 #: Largest number of languages with a code of all possible bits; more get random codes.
@@ -155,7 +157,7 @@ def predicted_language(model: LanguageModel | None, text: Column | str = "text")
 def identify_languages(spark, folder: str) -> DataFrame:
     """Predict the language of every document, learning from a fixed three
     quarters of the labelled ones; ``held_out`` marks the other quarter."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = in_small_batches(spark.read.parquet(f"{folder}/documents.parquet"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     model = fit_language_model(docs.where(~held_out & F.col("doc_id").isNotNull()))
     return (docs.select("doc_id", held_out.alias("held_out"), predicted_language(model).alias("p"))

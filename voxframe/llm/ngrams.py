@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.llm.storage import open_for_read, open_for_write, saved, shared_folder
+from voxframe.session import in_small_batches
 
 #: The vocabulary is cut into this many files by the first bits of the hash.
 PART_BITS = 4
@@ -375,7 +376,7 @@ def scored(docs: DataFrame, model: BigramModel | None, text: str = "text") -> Da
 
 def score_documents(spark, folder: str) -> DataFrame:
     """Score every document with a model of a fixed six sevenths of them; ``held_out`` marks the others."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet").select(
+    docs = in_small_batches(spark.read.parquet(f"{folder}/documents.parquet")).select(
         "doc_id", "text", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
     model = fit_bigrams(docs.where("not held_out"))
     tokens = F.lit(model.vocabulary.tokens if model else 0).cast("long")

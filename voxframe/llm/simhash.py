@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from voxframe.llm.components import connected_components
 from voxframe.llm.storage import saved
+from voxframe.session import in_small_batches
 
 BITS = 64
 HASH_SEED = 42
@@ -128,7 +129,7 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     a null id take part; a group of such rows alone has a null ``component_id``.
     Repeated rows come back as often as they were given. Other columns are not read.
     """
-    hashed = saved(docs.select(F.col(id).alias("doc"), fingerprint(text, shingle).alias("fp")), "simhash")
+    hashed = saved(in_small_batches(docs).select(F.col(id).alias("doc"), fingerprint(text, shingle).alias("fp")), "simhash")
     prints = saved(hashed.groupBy("fp").agg(F.count("*").alias("weight"), F.min("doc").alias("doc")), "simhash-distinct")
     links = link_fingerprints(prints.select("fp", "weight"), distance)
     rooted = saved(prints.join(links.withColumnRenamed("node", "fp"), "fp", "left")

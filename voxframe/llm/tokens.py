@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -16,16 +18,19 @@ from pyspark.sql import functions as F
 
 from voxframe.llm.planes import PlaneReader, PlaneWriter
 from voxframe.llm.storage import open_for_read, open_for_write, saved, shared_folder
+from voxframe.session import in_small_batches
 
 #: Pieces whose ids a worker remembers, about 100 MB.
 REMEMBERED = 400_000
 SPACE = re.compile(r"[ \n\r\t]+")
+MARKS = string.punctuation
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, so a text's ids are
-    those of its space-separated pieces. Ids of pieces seen before are reused,
-    which is several times faster than encoding every text anew."""
+    """Encodes texts with a tokenizer that ignores white space and case and never
+    joins letters with punctuation. A text's ids are then those of its words and of
+    the marks after them. Ids of pieces seen before are reused, which is several
+    times faster than encoding every text anew."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
@@ -36,15 +41,41 @@ class WordEncoder:
     def encode(self, text: str) -> np.ndarray:
         pieces = SPACE.split(text)
         known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list({p for p in pieces if p not in known})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+        if len(known) > REMEMBERED:  # common words come early
+            known = self.known = dict(islice(known.items(), REMEMBERED // 2))
+        if new := {p for p in pieces if p not in known}:
+            split = {p: self._parts(p) for p in new}
+            unseen = {part for parts in split.values() for part in parts if part not in known}
+            self._learn_words([part for part in unseen if part.isalpha()])
+            self._learn([part for part in unseen if part not in known])
+            known.update({p: b"".join([known[part] for part in parts]) for p, parts in split.items()})
         return np.frombuffer(b"".join(map(known.__getitem__, pieces)), dtype="<u4")
 
+    def _learn_words(self, words: list[str]) -> None:
+        """Encode words of letters in one go; the tokenizer tells which ids belong to which."""
+        for at in range(0, len(words), 10_000):
+            some = words[at:at + 10_000]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, of = np.array(found.ids, dtype="<u4"), np.array(found.word_ids, dtype=np.int64)
+            edges = [*np.flatnonzero(np.diff(of, prepend=-1)).tolist(), len(ids)]
+            if len(edges) == len(some) + 1:  # else it takes some letter for a mark
+                data = ids.tobytes()
+                self.known.update({w: data[4 * a:4 * b] for w, a, b in zip(some, edges, edges[1:], strict=False)})
+
+    def _learn(self, pieces: list[str]) -> None:
+        for at in range(0, len(pieces), 10_000):
+            some = pieces[at:at + 10_000]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+
+    @staticmethod
+    def _parts(piece: str) -> tuple[str, ...]:
+        word = piece.rstrip(MARKS)
+        if not word.isalpha():
+            return (piece,)
+        plain = word.lower() if word.isascii() else word
+        return (plain, piece[len(word):]) if len(word) < len(piece) else (plain,)
+
 
 @lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
@@ -57,8 +88,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, *, id: str = "doc_id", te
     """Encode every text, append the id ``end``, and write plane files in
     ascending id order (null ids first, repeated ids by text; null texts are empty).
 
-    ``tokenizer`` is a file of the tokenizers library that drops white space,
-    looked up in the folder that TOKENIZER_DIR names unless it is a full path.
+    ``tokenizer`` is a file of the tokenizers library of the kind that
+    :class:`WordEncoder` takes, looked up in the folder that TOKENIZER_DIR names
+    unless it is a full path.
     Returns one row per file: ``part`` (its rank), ``file``, ``documents``,
     ``tokens`` and ``start``, the number of ids in the files before it. A task
     that runs again writes a new file; only files of finished tasks are listed.
@@ -80,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, *, id: str = "doc_id", te
                                 "tokens": [writer.tokens]})
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (docs.select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    ordered = (in_small_batches(docs).select(F.col(id).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
                .repartitionByRange(tasks, "id").sortWithinPartitions("id", "text")
                .select(F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNull().alias("unnamed"), "text"))
     files = saved(ordered.mapInPandas(write, "part int, file string, documents long, tokens long"), "token-file-list")
