@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import string
 import uuid
 from collections.abc import Iterator
@@ -20,9 +19,8 @@ from voxframe.llm.planes import PlaneReader, PlaneWriter
 from voxframe.llm.storage import open_for_read, open_for_write, saved, shared_folder
 from voxframe.session import in_small_batches
 
-#: Pieces whose ids a worker remembers, about 100 MB.
-REMEMBERED = 400_000
-SPACE = re.compile(r"[ \n\r\t]+")
+#: Pieces whose ids a worker remembers, about 200 MB.
+REMEMBERED = 900_000
 MARKS = string.punctuation
 
 
@@ -39,11 +37,11 @@ class WordEncoder:
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
     def encode(self, text: str) -> np.ndarray:
-        pieces = SPACE.split(text)
+        pieces = text.replace("\n", " ").replace("\t", " ").split(" ")
         known = self.known
         if len(known) > REMEMBERED:  # common words come early
             known = self.known = dict(islice(known.items(), REMEMBERED // 2))
-        if new := {p for p in pieces if p not in known}:
+        if new := set(pieces).difference(known):
             split = {p: self._parts(p) for p in new}
             unseen = {part for parts in split.values() for part in parts if part not in known}
             self._learn_words([part for part in unseen if part.isalpha()])
