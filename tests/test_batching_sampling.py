@@ -95,3 +95,17 @@ def test_positions_without_exchange_reuse(spark, lengths):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", "true")
     assert sorted((r.position, r.utt_id) for r in got) == list(enumerate(sorted(r.utt_id for r in got)))
+
+
+def test_positions_of_a_wide_table_in_several_files(spark, tmp_path):
+    rows = spark.range(120_000).select((F.col("id") * 7919 % 120_011 + 5).alias("utt_id"), F.repeat(F.lit("x"), 30).alias("text"),
+                                       F.rand(1).alias("other"), F.array(F.col("id"), F.col("id")).alias("labels"))
+    rows.repartition(7).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide"))
+    ids = sorted(r[0] for r in wide.select("utt_id").collect())
+    got = dict(with_position(wide, "utt_id").select("position", "utt_id").collect())
+    assert got == dict(enumerate(ids))
+    assert [S.row_at(wide, i).first().utt_id for i in (0, 61_234, 119_999)] == [ids[0], ids[61_234], ids[119_999]]
+    sizes = B.sequential_batches(wide, 8).groupBy("batch").count().groupBy("count").count().collect()
+    assert [tuple(r) for r in sizes] == [(8, 15_000)]
+    assert S.sample_with_replacement(wide, 500, 7).count() == 500

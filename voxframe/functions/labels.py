@@ -1,7 +1,7 @@
 """Label-id expressions: encoding text to vocabulary ids and decoding ids back.
 
 The vocabulary is small (one entry per character of an alphabet), so it is
-inlined as a literal map or array after a size check; lookups then stay inside
+inlined as a literal map or array after a check that its tokens are characters; lookups then stay inside
 the generated code of the projection, with no join and no Python.
 """
 
@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from voxframe.config import LABEL_IGNORE, PAD_TOKEN, UNK_TOKEN, WORD_DELIMITER
 from voxframe.functions.text import characters
 
-# Largest vocabulary inlined into a plan as a literal. Character vocabularies of
-# any script are far below it; a larger table is rejected instead of bloating plans.
-MAX_LITERAL_VOCAB = 8192
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -34,8 +30,6 @@ class Vocabulary:
             raise ValueError("vocabulary ids are not unique")
         if any(i is None or i < 0 for i in ids):
             raise ValueError("vocabulary ids must be non-negative")
-        if len(self.token_to_id) > MAX_LITERAL_VOCAB:
-            raise ValueError(f"vocabulary of {len(self.token_to_id)} tokens exceeds {MAX_LITERAL_VOCAB}")
         for name in (WORD_DELIMITER, UNK_TOKEN, PAD_TOKEN):
             if name not in self.token_to_id:
                 raise ValueError(f"vocabulary lacks {name!r}")
@@ -66,10 +60,13 @@ class Vocabulary:
 def vocabulary_from_table(vocab_df, token_col: str = "token", id_col: str = "id") -> Vocabulary:
     """Collect a (token, id) table into a checked :class:`Vocabulary`.
 
-    Only ``MAX_LITERAL_VOCAB + 1`` rows are ever fetched, so an oversized table
-    fails fast instead of flooding the driver.
+    Every token must be one character or a special token in brackets,
+    which is checked in Spark, so what is fetched is bounded by the alphabet.
     """
-    rows = vocab_df.select(token_col, id_col).limit(MAX_LITERAL_VOCAB + 1).collect()
+    other = vocab_df.where((F.char_length(token_col) != 1) & ~F.col(token_col).rlike(r"^(\[\w+\]|</?\w+>)$")).first()
+    if other is not None:
+        raise ValueError(f"vocabulary token {other[token_col]!r} is neither a character nor a special token")
+    rows = vocab_df.select(token_col, id_col).collect()
     mapping = {}
     for tok, i in rows:
         if tok is None or i is None:

@@ -46,11 +46,6 @@ def bucket_of(key: str, seed: int, buckets, salt: str | None = None):
     return F.pmod(F.xxhash64(*hashed), n).cast("int")
 
 
-def bucket_count(rows: int, batch_size: int) -> int:
-    """Buckets for ``rows`` rows so that each holds about 50 batches."""
-    return max(1, -(-rows // (ROWS_PER_BUCKET_BATCHES * batch_size)))
-
-
 def epoch_batches(df: DataFrame, epochs: int, batch_size: int, seed: int, key: str = "utt_id",
                   length: str = "length") -> DataFrame:
     """A batch plan for every epoch, reshuffled per epoch; each epoch covers each row once."""
@@ -64,6 +59,14 @@ def sequential_batches(df: DataFrame, batch_size: int, key: str = "utt_id") -> D
         "batch", F.floor(F.col("_pos") / batch_size).cast("int")).drop("_pos")
 
 
+def frame_masks(df: DataFrame, batch=("batch",)) -> DataFrame:
+    """From ``frames``, the number of each row's frames: ``padded_frames``, the most in
+    its batch, and ``mask`` (1 per real frame, then 0)."""
+    out = df.withColumn("padded_frames", F.max("frames").over(Window.partitionBy(*batch)))
+    return out.withColumn("mask", F.concat(F.array_repeat(F.lit(1), F.col("frames")),
+                                           F.array_repeat(F.lit(0), F.col("padded_frames") - F.col("frames"))))
+
+
 def pad_features(df: DataFrame, batch=("batch",), features: str = "features", pad_value: float = 0.0,
                  keep_padded: bool = True) -> DataFrame:
     """Right-pad each row's frames to the longest in its batch and add the mask.
@@ -71,12 +74,8 @@ def pad_features(df: DataFrame, batch=("batch",), features: str = "features", pa
     Adds ``frames``, ``padded_frames``, ``mask`` (1 per real frame, then 0) and,
     when ``keep_padded``, ``padded_features`` with frames of ``pad_value``.
     """
-    w = Window.partitionBy(*batch)
-    out = df.withColumn("frames", F.size(features)).withColumn(
-        "padded_frames", F.max("frames").over(w))
+    out = frame_masks(df.withColumn("frames", F.size(features)), batch)
     gap = F.col("padded_frames") - F.col("frames")
-    out = out.withColumn("mask", F.concat(F.array_repeat(F.lit(1), F.col("frames")),
-                                          F.array_repeat(F.lit(0), gap)))
     if keep_padded:
         width = F.coalesce(F.size(F.get(F.col(features), 0)), F.lit(0))
         pad_frame = F.array_repeat(F.lit(pad_value).cast("float"), width)

@@ -44,11 +44,6 @@ def drop_blank(df: DataFrame, col: str = "sentence") -> DataFrame:
     return df.where(has_non_whitespace(col))
 
 
-def clean_column(df: DataFrame, profile, col: str = "sentence") -> DataFrame:
-    """Replace a text column by its normalisation under a profile."""
-    return df.withColumn(col, normalize_text(col, profile))
-
-
 def select_splits(df: DataFrame, splits, locale: str | None = None) -> DataFrame:
     """Rows of the named splits (and one locale, when given); pushed to the scan."""
     cond = F.col("split").isin(list(splits))
@@ -97,8 +92,3 @@ def cleaning_report(df: DataFrame, profile="basic", col: str = "sentence") -> Da
         .agg(F.count(F.lit(1)).alias("before"), F.count_if(has_non_whitespace(cleaned)).alias("after"))
         .withColumn("dropped", F.col("before") - F.col("after"))
     )
-
-
-def preview_text(df: DataFrame, col: str = "sentence", width: int = 100, out: str = "preview") -> DataFrame:
-    """Add a display column: text cut to ``width`` code points, marked with ``...``."""
-    return df.withColumn(out, preview(col, width))

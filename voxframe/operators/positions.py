@@ -1,44 +1,53 @@
 """Global row positions without a single-partition window.
 
 ``row_number()`` over an unpartitioned window sends every row to one task. Here
-the rows are range-partitioned on the order key and numbered within their
-partition. Each partition's offset then comes from a running sum over the
-per-partition counts, a table with one row per partition.
-
-The counts and the numbered rows read the same range-partitioning exchange:
-Spark plans it once and reuses it (``spark.sql.exchange.reuse``, on by
-default; when a session turns it off, the numbered rows are checkpointed
-first), and a lost shuffle block is recomputed with the same partition
-bounds, so both sides always agree on which rows a partition holds.
+the order keys are first cut into ranges. The bounds are fetched once and become
+literals, so a row's range depends on its key alone, whatever plan reads it. Rows
+are numbered within their range, and the ranges' row counts give each its offset.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+@dataclass
+class Ranges:
+    """Ranges of the order keys: the range of a row, and the rows before each range."""
+
+    number: Column
+    offsets: list[int]
+    rows: int
+
+
+def key_ranges(df: DataFrame, order: list[str], partitions: int | None = None) -> Ranges:
+    """Cut the keys of ``df`` into at most ``partitions`` ranges of like size.
+    The driver gets one key and one count per range."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = df.select(F.struct(*order).alias("key"))
+    firsts = (keys.repartitionByRange(n, "key").groupBy(F.spark_partition_id().alias("part"))
+              .agg(F.min("key").alias("key")).orderBy("part").collect())
+    kind = df.select(*order).schema
+    bounds = [F.struct(*[F.lit(value).cast(field.dataType).alias(field.name)
+                         for value, field in zip(r.key, kind, strict=True)]) for r in firsts[1:]]
+    number = F.lit(0) if not bounds else F.size(F.filter(F.array(*bounds), lambda b: b <= F.struct(*order)))
+    counts = dict(keys.select("key.*").groupBy(number.alias("range")).count().collect())
+    offsets = [0]
+    for k in range(len(bounds) + 1):
+        offsets.append(offsets[-1] + counts.get(k, 0))
+    return Ranges(number, offsets[:-1], offsets[-1])
+
+
 def with_position(df: DataFrame, order, out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add the 0-based position of each row in ascending ``order``.
+    """Add the 0-based position of each row in ascending ``order`` (nulls first).
 
     The order must be total (unique keys) for positions to be reproducible.
     """
     order = [order] if isinstance(order, str) else list(order)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-    )
-    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "false":
-        # Without reuse the two reads below could sample different range bounds:
-        # pin the numbered rows in the checkpoint folder first.
-        ranged = ranged.checkpoint()
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_off"))
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return (ranged.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.col("_off") + local).cast("long"))
-            .drop("_pid", "_mono", "_off"))
+    ranges = key_ranges(df, order, partitions)
+    offset = F.get(F.array(*[F.lit(n).cast("long") for n in ranges.offsets]), F.col("_range"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return df.withColumn("_range", ranges.number).withColumn(out, offset + inside).drop("_range")

@@ -6,10 +6,10 @@ physical row order, so results do not depend on partitioning or file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxframe.operators.positions import with_position
+from voxframe.operators.positions import key_ranges, with_position
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: str = "utt_id") -> DataFrame:
@@ -40,17 +40,13 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int, key: str = "utt_id
 def row_at(df: DataFrame, index: int, order: str = "utt_id") -> DataFrame:
     """The one row at 0-based ``index`` in ascending ``order``.
 
-    An index at or beyond the row count raises an error when the result is
-    computed, rather than returning no row.
+    Row counts of key ranges tell which range holds it; only that range is sorted.
+    An index at or beyond the row count raises an error.
     """
-    cols = df.columns
-    positioned = with_position(df, order, "_pos")
-    found = positioned.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.max_by(F.struct(*cols), F.col("_pos") == index).alias("_row"),
-    )
-    checked = found.select(F.when(
-        F.col("_rows") <= index,
-        F.raise_error(F.concat(F.lit(f"row index {index} is out of range for "),
-                               F.col("_rows").cast("string"), F.lit(" rows")))).alias("_err"), "_row")
-    return checked.select(*[F.col("_row." + c).alias(c) for c in cols]).where(F.col("_err").isNull())
+    ranges = key_ranges(df, [order])
+    if not 0 <= index < ranges.rows:
+        raise IndexError(f"row index {index} is out of range for {ranges.rows} rows")
+    held = max(k for k, offset in enumerate(ranges.offsets) if offset <= index)
+    inside = df.where(ranges.number == held).withColumn("_range", F.lit(held))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1 + ranges.offsets[held]
+    return inside.withColumn("_place", place).where(F.col("_place") == index).drop("_range", "_place")

@@ -52,9 +52,11 @@ def collate_batches(waveforms: DataFrame, corpus: DataFrame, vocab: Vocabulary,
     spark = waveforms.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     labelled = corpus.select("utt_id", "split", encode_labels("sentence", vocab).alias("labels"))
-    rows = labelled.agg(F.count(F.lit(1))).scalar()
-    buckets = F.greatest(F.lit(1), F.ceil(rows / float(B.ROWS_PER_BUCKET_BATCHES * batch_size)))
-    feats = spread_for_python(waveforms.where(F.col("audio").isNotNull()), "utt_id").select(
+    # Only clips with audio end up in batches, so only they count towards the number of buckets.
+    heard = waveforms.where(F.col("audio").isNotNull())
+    rows = corpus.join(heard, "utt_id", "left_semi").count()
+    buckets = max(1, -(-rows // (B.ROWS_PER_BUCKET_BATCHES * batch_size)))
+    feats = spread_for_python(heard, "utt_id").select(
         "utt_id", features_column("audio").alias("_f"))
     feats = feats.select("utt_id", "_f.input_features", "_f.input_length").withColumn(
         "bucket", B.bucket_of("utt_id", seed, buckets)).repartition(n, "bucket")

@@ -19,7 +19,7 @@ from voxframe import config
 from voxframe.functions import text as T
 from voxframe.operators import charset, corpus, metrics, vocab as vocab_ops
 from voxframe.plans import prepare
-from voxframe.session import new_work_dir, work_root
+from voxframe.session import in_small_batches, list_files, new_work_dir, work_root
 from voxframe.sources import corpus_io, vocab_io
 from voxframe.sources.tables import read_table
 
@@ -166,13 +166,19 @@ def _input_key(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
+def _corpus_state(spark: SparkSession, folder: str, profile) -> list[str]:
+    """What a corpus cleaned from this folder depends on: the input files and the rules."""
+    return [repr(profile), LANGUAGE, *list_files(spark, f"{folder.rstrip('/')}/utterances.parquet")]
+
+
 def _prepare_job(spark, folder, profile, name, with_vocab=False, reuse_vocab=False) -> DataFrame:
     out = new_work_dir(spark, name)
     saved = prepare.prepare_and_save(_utterances(spark, folder), f"{out}/corpus", profile, LANGUAGE,
                                      report_path=f"{out}/cleaning_report")
     if reuse_vocab:
         # The vocabulary of these tables is kept across runs and only fitted when missing.
-        path = f"{work_root(spark)}/{name}/{_input_key(folder)}/vocab.json"
+        state = _input_key("\n".join(_corpus_state(spark, folder, profile)))
+        path = f"{work_root(spark)}/{name}/{state}/vocab.json"
         vocab_io.load_or_fit_vocab(spark, path, lambda: prepare.fit_vocab(saved))
     elif with_vocab:
         vocab_io.write_vocab(prepare.fit_vocab(saved), f"{out}/vocab.json")
@@ -209,14 +215,11 @@ def write_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_or_build_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The basic corpus, reused from its saved copy when complete, else rebuilt.
-
-    The saved copy lives under the work folder, keyed by the input folder, so
-    a second run over the same tables reuses it.
-    """
+    """The basic corpus, reused from its saved copy when whole and up to date, else rebuilt."""
     path = f"{work_root(spark)}/load_or_build_corpus/{_input_key(folder)}"
     return corpus_io.load_or_build(
-        spark, path, lambda: prepare.prepare_corpus(_utterances(spark, folder), config.BASIC, LANGUAGE))
+        spark, path, lambda: prepare.prepare_corpus(_utterances(spark, folder), config.BASIC, LANGUAGE),
+        _corpus_state(spark, folder, config.BASIC))
 
 
 # --------------------------------------------------------- characters, vocab
@@ -429,8 +432,6 @@ def evaluate_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def ctc_loss(spark: SparkSession, folder: str) -> DataFrame:
     """CTC loss of each prediction row's labels."""
     from voxframe.operators.ctc import ctc_loss as loss
-    from voxframe.session import limit_arrow_batch
-    limit_arrow_batch(spark)
     return loss(_spread(_predictions(spark, folder)), _vocabulary(spark, folder).pad_id)
 
 
@@ -461,9 +462,9 @@ def epoch_batch_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def pad_features(spark: SparkSession, folder: str) -> DataFrame:
     """Frame counts, batch maxima and attention masks of predictions batched by id."""
-    from voxframe.operators.batching import pad_features as pad, sequential_batches
-    batched = sequential_batches(_predictions(spark, folder).select("utt_id", "logits"), 8)
-    return pad(batched, features="logits", keep_padded=False).select(
+    from voxframe.operators.batching import frame_masks as mask, sequential_batches
+    batched = sequential_batches(_predictions(spark, folder).select("utt_id", F.size("logits").alias("frames")), 8)
+    return mask(batched).select(
         "utt_id", "batch", F.col("frames").cast("int").alias("frames"),
         F.col("padded_frames").cast("int").alias("padded_frames"), "mask")
 
@@ -497,15 +498,15 @@ def row_at(spark: SparkSession, folder: str) -> DataFrame:
 
 # -------------------------------------------------------------------- audio
 
-def _limit_batches(spark):
-    from voxframe.session import limit_arrow_batch
-    limit_arrow_batch(spark)
+def _large_rows(df: DataFrame) -> DataFrame:
+    """Hand Python few rows at a time: one can hold seconds of audio."""
+    return in_small_batches(df, 64)
 
 
 def _spread(df: DataFrame, key: str = "utt_id") -> DataFrame:
     """Spread a scanned table of large rows over the cores before Python work on it."""
     from voxframe.operators.layout import spread_for_python
-    return spread_for_python(df, key)
+    return spread_for_python(_large_rows(df), key)
 
 
 def read_audio(spark: SparkSession, folder: str) -> DataFrame:
@@ -530,7 +531,6 @@ def decode_audio(spark: SparkSession, folder: str) -> DataFrame:
     """Stored clips decoded to mono samples: rate, channels, sample count, sum,
     peak, or the reason decoding failed."""
     from voxframe.operators.audio import decode_audio as decode, file_name
-    _limit_batches(spark)
     clips = read_table(spark, folder, "clips").select(file_name("path").alias("file_name"), "content")
     out = decode(_spread(clips, "file_name"))
     return out.select("file_name", F.col("audio.sampling_rate").alias("sampling_rate"), "channels",
@@ -567,7 +567,6 @@ def example_lengths(spark: SparkSession, folder: str) -> DataFrame:
 def resample_audio(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded clips converted to 16 kHz: sample count, rate and RMS."""
     from voxframe.operators.audio import resample_audio as convert
-    _limit_batches(spark)
     w = convert(_spread(_waveforms(spark, folder).where(F.col("audio").isNotNull())))
     arr = F.col("audio.array")
     n = F.size(arr)
@@ -579,7 +578,6 @@ def resample_audio(spark: SparkSession, folder: str) -> DataFrame:
 def extract_features(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised, pair-stacked log-mel frames of every decoded clip at 16 kHz."""
     from voxframe.operators.audio import extract_features as featurise
-    _limit_batches(spark)
     w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
     return featurise(w).select("utt_id", "input_features", "input_length")
 
@@ -589,18 +587,16 @@ def extract_features(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_examples(spark: SparkSession, folder: str) -> DataFrame:
     """Training examples of the phonetic corpus: features, frame count and labels."""
     from voxframe.plans.examples import prepare_examples as examples
-    _limit_batches(spark)
     corpus_df = corpus.select_splits(_utterances(spark, folder), ("train", "validation", "test"), LANGUAGE)
     corpus_df = corpus.dedupe(corpus_df.select("utt_id", "split", "path", "sentence"), "utt_id")
     corpus_df = corpus_df.withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
-    return examples(corpus_df, read_table(spark, folder, "clips"), _vocabulary(spark, folder))
+    return examples(_large_rows(corpus_df), read_table(spark, folder, "clips"), _vocabulary(spark, folder))
 
 
 def collate_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Length-grouped padded batches of the decoded clips, one row per batch."""
     from voxframe.plans.examples import collate_batches as collate
-    _limit_batches(spark)
-    return collate(_waveforms(spark, folder), _phonetic_corpus(spark, folder), _vocabulary(spark, folder))
+    return collate(_large_rows(_waveforms(spark, folder)), _phonetic_corpus(spark, folder), _vocabulary(spark, folder))
 
 
 def save_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
@@ -689,7 +685,6 @@ def predict_logits(spark: SparkSession, folder: str, load_model) -> DataFrame:
     """The model's frame scores for every decoded clip, featurised at 16 kHz."""
     from voxframe.operators.audio import extract_features as featurise
     from voxframe.operators.inference import predict_logits as predict
-    _limit_batches(spark)
     w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
     examples = featurise(w).select("utt_id", "input_features", "input_length")
     return predict(examples, load_model).select("utt_id", "input_length", "logits")
@@ -707,13 +702,12 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
     from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
     from voxframe.plans.examples import prepare_examples as examples
     from voxframe.sources import metrics_io
-    _limit_batches(spark)
     out = new_work_dir(spark, "evaluate_checkpoints")
     rows = corpus.select_splits(_utterances(spark, folder), ("train", "validation", "test"), LANGUAGE)
     rows = corpus.dedupe(rows.select("utt_id", "split", "path", "sentence"), "utt_id")
     rows = corpus.eval_split(rows).withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
     vocab = _vocabulary(spark, folder)
-    scores = evaluate(examples(rows, read_table(spark, folder, "clips"), vocab), checkpoints, vocab)
+    scores = evaluate(examples(_large_rows(rows), read_table(spark, folder, "clips"), vocab), checkpoints, vocab)
     scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
     metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{out}/history")
@@ -743,14 +737,13 @@ def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, step
     from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
     from voxframe.plans.examples import prepare_examples as examples_of
     from voxframe.sources import metrics_io
-    _limit_batches(spark)
     out = new_work_dir(spark, "fine_tune_ctc")
     run = f"ctc-head-seed{seed}"
     vocab = _vocabulary(spark, folder)
     symbols = max(vocab.token_to_id.values()) + 1
     rows = prepare.prepare_corpus(_utterances(spark, folder), config.PHONETIC, LANGUAGE)
-    examples_of(rows, read_table(spark, folder, "clips"), vocab).write.parquet(f"{out}/examples")
-    examples = spark.read.parquet(f"{out}/examples")
+    examples_of(_large_rows(rows), read_table(spark, folder, "clips"), vocab).write.parquet(f"{out}/examples")
+    examples = _large_rows(spark.read.parquet(f"{out}/examples"))
     checkpoints, log = train_ctc_head(
         examples.where(F.col("split") != "test"), symbols, vocab.pad_id, total_steps, steps_per_round,
         eval_every, batch_size, lr, seed, width, encoder)

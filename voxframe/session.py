@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for durable intermediate tables and stream state.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. When unset, falls
-    back to a folder under the SQL warehouse directory, which a cluster also
-    keeps on shared storage.
+    Uses ``spark.checkpoint.dir`` as the cluster names it. When that is unset, a
+    local session falls back to a folder under its SQL warehouse directory. On a
+    cluster that could be the driver's own disk, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_voxframe"
     return root.rstrip("/")
 
@@ -54,6 +56,22 @@ def hadoop_is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of every file at or under ``path``, in order
+    of name; names beginning with ``_`` or ``.`` are left out. No such path: none."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        if f.getPath().getName()[0] not in "_.":
+            found.append(f"{f.getPath().toUri().getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file through the Hadoop file system, replacing it."""
     jvm = spark.sparkContext._jvm
@@ -97,13 +115,3 @@ def in_small_batches(df: DataFrame, rows: int = 1000) -> DataFrame:
         return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
-
-
-def limit_arrow_batch(spark: SparkSession, rows: int = 64) -> None:
-    """Cap the rows per Arrow batch handed to Python for wide rows (audio,
-    features, logits): ten seconds of audio is about 640 kB, so the default of
-    10,000 rows per batch would put gigabytes in one Python worker."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    current = int(spark.conf.get(key, "10000"))
-    if current <= 0 or current > rows:
-        spark.conf.set(key, str(rows))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.operators.corpus import dedupe, select_splits
-from voxframe.session import hadoop_path_exists
+from voxframe.session import hadoop_path_exists, list_files, read_text_file, write_text_file
 from voxframe.sources.tables import SCHEMAS
 
 DEFAULT_SPLITS = ("train", "validation", "test")
@@ -38,18 +39,12 @@ def write_corpus(df: DataFrame, path: str) -> None:
     still has that column), replacing an older copy as a whole, so later reads of
     some splits or languages only list and scan their folders.
 
-    The commit protocol writes ``_SUCCESS`` only after every task has committed,
-    which marks the copy complete; readers treat a folder without it as missing.
+    Files appear in the folder only after every task has committed.
     """
     keys = [c for c in ("locale", "split") if c in df.columns]
     df.write.mode("overwrite").partitionBy(*keys).parquet(path)
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a saved corpus finished writing."""
-    return hadoop_path_exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def read_saved_corpus(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a split-partitioned corpus written by :func:`write_corpus`."""
     reader = spark.read
@@ -58,23 +53,24 @@ def read_saved_corpus(spark: SparkSession, path: str, schema: str | None = None)
     return reader.parquet(path)
 
 
-def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame],
+def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], made_from: list[str],
                   columns=("utt_id", "split", "path", "sentence")) -> DataFrame:
-    """Return the saved corpus at ``path`` when a complete copy exists; otherwise
-    build it, save it and return the saved copy.
-
-    A copy without the completion marker, or one that cannot be read, counts as
-    missing and is rebuilt; because the write replaces the folder as a whole, a
-    run stopped during the write and started again yields the same rows.
+    """Return the saved corpus at ``path`` when it is whole and made from the same
+    input; otherwise build it, save it and return the saved copy.
+
+    ``made_from`` describes the input: its files as :func:`voxframe.session.list_files`
+    tells them, and any settings. It is saved beside the copy together with the
+    copy's own files, after they are all written. A copy with another description,
+    or with a missing, changed or damaged file, is rebuilt, as is one whose write
+    was stopped.
     """
-    if is_complete(spark, path):
-        try:
-            saved = read_saved_corpus(spark, path)
-            saved.limit(1).collect()
-            return saved.select(*columns)
-        except Exception:
-            pass
+    manifest = path.rstrip("/") + ".manifest.json"
+    if hadoop_path_exists(spark, manifest):
+        known = json.loads(read_text_file(spark, manifest))
+        if known == {"made_from": made_from, "files": list_files(spark, path)}:
+            return read_saved_corpus(spark, path).select(*columns)
     write_corpus(build().select(*columns), path)
+    write_text_file(spark, manifest, json.dumps({"made_from": made_from, "files": list_files(spark, path)}))
     return read_saved_corpus(spark, path).select(*columns)
 
 
