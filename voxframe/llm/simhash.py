@@ -146,7 +146,8 @@ def keep_one_of_each(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     found = saved(near_duplicates(docs, id=id, text=text, shingle=shingle, distance=distance)
                   .groupBy(id).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")), "simhash-ids")
     gone = found.where((F.col(id) != F.col("component_id")) | (F.col("n") > 1)).select(id)
-    again = found.where((F.col(id) == F.col("component_id")) & (F.col("n") > 1)).select(id)
+    # Saved, so that Spark knows how few repeated ids there are and doesn't move the texts for them.
+    again = saved(found.where((F.col(id) == F.col("component_id")) & (F.col("n") > 1)).select(id), "simhash-repeated")
     return docs.join(gone, id, "left_anti").select(docs.columns).unionByName(
         docs.join(again, id, "left_semi").dropDuplicates([id]).select(docs.columns))
 
