@@ -97,6 +97,16 @@ def test_upsampling_and_lengths():
     assert np.array_equal(A.resample(x, 16000, 16000), x)
 
 
+def test_top_band_is_kept_when_raising_the_rate():
+    y = A.resample(tone(3800, 8000), 8000, 16000)[2000:-2000]
+    x = tone(3800, 8000)[1000:-1000]
+    assert abs(np.sqrt(np.mean(y ** 2)) / np.sqrt(np.mean(x ** 2)) - 1) < 0.1
+    # Its mirror image at 4.2 kHz is removed.
+    spectrum = np.abs(np.fft.rfft(y * np.hanning(len(y))))
+    image = int(4200 * len(y) / 16000)
+    assert spectrum[image - 5: image + 6].max() < 1e-3 * spectrum.max()
+
+
 def test_feature_shapes_and_mel_peak():
     f = A.log_mel_features(tone(440, 16000))
     assert f.shape == (49, 160)

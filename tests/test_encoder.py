@@ -8,6 +8,8 @@ import tempfile
 
 from pyspark.ml import Pipeline, PipelineModel
 
+from voxframe.config import Profile
+from voxframe.operators.audio import FeatureSettings, extract_features
 from voxframe.operators.encoder import CharacterEncoder, CharacterEncoderModel
 from voxframe.sources import preprocessor
 from voxframe.sources.tables import read_table
@@ -43,7 +45,22 @@ def test_preprocessor_bundle_round_trip(spark, sf001):
     saved = preprocessor.save_preprocessor(read_table(spark, sf001, "vocab"), folder)
     loaded = preprocessor.load_preprocessor(spark, folder)
     assert loaded.getVocabulary() == saved.getVocabulary() and len(saved.getVocabulary()) == 34
-    assert loaded.getFeatureSettings()["sampling_rate"] == 16000
+    assert loaded.getFeatureSettings().sampling_rate == 16000
     rows = dict(preprocessor.describe(spark, loaded).collect())
     assert rows["vocab_size"] == "34" and rows["pad_token"] == "[PAD]"
     assert os.path.exists(os.path.join(folder, "vocab.json"))
+
+
+def test_bundle_settings_and_own_profile_take_effect_after_loading(spark):
+    vocab = spark.createDataFrame([("|", 0), ("a", 1), ("b", 2), ("[UNK]", 3), ("[PAD]", 4)], "token string, id int")
+    folder = tempfile.mkdtemp(prefix="bundle-test-")
+    own = Profile("own", strip_chars="!", sequences=(("x", "ab"),), word_final=(("b", "a"),))
+    preprocessor.save_preprocessor(vocab, folder, FeatureSettings(feature_size=40), own)
+    loaded = preprocessor.load_preprocessor(spark, folder)
+    assert loaded.getProfile() == own
+    texts = spark.createDataFrame([(1, "X! A")], "utt_id long, sentence string")
+    assert loaded.transform(texts).first().labels == [1, 1, 0, 1]
+    tone = [0.1 * (-1) ** (i // 9) for i in range(4000)]
+    clip = spark.createDataFrame([(1, (tone, 8000))], "utt_id long, audio struct<array: array<float>, sampling_rate: int>")
+    row = extract_features(clip, settings=loaded.getFeatureSettings()).first()
+    assert row.input_length == 24 and {len(f) for f in row.input_features} == {80}

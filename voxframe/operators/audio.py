@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import struct
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,6 +39,32 @@ LOG_FLOOR = 1.1920928955078125e-07
 NORM_EPS = 1e-7
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """Settings of the log-mel feature extractor. Lengths count samples at
+    ``sampling_rate``; ``stride`` consecutive frames are stacked into one."""
+
+    sampling_rate: int = TARGET_RATE
+    feature_size: int = MEL_BINS
+    stride: int = STACK
+    frame_length: int = FRAME_LENGTH
+    frame_shift: int = FRAME_SHIFT
+    fft_size: int = FFT_SIZE
+    low_freq: float = LOW_FREQ
+    high_freq: float = HIGH_FREQ
+    preemphasis: float = PREEMPHASIS
+    padding_value: float = 0.0
+    do_normalize: bool = True
+
+    @property
+    def width(self) -> int:
+        """Values per stacked frame."""
+        return self.feature_size * self.stride
+
+
+DEFAULT_FEATURES = FeatureSettings()
+
+
 # ----------------------------------------------------------------- decoding
 
 class WavError(ValueError):
@@ -153,17 +181,38 @@ def resampled_length(n: int, source: int, target: int) -> int:
     return n if source == target else -(-n * target // source)
 
 
+@lru_cache(maxsize=32)
+def _filter_taps(up: int, down: int, attenuation_db: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The low-pass for a rate ratio of ``up / down`` in lowest terms: per phase of the
+    output, the whole input steps to its position and the taps over ``offsets``."""
+    # In units of the source's Nyquist rate. Lowering the rate, the band above 7/8 of the new
+    # Nyquist rate fades out. Raising it, there is only a mirror image above the old one to
+    # remove, so the fade starts at 31/32 and the clip keeps its top band.
+    edge = min(1.0, up / down)
+    transition = edge / (32.0 if up > down else 8.0)
+    cutoff = edge - transition / 2.0
+    beta = 0.1102 * (attenuation_db - 8.7)
+    half = int(math.ceil((attenuation_db - 8.0) / (2.285 * math.pi * transition) / 2.0))
+    offsets = np.arange(-half + 1, half + 1)
+    phase = np.arange(up)
+    d = ((phase * down) % up / up)[:, None] - offsets[None, :]
+    t = np.clip(d / half, -1.0, 1.0)
+    taps = cutoff * np.sinc(cutoff * d) * np.i0(beta * np.sqrt(1.0 - t * t)) / np.i0(beta)
+    return offsets, (phase * down) // up, taps
+
+
 def resample(x: np.ndarray, source: int, target: int, attenuation_db: float = 80.0) -> np.ndarray:
     """Band-limited resampling with a Kaiser-windowed sinc low-pass.
 
-    The passband ends at 15/16 and the stopband starts at the lower of the two
-    Nyquist rates, so nothing above the new Nyquist rate folds back. The
-    output has ``ceil(n * target / source)`` samples; equal rates return the input.
+    The stopband starts at the lower of the two Nyquist rates, so nothing folds
+    back. The passband ends at 7/8 of that rate when lowering the rate and at 31/32
+    when raising it. The output has ``ceil(n * target / source)`` samples; equal
+    rates return the input.
 
     Polyphase form: with the rate ratio reduced to ``up / down``, output sample
     ``k`` sits at input position ``k * down / up``, whose fractional part takes
-    only ``up`` values. The filter taps of each of those phases are computed
-    once, and every output sample is one dot product of taps and input samples.
+    only ``up`` values. The taps of these phases are computed once per pair of
+    rates, and every output sample is one dot product of taps and input samples.
     """
     x = np.asarray(x, dtype=np.float64)
     if source == target or len(x) == 0:
@@ -171,22 +220,12 @@ def resample(x: np.ndarray, source: int, target: int, attenuation_db: float = 80
     n_out = resampled_length(len(x), source, target)
     g = math.gcd(source, target)
     up, down = target // g, source // g
-    nyquist = min(source, target) / 2.0
-    cutoff = nyquist * 15.0 / 16.0
-    transition = nyquist / 8.0
-    beta = 0.1102 * (attenuation_db - 8.7)
-    half = int(math.ceil((attenuation_db - 8.0) / (2.285 * 2.0 * math.pi * transition / source) / 2.0))
-    scale = 2.0 * cutoff / source
-    offsets = np.arange(-half + 1, half + 1)
-    phase = np.arange(up)
-    whole = (phase * down) // up
-    d = ((phase * down) % up / up)[:, None] - offsets[None, :]
-    t = np.clip(d / half, -1.0, 1.0)
-    taps = scale * np.sinc(scale * d) * np.i0(beta * np.sqrt(1.0 - t * t)) / np.i0(beta)
+    offsets, whole, taps = _filter_taps(up, down, attenuation_db)
+    half = len(offsets) // 2
     padded = np.concatenate([np.zeros(half), x, np.zeros(half + 1)])
     out = np.empty(n_out)
     block = max(1, 2_000_000 // len(offsets))
-    for p in range(up):
+    for p in range(min(up, n_out)):
         ks = np.arange(p, n_out, up)
         for start in range(0, len(ks), block):
             k = ks[start:start + block]
@@ -237,72 +276,80 @@ def mel_filterbank(rate: int = TARGET_RATE, fft_size: int = FFT_SIZE, bins: int
     return out
 
 
-def frame_count(n_samples: int) -> int:
-    """Number of 400-sample frames every 160 samples."""
-    return 0 if n_samples < FRAME_LENGTH else 1 + (n_samples - FRAME_LENGTH) // FRAME_SHIFT
+def frame_count(n_samples: int, settings: FeatureSettings = DEFAULT_FEATURES) -> int:
+    """Number of whole frames in a clip (by default 400 samples every 160)."""
+    if n_samples < settings.frame_length:
+        return 0
+    return 1 + (n_samples - settings.frame_length) // settings.frame_shift
+
+
+@lru_cache(maxsize=8)
+def _bank_and_window(settings: FeatureSettings) -> tuple[np.ndarray, np.ndarray]:
+    bank = mel_filterbank(settings.sampling_rate, settings.fft_size, settings.feature_size,
+                          settings.low_freq, settings.high_freq)
+    at = np.arange(settings.frame_length) / (settings.frame_length - 1)
+    return bank, (0.5 - 0.5 * np.cos(2.0 * np.pi * at)) ** 0.85
 
 
-def log_mel_features(x: np.ndarray, rate: int = TARGET_RATE, _bank=None) -> np.ndarray:
-    """Normalised, pair-stacked log-mel frames of a waveform: (ceil(frames / 2), 160).
+def log_mel_features(x: np.ndarray, settings: FeatureSettings = DEFAULT_FEATURES) -> np.ndarray:
+    """Normalised, stacked log-mel frames of a waveform at the settings' rate:
+    (ceil(frames / stride), feature_size * stride).
 
-    Samples are scaled to 16-bit range; each 400-sample frame has its mean
-    removed, is pre-emphasised and Povey-windowed; the 512-point power spectrum
-    goes through 80 mel filters; the floored natural log is normalised to zero
-    mean and unit variance per bin over the clip; consecutive frame pairs are
-    stacked, padding an odd tail with zeros.
+    Samples are scaled to 16-bit range; each frame has its mean removed, is
+    pre-emphasised and Povey-windowed; its power spectrum goes through the mel
+    filters; the floored natural log is normalised to zero mean and unit variance
+    per bin over the clip (unless ``do_normalize`` is off); consecutive frames are
+    stacked, padding the tail with ``padding_value``.
     """
     x = np.asarray(x, dtype=np.float64) * 32768.0
-    n = frame_count(len(x))
+    n, stride = frame_count(len(x), settings), settings.stride
     if n == 0:
-        return np.zeros((0, MEL_BINS * STACK), dtype=np.float32)
-    idx = np.arange(FRAME_LENGTH)[None, :] + FRAME_SHIFT * np.arange(n)[:, None]
+        return np.zeros((0, settings.width), dtype=np.float32)
+    idx = np.arange(settings.frame_length)[None, :] + settings.frame_shift * np.arange(n)[:, None]
     frames = x[idx]
     frames = frames - frames.mean(axis=1, keepdims=True)
     emphasised = frames.copy()
-    emphasised[:, 1:] -= PREEMPHASIS * frames[:, :-1]
-    emphasised[:, 0] -= PREEMPHASIS * frames[:, 0]
-    window = (0.5 - 0.5 * np.cos(2.0 * np.pi * np.arange(FRAME_LENGTH) / (FRAME_LENGTH - 1))) ** 0.85
-    spectrum = np.abs(np.fft.rfft(emphasised * window, n=FFT_SIZE)) ** 2
-    bank = _bank if _bank is not None else mel_filterbank(rate)
+    emphasised[:, 1:] -= settings.preemphasis * frames[:, :-1]
+    emphasised[:, 0] -= settings.preemphasis * frames[:, 0]
+    bank, window = _bank_and_window(settings)
+    spectrum = np.abs(np.fft.rfft(emphasised * window, n=settings.fft_size)) ** 2
     logmel = np.log(np.maximum(spectrum @ bank.T, LOG_FLOOR))
-    logmel = (logmel - logmel.mean(axis=0)) / np.sqrt(logmel.var(axis=0) + NORM_EPS)
-    if n % STACK:
-        logmel = np.vstack([logmel, np.zeros((STACK - n % STACK, MEL_BINS))])
-    return logmel.reshape(-1, MEL_BINS * STACK).astype(np.float32)
+    if settings.do_normalize:
+        logmel = (logmel - logmel.mean(axis=0)) / np.sqrt(logmel.var(axis=0) + NORM_EPS)
+    if n % stride:
+        logmel = np.vstack([logmel, np.full((stride - n % stride, settings.feature_size), settings.padding_value)])
+    return logmel.reshape(-1, settings.width).astype(np.float32)
 
 
 FEATURES_SCHEMA = "input_features array<array<float>>, input_length int"
 
 
-def _features_batch(audio: pd.DataFrame, rate: int) -> pd.DataFrame:
-    bank = mel_filterbank(rate)
+def _features_batch(audio: pd.DataFrame, settings: FeatureSettings) -> pd.DataFrame:
     feats, lengths = [], []
     for arr, r in zip(audio["array"], audio["sampling_rate"]):
         if arr is None or r is None or pd.isna(r):
             feats.append(None), lengths.append(None)
             continue
-        x = np.asarray(arr, dtype=np.float64)
-        if int(r) != rate:
-            x = resample(x, int(r), rate)
-        f = log_mel_features(x, rate, bank)
+        f = log_mel_features(resample(np.asarray(arr, dtype=np.float64), int(r), settings.sampling_rate), settings)
         feats.append(list(f)), lengths.append(len(f))
     return pd.DataFrame({"input_features": feats, "input_length": pd.array(lengths, dtype="Int32")})
 
 
-def features_column(audio: Column | str, rate: int = TARGET_RATE) -> Column:
+def features_column(audio: Column | str, settings: FeatureSettings = DEFAULT_FEATURES) -> Column:
     """Struct of log-mel features and frame count; audio at another rate is
-    resampled first in the same Python pass, so the 16 kHz samples never
+    resampled first in the same Python pass, so the resampled samples never
     travel back to the JVM."""
     @F.pandas_udf(FEATURES_SCHEMA)
     def featurise(a: pd.DataFrame) -> pd.DataFrame:
-        return _features_batch(a, rate)
+        return _features_batch(a, settings)
 
     return featurise(F.col(audio) if isinstance(audio, str) else audio)
 
 
-def extract_features(df: DataFrame, audio: str = "audio", rate: int = TARGET_RATE, drop_audio: bool = True) -> DataFrame:
+def extract_features(df: DataFrame, audio: str = "audio", settings: FeatureSettings = DEFAULT_FEATURES,
+                     drop_audio: bool = True) -> DataFrame:
     """Add ``input_features`` and ``input_length`` from an audio struct column."""
-    out = df.withColumn("_f", features_column(audio, rate))
+    out = df.withColumn("_f", features_column(audio, settings))
     if drop_audio:
         out = out.drop(audio)
     return out.select("*", "_f.*").drop("_f")
@@ -371,13 +418,13 @@ def filter_duration(df: DataFrame, max_seconds: float | None, audio: str = "audi
 CLIP_FEATURES_SCHEMA = "input_features array<array<float>>, input_length int, error string"
 
 
-def clip_features_column(content: Column | str, rate: int = TARGET_RATE, decoder=None) -> Column:
+def clip_features_column(content: Column | str, settings: FeatureSettings = DEFAULT_FEATURES,
+                         decoder=None) -> Column:
     """Encoded clip bytes straight to log-mel features in one Python pass:
-    decode, resample to ``rate`` and featurise, so neither the decoded nor the
+    decode, resample and featurise, so neither the decoded nor the
     resampled samples travel back to the JVM. Failed clips get an error."""
     @F.pandas_udf(CLIP_FEATURES_SCHEMA)
     def featurise(contents: pd.Series) -> pd.DataFrame:
-        bank = mel_filterbank(rate)
         feats, lengths, errors = [], [], []
         for c in contents:
             try:
@@ -386,7 +433,8 @@ def clip_features_column(content: Column | str, rate: int = TARGET_RATE, decoder
                     x, r, _ = decoder(raw)
                 else:
                     x, r, _ = parse_wav(raw)
-                f = log_mel_features(resample(np.asarray(x, dtype=np.float64), int(r), rate), rate, bank)
+                x = resample(np.asarray(x, dtype=np.float64), int(r), settings.sampling_rate)
+                f = log_mel_features(x, settings)
                 feats.append(list(f)), lengths.append(len(f)), errors.append(None)
             except Exception as e:
                 feats.append(None), lengths.append(None), errors.append(str(e) or type(e).__name__)

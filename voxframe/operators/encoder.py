@@ -11,6 +11,7 @@ and clusters, and both stages fit into a ``pyspark.ml.Pipeline``.
 from __future__ import annotations
 
 import json
+from dataclasses import asdict
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
@@ -18,30 +19,45 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxframe.config import Profile, get_profile
 from voxframe.functions.labels import Vocabulary, encode_labels, vocabulary_from_table
 from voxframe.functions.text import normalize_text
+from voxframe.operators.audio import DEFAULT_FEATURES, FeatureSettings
 from voxframe.operators.vocab import build_vocab
 from voxframe.sources.vocab_io import parse_vocab_json, vocab_to_json
 
 
+def _profile_text(profile: str | Profile) -> str:
+    """A preset's name, or all settings of a profile of your own, as a parameter keeps them."""
+    return profile if isinstance(profile, str) else json.dumps(asdict(profile), ensure_ascii=False)
+
+
+def _as_tuples(value):
+    return tuple(map(_as_tuples, value)) if isinstance(value, list) else value
+
+
 class _EncoderParams(HasInputCol, HasOutputCol):
-    profile = Param(Params._dummy(), "profile", "name of the text normalisation profile applied before encoding",
+    profile = Param(Params._dummy(), "profile", "text normalisation before encoding: a preset's name, or a profile as JSON",
                     typeConverter=TypeConverters.toString)
 
     def __init__(self):
         super().__init__()
         self._setDefault(inputCol="sentence", outputCol="labels", profile="phonetic")
 
-    def getProfile(self) -> str:
-        return self.getOrDefault(self.profile)
+    def getProfile(self) -> Profile:
+        text = self.getOrDefault(self.profile)
+        if not text.startswith("{"):
+            return get_profile(text)
+        return Profile(**{k: _as_tuples(v) for k, v in json.loads(text).items()})
 
 
 class CharacterEncoder(Estimator, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the vocabulary of the normalised text (all rows, nulls ignored)."""
 
-    def __init__(self, inputCol: str = "sentence", outputCol: str = "labels", profile: str = "phonetic"):
+    def __init__(self, inputCol: str = "sentence", outputCol: str = "labels",
+                 profile: str | Profile = "phonetic"):
         super().__init__()
-        self._set(inputCol=inputCol, outputCol=outputCol, profile=profile)
+        self._set(inputCol=inputCol, outputCol=outputCol, profile=_profile_text(profile))
 
     def _fit(self, dataset: DataFrame) -> CharacterEncoderModel:
         text = normalize_text(self.getInputCol(), self.getProfile())
@@ -65,10 +81,10 @@ class CharacterEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Defaul
 
     @classmethod
     def of(cls, vocab: Vocabulary, inputCol: str = "sentence", outputCol: str = "labels",
-           profile: str = "phonetic", feature_settings: dict | None = None) -> CharacterEncoderModel:
+           profile: str | Profile = "phonetic", features: FeatureSettings = DEFAULT_FEATURES) -> CharacterEncoderModel:
         model = cls()
-        model._set(inputCol=inputCol, outputCol=outputCol, profile=profile, vocabulary=vocab_to_json(vocab),
-                   featureSettings=json.dumps(feature_settings or {}, sort_keys=True))
+        model._set(inputCol=inputCol, outputCol=outputCol, profile=_profile_text(profile),
+                   vocabulary=vocab_to_json(vocab), featureSettings=json.dumps(asdict(features), sort_keys=True))
         return model
 
     @classmethod
@@ -79,8 +95,8 @@ class CharacterEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Defaul
     def getVocabulary(self) -> Vocabulary:
         return parse_vocab_json(self.getOrDefault(self.vocabulary))
 
-    def getFeatureSettings(self) -> dict:
-        return json.loads(self.getOrDefault(self.featureSettings))
+    def getFeatureSettings(self) -> FeatureSettings:
+        return FeatureSettings(**json.loads(self.getOrDefault(self.featureSettings)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text = normalize_text(self.getInputCol(), self.getProfile())

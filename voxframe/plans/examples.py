@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from voxframe.functions.labels import Vocabulary, encode_labels
 from voxframe.operators import batching as B
-from voxframe.operators.audio import clip_features_column, features_column, file_name
+from voxframe.operators.audio import (
+    DEFAULT_FEATURES, FeatureSettings, clip_features_column, features_column, file_name,
+)
 from voxframe.operators.layout import cores, spread_for_python
 
 
 def prepare_examples(corpus: DataFrame, clips: DataFrame, vocab: Vocabulary, decoder=None,
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Cleaned clips with their stored audio to examples: utt_id, split,
     input_features, input_length, labels. Clips whose audio cannot be decoded
     are left out; :func:`voxframe.operators.audio.decode_audio` lists them with the reason.
@@ -36,13 +38,14 @@ def prepare_examples(corpus: DataFrame, clips: DataFrame, vocab: Vocabulary, dec
     corpus = corpus.repartition(n, "path")
     joined = corpus.join(named, corpus["path"] == named["_file"], "inner")
     feats = joined.select("utt_id", "split", encode_labels("sentence", vocab).alias("labels"),
-                          clip_features_column("content", decoder=decoder).alias("_f"))
+                          clip_features_column("content", settings, decoder).alias("_f"))
     return feats.where(F.col("_f.error").isNull()).select(
         "utt_id", "split", "_f.input_features", "_f.input_length", "labels")
 
 
 def collate_batches(waveforms: DataFrame, corpus: DataFrame, vocab: Vocabulary, batch_size: int = 8,
-                    seed: int = 42, partitions: int | None = None) -> DataFrame:
+                    seed: int = 42, partitions: int | None = None,
+                    settings: FeatureSettings = DEFAULT_FEATURES) -> DataFrame:
     """Length-grouped, padded batches: one row per (split, bucket, batch) with
     the clip ids, padded feature frames, attention masks and padded labels.
 
@@ -57,7 +60,7 @@ def collate_batches(waveforms: DataFrame, corpus: DataFrame, vocab: Vocabulary,
     rows = corpus.join(heard, "utt_id", "left_semi").count()
     buckets = max(1, -(-rows // (B.ROWS_PER_BUCKET_BATCHES * batch_size)))
     feats = spread_for_python(heard, "utt_id").select(
-        "utt_id", features_column("audio").alias("_f"))
+        "utt_id", features_column("audio", settings).alias("_f"))
     feats = feats.select("utt_id", "_f.input_features", "_f.input_length").withColumn(
         "bucket", B.bucket_of("utt_id", seed, buckets)).repartition(n, "bucket")
     labelled = labelled.withColumn("bucket", B.bucket_of("utt_id", seed, buckets)).repartition(n, "bucket")

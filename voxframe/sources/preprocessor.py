@@ -9,41 +9,23 @@ featurised exactly alike by Spark jobs and by other tools.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voxframe.config import PAD_TOKEN, TARGET_RATE, UNK_TOKEN, WORD_DELIMITER
-from voxframe.operators import audio as A
+from voxframe.config import PAD_TOKEN, UNK_TOKEN, WORD_DELIMITER, Profile
+from voxframe.operators.audio import DEFAULT_FEATURES, FeatureSettings
 from voxframe.operators.encoder import CharacterEncoderModel
 from voxframe.session import write_text_file
 from voxframe.sources.vocab_io import vocab_to_json
 
 
-@dataclass(frozen=True)
-class FeatureSettings:
-    """Settings of the log-mel feature extractor."""
-
-    sampling_rate: int = TARGET_RATE
-    feature_size: int = A.MEL_BINS
-    stride: int = A.STACK
-    frame_length: int = A.FRAME_LENGTH
-    frame_shift: int = A.FRAME_SHIFT
-    fft_size: int = A.FFT_SIZE
-    low_freq: float = A.LOW_FREQ
-    high_freq: float = A.HIGH_FREQ
-    preemphasis: float = A.PREEMPHASIS
-    padding_value: float = 0.0
-    do_normalize: bool = True
-
-
-def save_preprocessor(vocab_df: DataFrame, path: str, features: FeatureSettings | None = None,
-                      profile: str = "phonetic") -> CharacterEncoderModel:
-    """Save a bundle from a (token, id) table; returns the saved model."""
-    model = CharacterEncoderModel.from_table(vocab_df, profile=profile,
-                                             feature_settings=asdict(features or FeatureSettings()))
+def save_preprocessor(vocab_df: DataFrame, path: str, features: FeatureSettings = DEFAULT_FEATURES,
+                      profile: str | Profile = "phonetic") -> CharacterEncoderModel:
+    """Save a bundle from a (token, id) table in a new folder; returns the saved model."""
+    model = CharacterEncoderModel.from_table(vocab_df, profile=profile, features=features)
     base = path.rstrip("/")
-    model.write().overwrite().save(f"{base}/encoder")
+    model.write().save(f"{base}/encoder")
     write_text_file(vocab_df.sparkSession, f"{base}/vocab.json", vocab_to_json(model.getVocabulary()))
     return model
 
@@ -51,7 +33,7 @@ def save_preprocessor(vocab_df: DataFrame, path: str, features: FeatureSettings
 def load_preprocessor(spark: SparkSession, path: str) -> CharacterEncoderModel:
     """Load a saved bundle; the vocabulary and its special tokens are validated."""
     model = CharacterEncoderModel.load(f"{path.rstrip('/')}/encoder")
-    FeatureSettings(**model.getFeatureSettings())
+    model.getFeatureSettings()
     model.getVocabulary()
     return model
 
@@ -60,6 +42,6 @@ def describe(spark: SparkSession, model: CharacterEncoderModel) -> DataFrame:
     """The bundle as (name, value) rows."""
     vocab = model.getVocabulary()
     rows = [("word_delimiter_token", WORD_DELIMITER), ("unk_token", UNK_TOKEN), ("pad_token", PAD_TOKEN),
-            ("profile", model.getProfile()), ("vocab_size", str(len(vocab))), ("vocab", vocab_to_json(vocab))]
-    rows += [(f"features.{k}", json.dumps(v)) for k, v in model.getFeatureSettings().items()]
+            ("profile", model.getOrDefault(model.profile)), ("vocab_size", str(len(vocab))), ("vocab", vocab_to_json(vocab))]
+    rows += [(f"features.{k}", json.dumps(v)) for k, v in asdict(model.getFeatureSettings()).items()]
     return spark.createDataFrame(rows, "name string, value string")
