@@ -38,19 +38,26 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="python -m voxframe", description="Run one voxframe job.")
     parser.add_argument("job", choices=job_names())
     parser.add_argument("tables", help="folder holding the tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result here as parquet (replacing it)")
+    parser.add_argument("--out", help="write the result here as parquet (a new folder)")
+    parser.add_argument("--output", help="folder where a saving or streaming job keeps its tables, "
+                        "checkpoints and history; a later run with the same folder goes on from them")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--explain", action="store_true",
                         help="print the formatted physical plan of the result instead of computing it")
     args = parser.parse_args(argv)
+    job, settings = getattr(jobs, args.job), {}
+    if args.output:
+        if "output" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} saves nothing of its own; use --out for its result")
+        settings["output"] = args.output
 
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"voxframe {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.tables)
+    result = job(spark, args.tables, **settings)
     if args.explain:
         result.explain("formatted")
     elif args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=80)
     return 0

@@ -68,10 +68,11 @@ def eval_split(df: DataFrame, preferred: str = "validation", fallback: str = "te
     """Rows of the preferred split when it has any, otherwise of the fallback split.
 
     The existence test is an uncorrelated subquery, so the choice is made inside
-    the same query plan rather than by a separate job on the driver.
+    the same query plan rather than by a separate job on the driver. Give it the
+    scanned table, before any shuffle: rows of other splits are then never read.
     """
     has_preferred = df.where(F.col("split") == preferred).exists()
-    return df.where(
+    return df.where(F.col("split").isin(preferred, fallback)).where(
         (F.col("split") == preferred) | ((F.col("split") == fallback) & ~has_preferred)
     )
 

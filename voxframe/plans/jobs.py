@@ -2,9 +2,13 @@
 (``utterances``, ``clips``, ``waveforms``, ``vocab``, ``predictions``,
 ``transcripts``, ``eval_history``) and returns a DataFrame.
 
-These are the entry points a scheduler runs. Jobs that save data write under
-the session's shared work folder (see :mod:`voxframe.session`) and return what
-reading the saved copy back gives.
+These are the entry points a scheduler runs. Jobs that save data take ``output``,
+a folder of yours on storage that all executors share, and return what reading the
+saved copy back gives. Runs that replace a result (a corpus, a vocabulary, a
+quarantine table) each write a new numbered version there (``v000001``, ...). Jobs
+that go on from their last run (streams, evaluation histories, reused copies) keep
+their state there. Without ``output`` a run saves under the session's shared work
+folder (see :mod:`voxframe.session`). No run deletes anything in your folder.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from voxframe import config
 from voxframe.functions import text as T
 from voxframe.operators import charset, corpus, metrics, vocab as vocab_ops
 from voxframe.plans import prepare
-from voxframe.session import in_small_batches, list_files, new_work_dir, work_root
+from voxframe.session import in_small_batches, list_files, new_version, new_work_dir, work_root
 from voxframe.sources import corpus_io, vocab_io
 from voxframe.sources.tables import read_table
 
@@ -31,6 +35,16 @@ def _utterances(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "utterances")
 
 
+def _run_folder(spark: SparkSession, job: str, output: str | None) -> str:
+    """Where one run saves its results: a new version under the caller's folder."""
+    return new_version(spark, output) if output else new_work_dir(spark, job)
+
+
+def _kept_folder(spark: SparkSession, job: str, output: str | None) -> str:
+    """Where a job keeps what its next run goes on from: the caller's folder."""
+    return output.rstrip("/") if output else new_work_dir(spark, job)
+
+
 def _clips_once(spark: SparkSession, folder: str, *columns) -> DataFrame:
     """Utterances with exact repeats kept once (rows equal in utt_id are copies)."""
     df = _utterances(spark, folder)
@@ -105,13 +119,13 @@ def preview_sentences(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- corpus steps
 
-def dedupe_utterances(spark: SparkSession, folder: str) -> DataFrame:
+def dedupe_utterances(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The utterance export with exact repeated clip rows removed.
 
     The counts (stored rows, distinct clips, removed repeats) are saved beside
     the run as ``report``; :func:`dedupe_report` returns them directly.
     """
-    out = new_work_dir(spark, "dedupe_utterances")
+    out = _run_folder(spark, "dedupe_utterances", output)
     dedupe_report(spark, folder).write.parquet(f"{out}/report")
     return corpus.dedupe(_utterances(spark, folder), "utt_id")
 
@@ -136,7 +150,7 @@ def drop_blank(spark: SparkSession, folder: str) -> DataFrame:
 def eval_split(spark: SparkSession, folder: str) -> DataFrame:
     """The evaluation clips: validation when present, else test."""
     df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "split")
-    return corpus.eval_split(corpus.dedupe(df, "utt_id"))
+    return corpus.dedupe(corpus.eval_split(df), "utt_id")
 
 
 def merge_splits(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,52 +185,53 @@ def _corpus_state(spark: SparkSession, folder: str, profile) -> list[str]:
     return [repr(profile), LANGUAGE, *list_files(spark, f"{folder.rstrip('/')}/utterances.parquet")]
 
 
-def _prepare_job(spark, folder, profile, name, with_vocab=False, reuse_vocab=False) -> DataFrame:
-    out = new_work_dir(spark, name)
+def _prepare_job(spark, folder, profile, name, output, with_vocab=False,
+                 reuse_vocab=False) -> DataFrame:
+    out = _run_folder(spark, name, output)
     saved = prepare.prepare_and_save(_utterances(spark, folder), f"{out}/corpus", profile, LANGUAGE,
                                      report_path=f"{out}/cleaning_report")
     if reuse_vocab:
         # The vocabulary of these tables is kept across runs and only fitted when missing.
         state = _input_key("\n".join(_corpus_state(spark, folder, profile)))
-        path = f"{work_root(spark)}/{name}/{state}/vocab.json"
+        path = f"{output.rstrip('/') if output else work_root(spark) + '/' + name}/{state}/vocab.json"
         vocab_io.load_or_fit_vocab(spark, path, lambda: prepare.fit_vocab(saved))
     elif with_vocab:
         vocab_io.write_vocab(prepare.fit_vocab(saved), f"{out}/vocab.json")
     return saved
 
 
-def prepare_corpus_basic(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_corpus_basic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and save the basic-profile corpus (blank rows dropped)."""
-    return _prepare_job(spark, folder, config.BASIC, "prepare_corpus_basic")
+    return _prepare_job(spark, folder, config.BASIC, "prepare_corpus_basic", output)
 
 
-def prepare_corpus_trimmed(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_corpus_trimmed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and save the trimmed-profile corpus (two splits); fit its vocabulary
     unless one saved for these tables exists."""
-    return _prepare_job(spark, folder, config.TRIMMED, "prepare_corpus_trimmed", reuse_vocab=True)
+    return _prepare_job(spark, folder, config.TRIMMED, "prepare_corpus_trimmed", output, reuse_vocab=True)
 
 
-def prepare_corpus_digraph(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_corpus_digraph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and save the digraph-profile corpus (two splits)."""
-    return _prepare_job(spark, folder, config.DIGRAPH, "prepare_corpus_digraph")
+    return _prepare_job(spark, folder, config.DIGRAPH, "prepare_corpus_digraph", output)
 
 
-def prepare_corpus_phonetic(spark: SparkSession, folder: str) -> DataFrame:
+def prepare_corpus_phonetic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Clean and save the phonetic-profile corpus (two splits) with its vocabulary."""
-    return _prepare_job(spark, folder, config.PHONETIC, "prepare_corpus_phonetic", with_vocab=True)
+    return _prepare_job(spark, folder, config.PHONETIC, "prepare_corpus_phonetic", output, with_vocab=True)
 
 
-def write_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def write_corpus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the basic corpus partitioned by split and summarise the saved copy."""
-    path = new_work_dir(spark, "write_corpus") + "/corpus"
+    path = _run_folder(spark, "write_corpus", output) + "/corpus"
     corpus_io.write_corpus(prepare.prepare_corpus(_utterances(spark, folder), config.BASIC, LANGUAGE), path)
     saved = corpus_io.read_saved_corpus(spark, path, prepare.CORPUS_SCHEMA)
     return corpus_io.split_summary(saved)
 
 
-def load_or_build_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def load_or_build_corpus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The basic corpus, reused from its saved copy when whole and up to date, else rebuilt."""
-    path = f"{work_root(spark)}/load_or_build_corpus/{_input_key(folder)}"
+    path = output or f"{work_root(spark)}/load_or_build_corpus/{_input_key(folder)}"
     return corpus_io.load_or_build(
         spark, path, lambda: prepare.prepare_corpus(_utterances(spark, folder), config.BASIC, LANGUAGE),
         _corpus_state(spark, folder, config.BASIC))
@@ -254,11 +269,11 @@ def build_vocab(spark: SparkSession, folder: str) -> DataFrame:
     return vocab_ops.build_vocab(basic)
 
 
-def fit_vocab_phonetic(spark: SparkSession, folder: str) -> DataFrame:
+def fit_vocab_phonetic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Vocabulary of the phonetic corpus over all three splits, saved as JSON."""
     phonetic = prepare.prepare_corpus(_utterances(spark, folder), config.PHONETIC, LANGUAGE)
     fitted = prepare.fit_vocab(phonetic)
-    path = new_work_dir(spark, "fit_vocab_phonetic") + "/vocab.json"
+    path = _run_folder(spark, "fit_vocab_phonetic", output) + "/vocab.json"
     vocab_io.write_vocab(fitted, path)
     return vocab_io.read_vocab(spark, path)
 
@@ -268,9 +283,9 @@ def list_vocab(spark: SparkSession, folder: str) -> DataFrame:
     return vocab_ops.list_vocab(read_table(spark, folder, "vocab"))
 
 
-def vocab_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def vocab_json_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The saved vocabulary written as the model's JSON file and read back."""
-    path = new_work_dir(spark, "vocab_json_roundtrip") + "/vocab.json"
+    path = _run_folder(spark, "vocab_json_roundtrip", output) + "/vocab.json"
     vocab_io.write_vocab(read_table(spark, folder, "vocab"), path)
     return vocab_io.read_vocab(spark, path)
 
@@ -281,12 +296,12 @@ def _verdicts(spark, folder, references):
     return metrics.validate_transcripts(read_table(spark, folder, "transcripts"), references)
 
 
-def validate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+def validate_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rejected transcript keys ('conflict' or 'orphan'), saved as a quarantine table."""
     refs = _utterances(spark, folder).select("utt_id")
     rejected = metrics.quarantine(_verdicts(spark, folder, refs))
-    path = new_work_dir(spark, "validate_transcripts") + "/quarantine"
-    rejected.write.mode("overwrite").parquet(path)
+    path = _run_folder(spark, "validate_transcripts", output) + "/quarantine"
+    rejected.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -307,14 +322,14 @@ def cer_by_run(spark: SparkSession, folder: str) -> DataFrame:
     return _score_runs(spark, folder, refs, ["pairs", "char_edits", "ref_chars", "cer"])
 
 
-def evaluate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """WER and CER per run against phonetic-cleaned hy-AM sentences.
 
     Keys with conflicting hypotheses and hypotheses without a reference are
     written to a quarantine table beside the saved per-key verdicts; only
     accepted keys are scored.
     """
-    out = new_work_dir(spark, "evaluate_transcripts")
+    out = _run_folder(spark, "evaluate_transcripts", output)
     df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "sentence")
     refs = corpus.dedupe(df, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
     # One verdict per key, saved once and read by both the quarantine and the scoring.
@@ -325,7 +340,7 @@ def evaluate_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("run", "pairs", "word_edits", "ref_words", "char_edits", "ref_chars", "wer", "cer")
 
 
-def pair_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def pair_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Test-split references paired with one run's hypotheses ('' when missing)."""
     df = _utterances(spark, folder)
     refs = corpus.dedupe(
@@ -334,7 +349,7 @@ def pair_predictions(spark: SparkSession, folder: str) -> DataFrame:
     hyps = read_table(spark, folder, "transcripts").where(F.col("run") == SCORED_RUN).select("utt_id", "hyp")
     pairs, duplicates = metrics.pair_predictions(refs, hyps)
     # The clips left out for duplicated hypotheses are reported beside the run.
-    out = new_work_dir(spark, "pair_predictions")
+    out = _run_folder(spark, "pair_predictions", output)
     duplicates.join(refs.select("utt_id"), "utt_id", "left_semi").write.parquet(f"{out}/duplicates")
     return pairs
 
@@ -575,11 +590,14 @@ def resample_audio(spark: SparkSession, folder: str) -> DataFrame:
                     F.when(n > 0, F.sqrt(sq / n)).otherwise(F.lit(0.0)).alias("rms"))
 
 
-def extract_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalised, pair-stacked log-mel frames of every decoded clip at 16 kHz."""
-    from voxframe.operators.audio import extract_features as featurise
+def extract_features(spark: SparkSession, folder: str, preprocessor: str | None = None) -> DataFrame:
+    """Normalised, pair-stacked log-mel frames of every decoded clip at 16 kHz, or
+    under the feature settings of a saved ``preprocessor`` bundle."""
+    from voxframe.operators.audio import DEFAULT_FEATURES, extract_features as featurise
+    from voxframe.sources.preprocessor import load_preprocessor
+    settings = load_preprocessor(spark, preprocessor).getFeatureSettings() if preprocessor else DEFAULT_FEATURES
     w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
-    return featurise(w).select("utt_id", "input_features", "input_length")
+    return featurise(w, settings=settings).select("utt_id", "input_features", "input_length")
 
 
 # ------------------------------------------------- examples, batches, bundles
@@ -599,18 +617,18 @@ def collate_batches(spark: SparkSession, folder: str) -> DataFrame:
     return collate(_large_rows(_waveforms(spark, folder)), _phonetic_corpus(spark, folder), _vocabulary(spark, folder))
 
 
-def save_preprocessor(spark: SparkSession, folder: str) -> DataFrame:
+def save_preprocessor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Save the vocabulary and feature settings as one bundle, load it back and list it."""
     from voxframe.sources import preprocessor
-    path = new_work_dir(spark, "save_preprocessor")
+    path = _run_folder(spark, "save_preprocessor", output)
     preprocessor.save_preprocessor(read_table(spark, folder, "vocab"), path)
     return preprocessor.describe(spark, preprocessor.load_preprocessor(spark, path))
 
 
-def write_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def write_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert the evaluation log into a run/step-partitioned history and read it back."""
     from voxframe.sources import metrics_io
-    path = new_work_dir(spark, "write_metrics") + "/history"
+    path = _kept_folder(spark, "write_metrics", output) + "/history"
     metrics_io.write_metrics(read_table(spark, folder, "eval_history"), path)
     return metrics_io.read_metrics(spark, path)
 
@@ -622,38 +640,39 @@ def write_metrics(spark: SparkSession, folder: str) -> DataFrame:
 # stream. The same functions in :mod:`voxframe.streaming` run continuously with
 # any other trigger.
 
-def stream_normalize_utterances(spark: SparkSession, folder: str) -> DataFrame:
+def stream_normalize_utterances(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Phonetic-cleaned hy-AM clips appended to the corpus as utterances arrive."""
     from voxframe.streaming import corpus as C
     from voxframe.streaming.sources import run_to_end, stream_table
-    out = new_work_dir(spark, "stream_normalize_utterances")
+    out = _kept_folder(spark, "stream_normalize_utterances", output)
     cleaned = C.cleaned_stream(stream_table(spark, folder, "utterances"), config.PHONETIC, LANGUAGE)
     run_to_end(C.start_corpus_append(cleaned, f"{out}/corpus", f"{out}/checkpoint"))
     return C.read_corpus(spark, f"{out}/corpus")
 
 
-def stream_char_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def stream_char_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Characters seen per split in the raw sentences, kept as utterances arrive."""
     from voxframe.streaming import charset as C
     from voxframe.streaming.sources import run_to_end, stream_table
-    out = new_work_dir(spark, "stream_char_inventory")
+    out = _kept_folder(spark, "stream_char_inventory", output)
     chars = C.new_characters(stream_table(spark, folder, "utterances"))
     run_to_end(C.start_inventory_append(chars, f"{out}/inventory", f"{out}/checkpoint"))
     return C.read_inventory(spark, f"{out}/inventory")
 
 
-def stream_score_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_transcripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Running WER and CER per run as transcripts arrive, against phonetic-cleaned
     hy-AM sentences; keys with conflicting hypotheses are taken back out."""
     from voxframe.streaming import scoring as S
     from voxframe.streaming.sources import run_to_end, stream_table
-    out = new_work_dir(spark, "stream_score_transcripts")
+    out = _kept_folder(spark, "stream_score_transcripts", output)
     df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "sentence")
     refs = corpus.dedupe(df, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
     # The static side is joined with every micro-batch: clean it once, then keep
     # it partitioned on the join key.
-    refs.write.parquet(f"{out}/references")
-    refs = S.partitioned_references(spark.read.parquet(f"{out}/references"))
+    cleaned = new_work_dir(spark, "stream_score_references")
+    refs.write.parquet(cleaned)
+    refs = S.partitioned_references(spark.read.parquet(cleaned))
     try:
         query = S.start_running_scores(stream_table(spark, folder, "transcripts"), refs,
                                        f"{out}/scores", f"{out}/checkpoint")
@@ -663,11 +682,11 @@ def stream_score_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_scores(spark, f"{out}/scores")
 
 
-def stream_best_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_best_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each run's best WER and CER, kept as evaluation records arrive late and repeated."""
     from voxframe.streaming import metrics as M
     from voxframe.streaming.sources import run_to_end, stream_table
-    out = new_work_dir(spark, "stream_best_metrics")
+    out = _kept_folder(spark, "stream_best_metrics", output)
     query = M.start_best_metrics(stream_table(spark, folder, "eval_history"),
                                  f"{out}/history", f"{out}/best", f"{out}/checkpoint")
     run_to_end(query)
@@ -690,7 +709,8 @@ def predict_logits(spark: SparkSession, folder: str, load_model) -> DataFrame:
     return predict(examples, load_model).select("utt_id", "input_length", "logits")
 
 
-def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, run: str) -> DataFrame:
+def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, run: str,
+                         output: str | None = None) -> DataFrame:
     """Score each checkpoint of a run on the evaluation split and log the results.
 
     The evaluation split (validation when present, else test) of the phonetic
@@ -702,15 +722,15 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
     from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
     from voxframe.plans.examples import prepare_examples as examples
     from voxframe.sources import metrics_io
-    out = new_work_dir(spark, "evaluate_checkpoints")
-    rows = corpus.select_splits(_utterances(spark, folder), ("train", "validation", "test"), LANGUAGE)
-    rows = corpus.dedupe(rows.select("utt_id", "split", "path", "sentence"), "utt_id")
-    rows = corpus.eval_split(rows).withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
+    out = _run_folder(spark, "evaluate_checkpoints", output)
+    rows = _utterances(spark, folder).where(F.col("locale") == LANGUAGE)
+    rows = corpus.eval_split(rows.select("utt_id", "split", "path", "sentence"))
+    rows = corpus.dedupe(rows, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
     vocab = _vocabulary(spark, folder)
     scores = evaluate(examples(_large_rows(rows), read_table(spark, folder, "clips"), vocab), checkpoints, vocab)
     scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
-    metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{out}/history")
+    metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{output or out}/history")
     return scores.select(F.lit(run).alias("run"), "step", "rows", "word_edits", "ref_words", "char_edits",
                          "ref_chars", "wer", "cer", "loss", "infinite_rows")
 
@@ -719,7 +739,7 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
 
 def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, steps_per_round: int = 100,
                   eval_every: int = 300, batch_size: int = 8, lr: float = 0.5, seed: int = 42,
-                  encoder=None, width: int | None = None) -> DataFrame:
+                  encoder=None, width: int | None = None, output: str | None = None) -> DataFrame:
     """Train a CTC output layer on the phonetic corpus's training split and
     evaluate it on the test split every ``eval_every`` steps.
 
@@ -737,7 +757,7 @@ def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, step
     from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
     from voxframe.plans.examples import prepare_examples as examples_of
     from voxframe.sources import metrics_io
-    out = new_work_dir(spark, "fine_tune_ctc")
+    out = _run_folder(spark, "fine_tune_ctc", output)
     run = f"ctc-head-seed{seed}"
     vocab = _vocabulary(spark, folder)
     symbols = max(vocab.token_to_id.values()) + 1
@@ -750,7 +770,7 @@ def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, step
     scores = evaluate(examples.where(F.col("split") == "test"), checkpoints, vocab)
     scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
-    metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{out}/history")
+    metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{output or out}/history")
     trained = spark.createDataFrame(log, "step long, train_loss double, infeasible long")
     return trained.join(scores, "step", "left").select(
         F.lit(run).alias("run"), "step", "train_loss", "infeasible", F.col("rows").alias("eval_rows"),

@@ -54,7 +54,7 @@ def prepare_and_save(utterances: DataFrame, path: str, profile="basic", language
     if report_path is not None:
         src = dedupe(select_splits(utterances, splits or p.splits, language)
                      .select("utt_id", "split", "sentence"), "utt_id")
-        cleaning_report(src, p).write.mode("overwrite").parquet(report_path)
+        cleaning_report(src, p).write.parquet(report_path)
     return read_saved_corpus(utterances.sparkSession, path, CORPUS_SCHEMA).select(*CORPUS_COLUMNS)
 
 

@@ -29,15 +29,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder that the caller created under :func:`work_root`
-    in this run (never a path from an argument, a setting or the data)."""
-    root = work_root(spark)
-    if not path.startswith(root + "/"):
-        raise ValueError(f"{path} is not a scratch folder under {root}")
+def versions(spark: SparkSession, path: str) -> list[str]:
+    """The numbered folders that earlier runs left under ``path``, oldest first."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+    return [f"{path.rstrip('/')}/{n}" for n in sorted(names) if n[:1] == "v" and n[1:].isdigit()]
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The next numbered folder under ``path`` (``v000001``, ``v000002``, ...). A run that
+    replaces a result writes here, so readers of the older one are not disturbed and
+    nothing is deleted."""
+    known = versions(spark, path)
+    last = int(known[-1].rsplit("/v", 1)[1]) if known else 0
+    return f"{path.rstrip('/')}/v{last + 1:06d}"
 
 
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
@@ -73,11 +80,11 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file through the Hadoop file system, replacing it."""
+    """Write one small new UTF-8 file through the Hadoop file system; fails if it exists."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxframe.operators.corpus import dedupe, select_splits
-from voxframe.session import hadoop_path_exists, list_files, read_text_file, write_text_file
+from voxframe.session import (
+    hadoop_path_exists, list_files, new_version, read_text_file, versions, write_text_file,
+)
 from voxframe.sources.tables import SCHEMAS
 
 DEFAULT_SPLITS = ("train", "validation", "test")
+#: Describes a saved corpus, inside its folder. Spark skips names that begin with "_".
+MANIFEST = "_manifest.json"
 
 
 def read_corpus(spark: SparkSession, path: str, language: str = "hy-AM", splits=DEFAULT_SPLITS,
@@ -36,13 +40,14 @@ def read_corpus(spark: SparkSession, path: str, language: str = "hy-AM", splits=
 
 def write_corpus(df: DataFrame, path: str) -> None:
     """Save a corpus partitioned by split (and by locale first, when the table
-    still has that column), replacing an older copy as a whole, so later reads of
-    some splits or languages only list and scan their folders.
+    still has that column), so later reads of some splits or languages only list and
+    scan their folders.
 
-    Files appear in the folder only after every task has committed.
+    ``path`` must be a new folder; :func:`voxframe.session.new_version` names one where
+    an older copy is to be replaced. Files appear only after every task has committed.
     """
     keys = [c for c in ("locale", "split") if c in df.columns]
-    df.write.mode("overwrite").partitionBy(*keys).parquet(path)
+    df.write.partitionBy(*keys).parquet(path)
 
 
 def read_saved_corpus(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -55,23 +60,26 @@ def read_saved_corpus(spark: SparkSession, path: str, schema: str | None = None)
 
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], made_from: list[str],
                   columns=("utt_id", "split", "path", "sentence")) -> DataFrame:
-    """Return the saved corpus at ``path`` when it is whole and made from the same
-    input; otherwise build it, save it and return the saved copy.
+    """Return the newest saved corpus under ``path`` when it is whole and made from the
+    same input; otherwise build it, save it as a new version and return the saved copy.
 
     ``made_from`` describes the input: its files as :func:`voxframe.session.list_files`
-    tells them, and any settings. It is saved beside the copy together with the
-    copy's own files, after they are all written. A copy with another description,
-    or with a missing, changed or damaged file, is rebuilt, as is one whose write
-    was stopped.
+    tells them, and any settings. It is saved inside the copy together with the list of
+    the copy's own files, after they are all written. A copy with another description,
+    or with a missing, changed or damaged file, is not used, nor is one whose write
+    was stopped. Older versions stay until you delete them.
     """
-    manifest = path.rstrip("/") + ".manifest.json"
-    if hadoop_path_exists(spark, manifest):
-        known = json.loads(read_text_file(spark, manifest))
-        if known == {"made_from": made_from, "files": list_files(spark, path)}:
-            return read_saved_corpus(spark, path).select(*columns)
-    write_corpus(build().select(*columns), path)
-    write_text_file(spark, manifest, json.dumps({"made_from": made_from, "files": list_files(spark, path)}))
-    return read_saved_corpus(spark, path).select(*columns)
+    for saved in versions(spark, path)[-1:]:
+        manifest = f"{saved}/{MANIFEST}"
+        if hadoop_path_exists(spark, manifest):
+            known = json.loads(read_text_file(spark, manifest))
+            if known == {"made_from": made_from, "files": list_files(spark, saved)}:
+                return read_saved_corpus(spark, saved).select(*columns)
+    saved = new_version(spark, path)
+    write_corpus(build().select(*columns), saved)
+    write_text_file(spark, f"{saved}/{MANIFEST}",
+                    json.dumps({"made_from": made_from, "files": list_files(spark, saved)}))
+    return read_saved_corpus(spark, saved).select(*columns)
 
 
 def split_summary(df: DataFrame, key: str = "utt_id") -> DataFrame:

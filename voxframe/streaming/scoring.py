@@ -17,9 +17,8 @@ rejects the key for good, however late it arrives. All of it runs in the JVM:
    has more. (All other versions arrived in this batch exactly when the summed
    arrival time equals first + (versions - 1) * last.)
 
-The changes of micro-batch ``b`` are written to partition ``batch=b`` with a
-dynamic overwrite, so replaying a micro-batch after a failure rewrites the same
-rows; the running scores are the sums of all changes per run, read from the
+The changes of micro-batch ``b`` are added to partition ``batch=b``. Replaying a
+micro-batch after a failure adds the same rows again, and reads count them once; the running scores are the sums of all changes per run, read from the
 latest periodic snapshot of those sums plus the changes after it. State holds one
 entry per key version and per key; exact repeats of a row never reach the
 aggregate.
@@ -109,12 +108,10 @@ def start_running_scores(transcripts: DataFrame, references: DataFrame, path: st
     def write(updated: DataFrame, batch_id: int) -> None:
         spark = updated.sparkSession
         (changes(updated).withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{path}/changes"))
+         .write.mode("append").partitionBy("batch").parquet(f"{path}/changes"))
         if batch_id > 0 and batch_id % snapshot_every == 0:
             (_totals(spark, path, batch_id).withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch").parquet(f"{path}/snapshots"))
+             .write.mode("append").partitionBy("batch").parquet(f"{path}/snapshots"))
 
     return (key_versions(transcripts, references, ref_col).writeStream.outputMode("update")
             .foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -124,7 +121,7 @@ def start_running_scores(transcripts: DataFrame, references: DataFrame, path: st
 def _logged(spark: SparkSession, folder: str) -> DataFrame:
     if not hadoop_is_dir(spark, folder):
         return spark.createDataFrame([], CHANGES_SCHEMA)
-    return spark.read.schema(CHANGES_SCHEMA).parquet(folder)
+    return spark.read.schema(CHANGES_SCHEMA).parquet(folder).dropDuplicates(["batch", "run"])
 
 
 def _totals(spark: SparkSession, path: str, up_to: int | None = None) -> DataFrame:
