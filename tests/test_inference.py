@@ -87,3 +87,24 @@ def test_checkpoint_scores_match_brute_force(spark):
         assert (r.rows, r.word_edits, r.ref_words, r.char_edits, r.ref_chars) == (4, words, ref_words, chars, ref_chars)
         assert math.isclose(r.loss, sum(losses) / len(losses), rel_tol=1e-9)
     assert got[600].wer == 0.0 and got[600].cer == 0.0 and got[300].wer > 0
+
+
+def test_padded_batches_give_the_same_scores(spark):
+    rng = np.random.default_rng(3)
+    rows = [(k, rng.normal(size=(n, 4)).tolist()) for k, n in enumerate([5, 1, 0, 9, 3, 3, 7])] + [(7, None)]
+    df = spark.createDataFrame(rows, "utt_id long, input_features array<array<float>>").coalesce(1)
+    w = rng.normal(size=(4, 3)).astype(np.float32)
+
+    def centred():
+        return lambda f: (f - f.mean(axis=0)) @ w if len(f) else np.zeros((0, 3))
+
+    def centred_batch():
+        def model(f, mask):
+            assert len(f) <= 3 and not f[~mask].any()
+            return (f - f.sum(axis=1, keepdims=True) / np.maximum(1, mask.sum(axis=1))[:, None, None]) @ w
+        return model
+
+    one = {r.utt_id: r.logits for r in predict_logits(df, centred).collect()}
+    many = {r.utt_id: r.logits for r in predict_logits(df, centred_batch, batch_size=3).collect()}
+    assert one[7] is None and many[7] is None and one[2] == many[2] == []
+    assert all(np.allclose(one[k], many[k], atol=1e-5) for k in (0, 1, 3, 4, 5, 6))

@@ -69,7 +69,7 @@ def test_batched_gradient_equals_single_examples():
 
 
 def test_length_grouped_batches_cover_every_example_once():
-    from voxframe.operators.training import length_grouped_batches
+    from voxframe.operators.ctc import length_grouped_batches
     lengths = [5, 1, 9, 3, 3, 7, 2]
     groups = length_grouped_batches(lengths, 3)
     assert sorted(i for g in groups for i in g) == list(range(7))
@@ -89,3 +89,12 @@ def test_training_repeats_whatever_the_row_order(spark):
     runs = [train_ctc_head(df, len(VOCAB), blank, total_steps=20, steps_per_round=10, eval_every=20,
                            batch_size=4, lr=1.0, width=8)[1] for df in (forward, backward)]
     assert runs[0] == runs[1]
+
+
+def test_every_example_has_one_turn_per_epoch(spark):
+    from voxframe.operators.training import epoch_slice
+    df = spark.range(50).withColumnRenamed("id", "utt_id")
+    cuts = [0.0, 0.3, 0.9, 1.4, 3.0]
+    turns = [(r.utt_id, int(t)) for a, b in zip(cuts, cuts[1:]) for r in epoch_slice(df, a, b, 1).collect()
+             for t in r.turns]
+    assert sorted(turns) == [(i, e) for i in range(50) for e in range(3)]

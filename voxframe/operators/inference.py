@@ -13,8 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxframe.config import LABEL_IGNORE
-from voxframe.operators.ctc import ctc_nll
+from voxframe.operators.ctc import ctc_losses, length_grouped_batches, real_labels
 
 LOGITS_TYPE = "array<array<float>>"
 
@@ -25,28 +24,46 @@ def _as_frames(features) -> np.ndarray:
     return np.stack([np.asarray(f, dtype=np.float32) for f in features])
 
 
-def logits_column(features: Column | str, load_model: Callable[[], Callable]) -> Column:
-    """Per row, the model's frame scores for its feature frames.
+def _batched_scores(model: Callable, frames: list, batch_size: int) -> list:
+    """Scores of several examples from padded calls of the model, similar lengths together."""
+    out = [None] * len(frames)
+    for pick in length_grouped_batches([len(f) for f in frames], batch_size):
+        lengths = np.array([len(frames[i]) for i in pick])
+        mask = np.arange(lengths.max())[None, :] < lengths[:, None]
+        padded = np.zeros((*mask.shape, max(frames[i].shape[1] for i in pick)), dtype=np.float32)
+        for row, i in enumerate(pick):
+            padded[row, : lengths[row], : frames[i].shape[1]] = frames[i]
+        scores = np.asarray(model(padded, mask), dtype=np.float32) if lengths.max() else padded
+        for row, i in enumerate(pick):
+            out[i] = scores[row, : lengths[row]]
+    return out
+
+
+def logits_column(features: Column | str, load_model: Callable[[], Callable],
+                  batch_size: int | None = None) -> Column:
+    """Per row, the model's frame scores for its feature frames; null features give null.
 
     ``load_model()`` returns a function from a (frames, width) array to a
-    (frames', vocabulary) array of scores; null features give null scores.
+    (frames', vocabulary) array of scores. With ``batch_size``, it returns a function of
+    up to that many examples at once: from a zero-padded (examples, frames, width) array
+    and its (examples, frames) mask, true at real frames, to one score row per frame.
     """
     @F.pandas_udf(LOGITS_TYPE)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = load_model()
         for s in batches:
-            out = []
-            for f in s:
-                out.append(None if f is None else [row for row in np.asarray(model(_as_frames(f)), dtype=np.float32)])
-            yield pd.Series(out)
+            frames = [_as_frames(f) for f in s if f is not None]
+            scores = iter(_batched_scores(model, frames, batch_size) if batch_size else
+                          (np.asarray(model(f), dtype=np.float32) for f in frames))
+            yield pd.Series([None if f is None else list(next(scores)) for f in s], dtype=object)
 
     return run(F.col(features) if isinstance(features, str) else features)
 
 
 def predict_logits(df: DataFrame, load_model: Callable[[], Callable], features: str = "input_features",
-                   out: str = "logits", drop_features: bool = True) -> DataFrame:
-    """Add the model's per-frame scores for each example."""
-    res = df.withColumn(out, logits_column(features, load_model))
+                   out: str = "logits", drop_features: bool = True, batch_size: int | None = None) -> DataFrame:
+    """Add the model's per-frame scores for each example (see :func:`logits_column`)."""
+    res = df.withColumn(out, logits_column(features, load_model, batch_size))
     return res.drop(features) if drop_features else res
 
 
@@ -70,20 +87,14 @@ def checkpoint_outputs_column(features: Column | str, labels: Column | str, chec
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         models = [(s, checkpoints[s]()) for s in steps]
         for feats, labs in batches:
-            out = []
-            for f, lab in zip(feats, labs):
-                if f is None:
-                    out.append(None)
-                    continue
-                frames = _as_frames(f)
-                lab = np.asarray(lab if lab is not None else [], dtype=np.int64)
-                lab = lab[lab != LABEL_IGNORE]
-                row = []
-                for s, m in models:
-                    scores = np.asarray(m(frames), dtype=np.float64) if len(frames) else np.zeros((0, 1))
-                    row.append({"step": int(s), "ids": scores.argmax(axis=1).astype(np.int32).tolist(),
-                                "loss": ctc_nll(scores, lab, blank), "label_count": int(len(lab))})
-                out.append(row)
+            kept = [i for i, f in enumerate(feats) if f is not None]
+            frames, real = [_as_frames(feats[i]) for i in kept], [real_labels(labs[i]) for i in kept]
+            out = [None if f is None else [] for f in feats]
+            for step, model in models:
+                scores = [np.asarray(model(f), dtype=np.float64) if len(f) else np.zeros((0, 1)) for f in frames]
+                for i, z, lab, loss in zip(kept, scores, real, ctc_losses(scores, real, blank)):
+                    out[i].append({"step": int(step), "ids": z.argmax(axis=1).astype(np.int32).tolist(),
+                                   "loss": loss, "label_count": len(lab)})
             yield pd.Series(out)
 
     col = (lambda c: F.col(c) if isinstance(c, str) else c)

@@ -2,18 +2,15 @@
 
 The trained model is a linear read-out from feature frames (optionally passed
 through a frozen encoder you supply) to vocabulary scores. Training runs in
-rounds, each one Spark job: every task takes the current weights, runs several
-steps of mini-batch SGD on the examples of its partition, and emits its
-weights with its example count; the weights are then averaged, weighted by
+rounds, each one Spark job: every task takes the current weights, runs
+mini-batch SGD over its share of the round's examples as they stream in, and emits
+its weights with its example count; the weights are then averaged, weighted by
 examples (parameter averaging, Zinkevich et al., NIPS 2010; McMahan et al.,
-AISTATS 2017). Mini-batches are drawn from runs of examples of similar
-length, so the CTC recursions of a batch run together with little padding.
-The averaging explodes each task's weight vector into
-(position, value) rows and sums per position, so the driver only ever receives
-one model-sized vector per round, whatever the number of tasks. That shuffle
-carries tasks x parameters values per round: right for an output layer of a few
-thousand weights, not for training a large network. The examples are saved with
-a fixed partitioning, so a rerun with the same seed repeats the same updates.
+AISTATS 2017). Each Arrow batch is cut into mini-batches of similar length, so the
+CTC recursions of a mini-batch run together with little padding. The driver
+receives one model-sized vector per round, whatever the number of tasks. The
+turns of the examples follow from their ids, so a rerun with the same seed and
+number of cores repeats the same updates.
 
 The CTC gradient follows Graves et al., ICML 2006: forward and backward
 variables in log space give each frame's posterior over symbols, and the
@@ -23,227 +20,134 @@ minus that posterior.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxframe.config import LABEL_IGNORE
-from voxframe.operators.ctc import log_softmax, min_frames
+from voxframe.operators.ctc import ctc_forward, length_grouped_batches, logsumexp3
+from voxframe.operators.layout import cores
 
 ROUND_SCHEMA = "weights array<double>, examples long, loss double, infeasible long"
 
 
-def _logsumexp3(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    m = np.maximum(np.maximum(a, b), c)
-    safe = np.where(np.isfinite(m), m, 0.0)
-    with np.errstate(divide="ignore"):
-        return np.where(np.isfinite(m), safe + np.log(np.exp(a - safe) + np.exp(b - safe) + np.exp(c - safe)),
-                        -np.inf)
-
-
-def ctc_loss_and_grad(scores: np.ndarray, labels: np.ndarray, blank: int):
-    """CTC loss of ``labels`` under unnormalised ``scores`` (frames, symbols)
-    and its gradient with respect to the scores. Infeasible alignments give
-    an infinite loss and a zero gradient."""
-    scores = np.asarray(scores, dtype=np.float64)
-    frames, symbols = scores.shape
-    labels = np.asarray(labels, dtype=np.int64)
-    labels = labels[labels != LABEL_IGNORE]
-    if frames < min_frames(labels):
-        return float("inf"), np.zeros_like(scores)
-    if frames == 0:
-        return 0.0, np.zeros_like(scores)
-    logp = log_softmax(scores)
-    ext = np.full(2 * len(labels) + 1, blank, dtype=np.int64)
-    ext[1::2] = labels
-    states = len(ext)
-    skip = np.zeros(states, dtype=bool)
-    skip[2:] = (ext[2:] != blank) & (ext[2:] != ext[:-2])
-    emit = logp[:, ext]
-
-    alpha = np.full((frames, states), -np.inf)
-    alpha[0, 0] = emit[0, 0]
-    if states > 1:
-        alpha[0, 1] = emit[0, 1]
-    for t in range(1, frames):
-        prev = alpha[t - 1]
-        one = np.concatenate(([-np.inf], prev[:-1]))
-        two = np.where(skip, np.concatenate(([-np.inf, -np.inf], prev[:-2]))[:states], -np.inf)
-        alpha[t] = _logsumexp3(prev, one, two) + emit[t]
-
-    # beta[t, s]: log-probability of the rest of the path after frame t, given state s at t.
-    beta = np.full((frames, states), -np.inf)
-    beta[-1, -1] = 0.0
-    if states > 1:
-        beta[-1, -2] = 0.0
-    can_enter = np.concatenate((skip[2:], [False, False]))[:states]
-    for t in range(frames - 2, -1, -1):
-        nxt = beta[t + 1] + emit[t + 1]
-        one = np.concatenate((nxt[1:], [-np.inf]))
-        two = np.where(can_enter, np.concatenate((nxt[2:], [-np.inf, -np.inf]))[:states], -np.inf)
-        beta[t] = _logsumexp3(nxt, one, two)
-
-    total = np.logaddexp(alpha[-1, -1], alpha[-1, -2]) if states > 1 else alpha[-1, -1]
-    if not np.isfinite(total):
-        return float("inf"), np.zeros_like(scores)
-    occupancy = np.exp(alpha + beta - total)
-    posterior = np.zeros((frames, symbols))
-    np.add.at(posterior.T, ext, occupancy.T)
-    grad = np.exp(logp) - posterior
-    return float(-total), grad
-
-
 def ctc_batch_loss_and_grad(scores: list, labels: list, blank: int):
-    """:func:`ctc_loss_and_grad` for a mini-batch at once.
+    """Losses of a batch and their gradients with respect to the scores.
 
-    Examples no alignment can fit are answered without recursion; the others
-    are padded to the longest frame and state counts, and the forward and
-    backward recursions run once over the frames for all of them, each example
-    frozen past its own end. Batches of similar lengths (see
-    :func:`length_grouped_batches`) keep the padding small. Returns the losses
-    and the gradients, one per example, equal to the single-example results.
+    The forward part is :func:`voxframe.operators.ctc.ctc_forward`; the backward
+    recursion runs over the same padded arrays. Examples no alignment fits have an
+    infinite loss and a gradient of zero.
     """
-    n = len(scores)
-    losses = [float("inf")] * n
+    f = ctc_forward(scores, labels, blank)
     grads = [np.zeros_like(np.asarray(z, dtype=np.float64)) for z in scores]
-    labs = [np.asarray(lab, dtype=np.int64) for lab in labels]
-    labs = [lab[lab != LABEL_IGNORE] for lab in labs]
-    live = [b for b in range(n) if len(scores[b]) >= min_frames(labs[b]) and len(scores[b]) > 0]
-    for b in range(n):
-        if len(scores[b]) == 0 and len(labs[b]) == 0:
-            losses[b] = 0.0
-    if not live:
-        return losses, grads
-    symbols = np.asarray(scores[live[0]]).shape[1]
-    frames = np.array([len(scores[b]) for b in live])
-    states = np.array([2 * len(labs[b]) + 1 for b in live])
-    m, big_t, big_s = len(live), frames.max(), states.max()
-    logp = np.zeros((m, big_t, symbols))
-    ext = np.full((m, big_s), blank, dtype=np.int64)
-    skip = np.zeros((m, big_s), dtype=bool)
-    for j, b in enumerate(live):
-        logp[j, : frames[j]] = log_softmax(np.asarray(scores[b], dtype=np.float64))
-        ext[j, 1: states[j]: 2] = labs[b]
-        e = ext[j, : states[j]]
-        skip[j, 2: states[j]] = (e[2:] != blank) & (e[2:] != e[:-2])
-    valid = np.arange(big_s)[None, :] < states[:, None]
-    emit = np.take_along_axis(logp, np.broadcast_to(ext[:, None, :], (m, big_t, big_s)), axis=2)
-    emit = np.where(valid[:, None, :], emit, -np.inf)
+    if not f.live:
+        return f.losses, grads
+    m, big_t, big_s = f.alpha.shape
+    rows, last = np.arange(m), f.frames - 1
     ninf = np.full((m, 2), -np.inf)
-
-    alpha = np.full((m, big_t, big_s), -np.inf)
-    alpha[:, 0, 0] = emit[:, 0, 0]
-    if big_s > 1:
-        alpha[:, 0, 1] = np.where(states > 1, emit[:, 0, 1], -np.inf)
-    for t in range(1, big_t):
-        prev = alpha[:, t - 1]
-        one = np.concatenate((ninf[:, :1], prev[:, :-1]), axis=1)
-        two = np.where(skip, np.concatenate((ninf, prev[:, :-2]), axis=1)[:, :big_s], -np.inf)
-        alpha[:, t] = np.where((t < frames)[:, None], _logsumexp3(prev, one, two) + emit[:, t], -np.inf)
-
-    rows, last = np.arange(m), frames - 1
-    end_b = np.where(states > 1, alpha[rows, last, np.maximum(states - 2, 0)], -np.inf)
-    total = np.logaddexp(alpha[rows, last, states - 1], end_b)
-
-    can_enter = np.concatenate((skip[:, 2:], np.zeros((m, 2), dtype=bool)), axis=1)[:, :big_s]
+    can_enter = np.concatenate((f.skip[:, 2:], np.zeros((m, 2), dtype=bool)), axis=1)[:, :big_s]
+    # beta[j, t, s]: log-probability of the rest of the path after frame t, given state s at t.
     start = np.full((m, big_s), -np.inf)
-    start[rows, states - 1] = 0.0
-    start[rows[states > 1], states[states > 1] - 2] = 0.0
+    start[rows, f.states - 1] = 0.0
+    start[rows[f.states > 1], f.states[f.states > 1] - 2] = 0.0
     beta = np.full((m, big_t, big_s), -np.inf)
     beta[:, big_t - 1] = np.where((last == big_t - 1)[:, None], start, -np.inf)
     for t in range(big_t - 2, -1, -1):
-        nxt = beta[:, t + 1] + emit[:, t + 1]
+        nxt = beta[:, t + 1] + f.emit[:, t + 1]
         one = np.concatenate((nxt[:, 1:], ninf[:, :1]), axis=1)
         two = np.where(can_enter, np.concatenate((nxt[:, 2:], ninf), axis=1)[:, :big_s], -np.inf)
-        step = _logsumexp3(nxt, one, two)
+        step = logsumexp3(nxt, one, two)
         beta[:, t] = np.where((t == last)[:, None], start, np.where((t < last)[:, None], step, -np.inf))
-
-    for j, b in enumerate(live):
-        if not np.isfinite(total[j]):
+    for j, b in enumerate(f.live):
+        if not np.isfinite(f.total[j]):
             continue
-        fb, sb = frames[j], states[j]
-        occupancy = np.exp(alpha[j, :fb, :sb] + beta[j, :fb, :sb] - total[j])
-        posterior = np.zeros((fb, symbols))
-        np.add.at(posterior.T, ext[j, :sb], occupancy.T)
-        losses[b] = float(-total[j])
-        grads[b] = np.exp(logp[j, :fb]) - posterior
-    return losses, grads
+        fb, sb = f.frames[j], f.states[j]
+        occupancy = np.exp(f.alpha[j, :fb, :sb] + beta[j, :fb, :sb] - f.total[j])
+        posterior = np.zeros((fb, f.logp.shape[2]))
+        np.add.at(posterior.T, f.ext[j, :sb], occupancy.T)
+        grads[b] = np.exp(f.logp[j, :fb]) - posterior
+    return f.losses, grads
 
 
-def length_grouped_batches(lengths, batch_size: int) -> list:
-    """Example indices cut into batches of similar length: sorted by length,
-    then consecutive runs of ``batch_size`` (the last may be shorter)."""
-    order = np.argsort(np.asarray(lengths), kind="stable")
-    return [order[i: i + batch_size] for i in range(0, len(order), batch_size)]
+def ctc_loss_and_grad(scores: np.ndarray, labels: np.ndarray, blank: int):
+    """:func:`ctc_batch_loss_and_grad` for one example."""
+    losses, grads = ctc_batch_loss_and_grad([scores], [labels], blank)
+    return losses[0], grads[0]
 
 
-def _local_sgd(weights: np.ndarray, width: int, symbols: int, steps: int, batch_size: int, lr: float,
-               blank: int, seed: int, encoder: Callable | None):
+def _local_sgd(weights: np.ndarray, width: int, symbols: int, batch_size: int, lr: float, blank: int,
+               encoder: Callable | None):
     """The pandas function of one training round (see :func:`train_round`)."""
     def run(frames_iter: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = encoder() if encoder is not None else None
-        kept = []
-        for pdf in frames_iter:
-            for key, f, lab in zip(pdf["utt_id"], pdf["input_features"], pdf["labels"]):
-                if f is None or len(f) == 0 or lab is None:
-                    continue
-                x = np.stack([np.asarray(r, dtype=np.float64) for r in f])
-                kept.append((len(x), int(key), encode(x) if encode is not None else x,
-                             np.asarray(lab, dtype=np.int64)))
-        if not kept:
-            return
-        # Rows can arrive in any order after a shuffle; fix one so reruns repeat the same steps.
-        kept.sort(key=lambda e: (e[0], e[1]))
-        xs, ys = [e[2] for e in kept], [e[3] for e in kept]
         w = weights[: width * symbols].reshape(width, symbols).copy()
         b = weights[width * symbols:].copy()
-        rng = np.random.default_rng([seed, len(xs), int(sum(len(x) for x in xs))])
-        groups = length_grouped_batches([len(x) for x in xs], batch_size)
-        loss_sum, infeasible, drawn = 0.0, 0, 0
-        for _ in range(steps):
-            pick = groups[rng.integers(len(groups))]
-            drawn += len(pick)
-            gw, gb, frames = np.zeros_like(w), np.zeros_like(b), 0
-            losses, grads = ctc_batch_loss_and_grad([xs[i] @ w + b for i in pick], [ys[i] for i in pick], blank)
-            for i, loss, g in zip(pick, losses, grads):
-                if not np.isfinite(loss):
-                    infeasible += 1
-                    continue
-                loss_sum += loss / max(1, int(np.count_nonzero(ys[i] != LABEL_IGNORE)))
-                gw += xs[i].T @ g
-                gb += g.sum(axis=0)
-                frames += len(xs[i])
-            if frames:
-                w -= lr * gw / frames
-                b -= lr * gb / frames
-        yield pd.DataFrame({"weights": [np.concatenate([w.ravel(), b]).tolist()], "examples": [len(xs)],
-                            "loss": [loss_sum / max(1, drawn - infeasible)],
-                            "infeasible": [infeasible]})
+        loss_sum, infeasible, seen = 0.0, 0, 0
+        for pdf in frames_iter:
+            xs = [np.asarray(v, dtype=np.float64).reshape(n, -1) for v, n in zip(pdf["values"], pdf["frames"])]
+            xs = [encode(x) for x in xs] if encode is not None else xs
+            ys = [np.asarray(lab, dtype=np.int64) for lab in pdf["labels"]]
+            seen += len(xs)
+            for pick in length_grouped_batches([len(x) for x in xs], batch_size):
+                gw, gb, frames = np.zeros_like(w), np.zeros_like(b), 0
+                losses, grads = ctc_batch_loss_and_grad([xs[i] @ w + b for i in pick], [ys[i] for i in pick], blank)
+                for i, loss, g in zip(pick, losses, grads):
+                    if not np.isfinite(loss):
+                        infeasible += 1
+                        continue
+                    loss_sum += loss / max(1, int(np.count_nonzero(ys[i] != LABEL_IGNORE)))
+                    gw += xs[i].T @ g
+                    gb += g.sum(axis=0)
+                    frames += len(xs[i])
+                if frames:
+                    w -= lr * gw / frames
+                    b -= lr * gb / frames
+        if seen:
+            yield pd.DataFrame({"weights": [np.concatenate([w.ravel(), b]).tolist()], "examples": [seen],
+                                "loss": [loss_sum / max(1, seen - infeasible)], "infeasible": [infeasible]})
     return run
 
 
-def train_round(examples: DataFrame, weights: np.ndarray, width: int, symbols: int, steps: int,
-                batch_size: int, lr: float, blank: int, seed: int, encoder: Callable | None = None):
-    """One round: local SGD in every task, then the example-weighted average.
+def epoch_slice(examples: DataFrame, start: float, end: float, seed: int, key: str = "utt_id") -> DataFrame:
+    """The examples whose turn comes between two points in time, counted in epochs.
+
+    In every epoch each example has one turn, at a place that its key and the epoch
+    decide. So consecutive slices use every example exactly once per epoch, whether
+    a slice is a small part of an epoch or several of them. Adds ``turns``, never empty.
+    """
+    epochs = F.array(*[F.lit(e) for e in range(math.floor(start), math.ceil(end))])
+    turns = F.transform(epochs, lambda e: e + F.pmod(F.xxhash64(key, e, F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30))
+    turns = F.filter(turns, lambda t: (t >= F.lit(start)) & (t < F.lit(end)))
+    return examples.withColumn("turns", turns).where(F.size("turns") > 0)
+
+
+def train_round(examples: DataFrame, weights: np.ndarray, width: int, symbols: int, batch_size: int,
+                lr: float, blank: int, tasks: int, encoder: Callable | None = None):
+    """One round: local SGD in every task over its share of a slice, then the average
+    weighted by examples. A task holds one Arrow batch of examples at a time.
 
     Returns (new weights, mean local training loss per label, infeasible examples seen).
     """
-    per_task = examples.select("utt_id", "input_features", "labels").mapInPandas(
-        _local_sgd(weights, width, symbols, steps, batch_size, lr, blank, seed, encoder), ROUND_SCHEMA)
-    exploded = per_task.select("examples", "loss", "infeasible",
-                               F.posexplode("weights").alias("pos", "w"))
-    averaged = exploded.groupBy("pos").agg(
-        (F.sum(F.col("w") * F.col("examples")) / F.sum("examples")).alias("w"),
-        (F.sum(F.col("loss") * F.col("examples")) / F.sum("examples")).alias("loss"),
-        F.sum("infeasible").alias("infeasible"))
-    rows = averaged.orderBy("pos").collect()
+    # An example moves once, as one flat array, and is repeated for its turns where it arrives.
+    flat = examples.select("utt_id", "turns", F.flatten("input_features").alias("values"),
+                           F.size("input_features").alias("frames"), "labels")
+    shares = (flat.repartition(tasks, "utt_id").withColumn("turn", F.explode("turns"))
+              .sortWithinPartitions("turn", "utt_id"))
+    per_task = shares.select("values", "frames", "labels").mapInPandas(
+        _local_sgd(weights, width, symbols, batch_size, lr, blank, encoder), ROUND_SCHEMA)
+    mean = Summarizer.mean(array_to_vector("weights"), F.col("examples").cast("double"))
+    rows = per_task.groupBy(F.lit(1)).agg(
+        mean.alias("w"), (F.sum(F.col("loss") * F.col("examples")) / F.sum("examples")).alias("loss"),
+        F.sum("infeasible").alias("infeasible")).collect()
     if not rows:
         return weights, float("nan"), 0
-    new = np.asarray([r.w for r in rows], dtype=np.float64)
-    return new, float(rows[0].loss), int(rows[0].infeasible)
+    return rows[0].w.toArray(), float(rows[0].loss), int(rows[0].infeasible)
 
 
 def linear_head(weights: np.ndarray, width: int, symbols: int, encoder: Callable | None = None):
@@ -272,6 +176,10 @@ def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: i
     per round).
     A round ends early when it reaches an evaluation step.
 
+    A step is one mini-batch in every task. Each round takes as many examples as its
+    steps need, going on where the last one stopped, so every example is used once
+    per epoch. Examples without features or labels are left out.
+
     ``examples`` holds ``utt_id``, ``input_features`` and ``labels`` and should be saved
     (or checkpointed) first, since every round reads it again. ``width`` is the
     width of the encoder's output (default: the feature width, 160).
@@ -279,12 +187,15 @@ def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: i
     width = width or 160
     weights = np.zeros(width * symbols + symbols)
     checkpoints, log = {}, []
+    examples = examples.where((F.size("input_features") > 0) & F.col("labels").isNotNull())
+    rows, tasks = examples.count(), cores(examples)
     step = 0
     while step < total_steps:
         next_eval = (step // eval_every + 1) * eval_every
         n = min(steps_per_round, total_steps - step, next_eval - step)
-        weights, loss, infeasible = train_round(examples, weights, width, symbols, n, batch_size, lr, blank,
-                                                seed + step, encoder)
+        start, end = (at * tasks * batch_size / max(1, rows) for at in (step, step + n))
+        weights, loss, infeasible = train_round(epoch_slice(examples, start, end, seed), weights, width, symbols,
+                                                batch_size, lr, blank, tasks, encoder)
         step += n
         log.append((step, loss, infeasible))
         if step % eval_every == 0 or step == total_steps:

@@ -700,13 +700,14 @@ def stream_best_metrics(spark: SparkSession, folder: str, output: str | None = N
 # or, for several checkpoints of one training run, a dict from the training
 # step to such a loader.
 
-def predict_logits(spark: SparkSession, folder: str, load_model) -> DataFrame:
-    """The model's frame scores for every decoded clip, featurised at 16 kHz."""
+def predict_logits(spark: SparkSession, folder: str, load_model, batch_size: int | None = None) -> DataFrame:
+    """The model's frame scores for every decoded clip, featurised at 16 kHz; with
+    ``batch_size`` the model gets padded batches and their mask."""
     from voxframe.operators.audio import extract_features as featurise
     from voxframe.operators.inference import predict_logits as predict
     w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
     examples = featurise(w).select("utt_id", "input_features", "input_length")
-    return predict(examples, load_model).select("utt_id", "input_length", "logits")
+    return predict(examples, load_model, batch_size=batch_size).select("utt_id", "input_length", "logits")
 
 
 def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, run: str,
