@@ -1,10 +1,15 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing (Chen
+"""A trigram language model with interpolated modified Kneser-Ney smoothing (Chen
 and Goodman, Computer Speech and Language 1999), counted in Spark.
 
 The model is a set of files on the shared storage. The vocabulary is an array of
 word hashes in ascending order, and a word's place in it is its number. Bigrams
-are ascending arrays of ``first * places + second``. Workers memory-map the files
-and find counts by binary search, so a model may be larger than their memory.
+are ascending arrays of ``first * places + second``, and trigrams of
+``bigram * places + third`` with the bigram's place in its file. Workers memory-map
+the files and find counts by binary search, so a model may be larger than their memory.
+
+As usual with this smoothing, trigrams count by their occurrences and bigrams by
+the different words before them. Nothing comes before a text, so bigrams at its
+beginning count by their occurrences too.
 """
 
 from __future__ import annotations
@@ -30,15 +35,17 @@ from voxframe.session import in_small_batches
 #: The vocabulary is cut into this many files by the first bits of the hash.
 PART_BITS = 4
 #: Followers of one word are spread over this many bigram files, as a common word has very many.
-SPREAD = 4
+SPREAD = 16
 #: Words handled at once, tokens counted before a task hands them on, and words that a task remembers.
 CHUNK, COUNTED, REMEMBERED = 200_000, 4_000_000, 300_000
 #: White space can't be in a word, so this stands for the end of a text.
 END = b"\n"
 WORD = np.dtype([("hash", "<u8"), ("count", "<i8")])
-#: Of a word as the first of a bigram: tokens after it, and followers seen once, twice and more often.
+#: Of a word as the first of a bigram: the sum of those bigrams' counts, and followers with count 1, 2 and more.
 #: ``before`` counts the different words seen before it.
 USE = np.dtype([("total", "<i8"), ("once", "<i4"), ("twice", "<i4"), ("often", "<i4"), ("before", "<i4")])
+#: Of a bigram: its count, tokens after it, and the share of their probability left to shorter contexts.
+PAIR = np.dtype([("count", "<u4"), ("total", "<u4"), ("back", "<f4")])
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -64,7 +71,7 @@ def _write(folder: str, rows: np.ndarray) -> str:
     return file
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=16384)
 def mapped(file: str, kind: np.dtype) -> np.ndarray:
     """An array file, memory-mapped; from a store that can't be mapped it is copied to this worker first."""
     if file.startswith("file://"):
@@ -77,6 +84,36 @@ def mapped(file: str, kind: np.dtype) -> np.ndarray:
     return np.memmap(path, dtype=kind, mode="r") if os.path.getsize(path) else np.zeros(0, dtype=kind)
 
 
+def _write_numbers(folder: str, numbers: np.ndarray) -> list[str]:
+    """Store distinct ascending numbers as their lower halves and where those of each upper half begin."""
+    upper = numbers >> 32
+    edges = np.searchsorted(upper, np.arange(upper[-1] + 2 if len(upper) else 1))
+    return [_write(folder, (numbers & 0xFFFFFFFF).astype("<u4")), _write(folder, edges.astype("<i8"))]
+
+
+def _find(files: list[str], numbers: np.ndarray) -> np.ndarray:
+    """Places of numbers among stored ones, -1 for those not there."""
+    lower, edges = mapped(files[0], np.dtype("<u4")), mapped(files[1], np.dtype("<i8"))
+    if not len(lower):
+        return np.full(len(numbers), -1)
+    upper, sought = numbers >> 32, (numbers & 0xFFFFFFFF).astype("<u4")
+    inside = upper < len(edges) - 1
+    upper = np.where(inside, upper, 0)
+    low, end = edges[upper], edges[upper + 1]
+    high = end
+    for _ in range(int((high - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        less = (lower.take(middle, mode="clip") < sought) & (low < high)
+        low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+    return np.where(inside & (low < end) & (lower.take(low, mode="clip") == sought), low, -1)
+
+
+def _groups(shard: np.ndarray) -> list[np.ndarray]:
+    """Places of equal values, by ascending value."""
+    order = np.argsort(shard.astype(np.min_scalar_type(int(shard.max(initial=0)))), kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []
+
+
 @dataclass
 class Vocabulary:
     """The words of the training texts, numbered by the order of their hashes."""
@@ -167,12 +204,15 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class TrigramModel:
     vocabulary: Vocabulary
-    #: By part of the vocabulary, and by shard.
+    #: By part of the vocabulary.
     use_files: list[str]
-    pair_files: dict[int, tuple[str, str]]
+    #: By shard: the bigrams' numbers and ``PAIR`` rows, the trigrams' numbers and counts, and the type of those counts.
+    pair_files: dict[int, list[str]]
+    triple_files: dict[int, list[str]]
     shards: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     #: Different bigrams, and the share of the unigram level that goes to all words alike.
@@ -230,21 +270,30 @@ class BigramModel:
             self._fill(low, self.slots)
         return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
-    def pair_counts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """How often each bigram of word numbers occurred."""
+    def _pairs(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of bigrams of word numbers: shard, place in it (-1: never seen) and ``PAIR`` row."""
         places = self.vocabulary.size + 1
         keys, back = np.unique(np.where((first >= 0) & (second >= 0), first * places + second, -1), return_inverse=True)
-        counts = np.zeros(len(keys), dtype=np.int64)
-        shard = np.where(keys >= 0, _shard(keys // places, keys % places, places, self.shards), -1)
-        order = np.argsort(shard, kind="stable")
-        edges = np.flatnonzero(np.diff(shard[order], prepend=-2))
-        for at in np.split(order, edges[1:]):
-            if shard[at[0]] in self.pair_files:
-                keys_file, counts_file = self.pair_files[int(shard[at[0]])]
-                stored = mapped(keys_file, np.dtype("<i8"))
-                found = np.searchsorted(stored, keys[at]).clip(max=len(stored) - 1)
-                counts[at] = np.where(stored[found] == keys[at], mapped(counts_file, np.dtype("<u4"))[found], 0)
-        return counts[back]
+        shard = _shard(keys.clip(0) // places, keys.clip(0) % places, places, self.shards)
+        place, rows = np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys), dtype=PAIR)
+        for at in _groups(shard):
+            if files := self.pair_files.get(int(shard[at[0]])):
+                found = np.where(keys[at] >= 0, _find(files[:2], keys[at].clip(0)), -1)
+                at, found = at[found >= 0], found[found >= 0]
+                place[at], rows[at] = found, mapped(files[2], PAIR)[found]
+        return shard[back], place[back], rows[back]
+
+    def _triple_counts(self, shard: np.ndarray, pair: np.ndarray, third: np.ndarray) -> np.ndarray:
+        """How often each word came after a bigram, given by its shard and place."""
+        counts = np.zeros(len(pair), dtype=np.int64)
+        known = np.flatnonzero((pair >= 0) & (third >= 0))
+        keys = pair[known] * (self.vocabulary.size + 1) + third[known]
+        for at in _groups(shard[known]):
+            *files, stored, kind = self.triple_files[int(shard[known[at[0]]])]
+            found = _find(files, keys[at])
+            at, found = at[found >= 0], found[found >= 0]
+            counts[known[at]] = mapped(stored, np.dtype(kind))[found]
+        return counts
 
     def score(self, texts: pd.Series) -> pd.DataFrame:
         """For each text: tokens, known ones, and the log10 probabilities under a plain
@@ -255,9 +304,17 @@ class BigramModel:
             second, starts = self._slots_of(words), np.cumsum(sizes) - sizes
             first = np.concatenate(([0], second[:-1]))
             first[starts] = 0
-            seen, total = self.pair_counts(self.place[first], self.place[second]), self.total[first]
+            # The last bigram is the beginning twice, the context of each text's first word.
+            shard, pair, rows = self._pairs(self.place[np.append(first, 0)], self.place[np.append(second, 0)])
+            seen, total = rows["count"][:-1].astype(np.int64), self.total[first]
             kept = np.where(total > 0, (seen - self.pair_discounts[seen.clip(max=3)]) / total.clip(1), 0)
-            chance = np.log10(kept + self.back[first] * self.chance[second])
+            chance = kept + self.back[first] * self.chance[second]
+            context = np.arange(-1, len(words) - 1)
+            context[starts] = len(words)
+            seen = self._triple_counts(shard[context], pair[context], self.place[second])
+            total = rows["total"][context].astype(np.int64)
+            kept = np.where(total > 0, (seen - self.triple_discounts[seen.clip(max=3)]) / total.clip(1), 0)
+            chance = np.log10(kept + np.where(total > 0, rows["back"][context], 1) * chance)
             count = self.count[second]
             base = np.log10((count + 1) / (tokens + size + 1))
             out.append(pd.DataFrame({"n_tokens": sizes, "n_known": np.add.reduceat((count > 0).astype(np.int64), starts),
@@ -272,14 +329,20 @@ def _add_up(rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return rows[0][order][first], np.array([np.add.reduceat(rows[k][order], first) for k in range(1, width)])
 
 
-def fit_bigrams(docs: DataFrame, text: str = "text") -> BigramModel | None:
+def _table(rows: list[dict], columns: list[str]) -> pd.DataFrame:
+    """Rows that each have some of the columns; the others are null."""
+    numbers = {c: "Int64" for c in ("shard", "pairs", "part") if c in columns}
+    return pd.DataFrame(rows, columns=columns).astype(numbers).astype(object).where(lambda x: x.notna(), None)
+
+
+def fit_trigrams(docs: DataFrame, text: str = "text") -> TrigramModel | None:
     """Count all texts of ``docs`` (null: empty). None when there are none."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(text, F.lit("")).cast("binary").alias("text"))
     vocabulary = count_words(texts)
     if not vocabulary.tokens:
         return None
-    folder, places = shared_folder(spark, "ngram-pairs"), vocabulary.size + 1
+    folder, places, outside = shared_folder(spark, "ngram-counts"), vocabulary.size + 1, vocabulary.size
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -291,10 +354,15 @@ def fit_bigrams(docs: DataFrame, text: str = "text") -> BigramModel | None:
                     known.clear()
                 new = list({w for w in words if w not in known})
                 known.update(zip(new, vocabulary.find(new)[0].tolist(), strict=True))
-                second = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+                third = np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+                ends = np.cumsum(sizes) - 1
+                second = np.concatenate(([0], third[:-1]))
+                second[ends + 1 - sizes] = outside
                 first = np.concatenate(([0], second[:-1]))
-                first[np.cumsum(sizes) - sizes] = vocabulary.size
-                waiting.append(first * places + second)
+                first[ends + 1 - sizes] = outside
+                # A text's last bigram has nothing after it, but it is listed with the others.
+                waiting.append((np.concatenate((first * places + second, second[ends] * places + third[ends])),
+                                np.concatenate((third, np.full(len(ends), outside)))))
                 held += len(words)
                 if held >= COUNTED:
                     yield sent(waiting)
@@ -302,23 +370,50 @@ def fit_bigrams(docs: DataFrame, text: str = "text") -> BigramModel | None:
         if waiting:
             yield sent(waiting)
 
-    def sent(waiting: list[np.ndarray]) -> pd.DataFrame:
-        keys, n = np.unique(np.concatenate(waiting), return_counts=True)
-        shard = _shard(keys // places, keys % places, places, shards)
-        order = np.argsort(shard, kind="stable")
-        groups = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
-        return pd.DataFrame({"shard": [int(shard[g[0]]) for g in groups], "keys": [_pack(keys[g]) for g in groups],
+    def sent(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        pairs, at = np.unique(np.concatenate([w[0] for w in waiting]), return_inverse=True)
+        keys, n = np.unique(at * places + np.concatenate([w[1] for w in waiting]), return_counts=True)
+        at, third = np.divmod(keys, places)
+        shard = _shard(pairs // places, pairs % places, places, shards)[at]
+        groups = _groups(shard)
+        return pd.DataFrame({"shard": [int(shard[g[0]]) for g in groups], "pairs": [_pack(pairs[at[g]]) for g in groups],
+                             "thirds": [_pack(np.cumsum(third[g])) for g in groups],
                              "counts": [_pack(np.cumsum(n[g])) for g in groups]})
 
-    def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([_unpack(k) for k in rows["keys"]]).view(np.int64)
-        n = np.concatenate([np.diff(_unpack(c), prepend=np.uint64(0)) for c in rows["counts"]]).view(np.int64)
+    def merge_triples(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        pairs, at = np.unique(np.concatenate([_unpack(p) for p in rows["pairs"]]).view(np.int64), return_inverse=True)
+        third, n = (np.concatenate([np.diff(_unpack(c), prepend=np.uint64(0)) for c in rows[name]]).view(np.int64)
+                    for name in ("thirds", "counts"))
+        keys, (n,) = _add_up(np.array([at * places + third, n]), 2)
+        inside = keys % places != outside
+        keys, n = keys[inside], n[inside]
+        at, third = np.divmod(keys, places)
+        after = [np.bincount(at, how, len(pairs)).astype(np.int64) for how in (n, n == 1, n == 2, n > 2)]
+        kind = np.min_scalar_type(int(n.max(initial=0))).str
+        out = [{"shard": key[0], "pair_files": _write_numbers(folder, pairs), "having": [int((n == k).sum()) for k in (1, 2, 3, 4)],
+                "triple_files": [*_write_numbers(folder, keys), _write(folder, n.astype(kind)), kind],
+                "after": [_pack(np.cumsum(a)) for a in after]}]
+        second = pairs[at] % places
+        keys, (n,) = _add_up(np.array([second * places + third, np.where(second == outside, n, 1)]), 2)
+        shard = _shard(keys // places, keys % places, places, shards)
+        out += [{"shard": int(shard[g[0]]), "keys": _pack(keys[g]), "counts": _pack(np.cumsum(n[g]))} for g in _groups(shard)]
+        return _table(out, ["shard", "pair_files", "having", "triple_files", "after", "keys", "counts"])
+
+    def merge_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        listed = rows["pair_files"].notna()
+        (own,), rows = rows[listed].to_dict("records"), rows[~listed]
+        keys = np.concatenate([np.zeros(0, np.uint64), *map(_unpack, rows["keys"])]).view(np.int64)
+        n = np.concatenate([np.zeros(0, np.uint64), *(np.diff(_unpack(c), prepend=np.uint64(0)) for c in rows["counts"])]).view(np.int64)
         keys, (n,) = _add_up(np.array([keys, n]), 2)
+        total, *followers = (np.diff(_unpack(a), prepend=np.uint64(0)).view(np.int64) for a in own["after"])
+        pairs = np.zeros(len(total), dtype=PAIR)
+        pairs["count"][_find(own["pair_files"], keys)] = n
+        pairs["total"], pairs["back"] = total, triple_discounts[1:] @ np.array(followers) / total.clip(1)
         first, second = np.divmod(keys, places)
         one, two = n == 1, n == 2
         after = _add_up(np.array([first, n, one, two, ~(one | two)]), 5)
         before = _add_up(np.array([second, np.ones_like(second)]), 2)
-        out = [{"shard": key[0], "keys": _write(folder, keys.astype("<i8")), "counts": _write(folder, n.astype("<u4")),
+        out = [{"shard": key[0], "files": [*own["pair_files"], _write(folder, pairs)],
                 "having": [int((n == k).sum()) for k in (1, 2, 3, 4)], "pairs": len(n)}]
         for kind, (places_used, sums) in (("after", after), ("before", before)):
             part = np.searchsorted(vocabulary.starts[1:-1], places_used, "right")
@@ -326,8 +421,7 @@ def fit_bigrams(docs: DataFrame, text: str = "text") -> BigramModel | None:
                 at = part == p
                 out.append({"part": p, "kind": kind, "places": _pack(places_used[at]),
                             "sums": [_pack(np.cumsum(s[at])) for s in sums]})
-        return pd.DataFrame(out, columns=["shard", "keys", "counts", "having", "pairs", "part", "kind", "places", "sums"]).astype(
-            {"shard": "Int32", "pairs": "Int64", "part": "Int32"}).astype(object).where(lambda x: x.notna(), None)
+        return _table(out, ["shard", "files", "having", "pairs", "part", "kind", "places", "sums"])
 
     def describe(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         p = key[0]
@@ -341,22 +435,27 @@ def fit_bigrams(docs: DataFrame, text: str = "text") -> BigramModel | None:
         return pd.DataFrame({"part": [p], "file": [_write(folder, use)], "often": [int((before > 2).sum())],
                              "having": [[int((before == k).sum()) for k in (1, 2, 3, 4)]]})
 
-    merged = saved(texts.mapInPandas(count, "shard int, keys binary, counts binary").groupBy("shard").applyInPandas(
-        merge, "shard int, keys string, counts string, having array<long>, pairs long, part int, kind string,"
-               "places binary, sums array<binary>"), "ngram-merged")
-    files = merged.where("shard is not null").select("shard", "keys", "counts", "having", "pairs").collect()
+    triples = saved(texts.mapInPandas(count, "shard int, pairs binary, thirds binary, counts binary").groupBy("shard").applyInPandas(
+        merge_triples, "shard int, pair_files array<string>, having array<long>, triple_files array<string>,"
+                       "after array<binary>, keys binary, counts binary"), "ngram-triples")
+    triple_files = triples.where("triple_files is not null").select("shard", "triple_files", "having").collect()
+    triple_discounts = discounts(np.sum([f.having for f in triple_files], axis=0))
+    merged = saved(triples.select("shard", "pair_files", "after", "keys", "counts").groupBy("shard").applyInPandas(
+        merge_pairs, "shard int, files array<string>, having array<long>, pairs long, part int, kind string,"
+                     "places binary, sums array<binary>"), "ngram-merged")
+    files = merged.where("shard is not null").select("shard", "files", "having", "pairs").collect()
     parts = saved(merged.where("part is not null").select("part", "kind", "places", "sums").groupBy("part")
                   .applyInPandas(describe, "part int, file string, often long, having array<long>"), "ngram-use-files").collect()
     pairs, having = sum(f.pairs for f in files), np.sum([p.having for p in parts], axis=0)
     word_discounts = discounts(having)
     rest = float(word_discounts[1:] @ [having[0], having[1], sum(p.often for p in parts)]) / pairs
     use_files = {p.part: p.file for p in parts}
-    return BigramModel(vocabulary, [use_files.get(p, "") for p in range(len(vocabulary.files))],
-                       {f.shard: (f.keys, f.counts) for f in files}, shards,
-                       discounts(np.sum([f.having for f in files], axis=0)), word_discounts, pairs, rest)
+    return TrigramModel(vocabulary, [use_files.get(p, "") for p in range(len(vocabulary.files))],
+                        {f.shard: f.files for f in files}, {f.shard: f.triple_files for f in triple_files}, shards,
+                        triple_discounts, discounts(np.sum([f.having for f in files], axis=0)), word_discounts, pairs, rest)
 
 
-def scored(docs: DataFrame, model: BigramModel | None, text: str = "text") -> DataFrame:
+def scored(docs: DataFrame, model: TrigramModel | None, text: str = "text") -> DataFrame:
     """Add ``s``, a struct of ``n_tokens`` (words and one end), ``n_known``, ``base_score``
     and ``score``, log10 probabilities of each whole text. Perplexity is
     ``10 ** (-score / n_tokens)``. Without a model every text has probability 1."""
@@ -378,7 +477,7 @@ def score_documents(spark, folder: str) -> DataFrame:
     """Score every document with a model of a fixed six sevenths of them; ``held_out`` marks the others."""
     docs = in_small_batches(spark.read.parquet(f"{folder}/documents.parquet")).select(
         "doc_id", "text", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False)).alias("held_out"))
-    model = fit_bigrams(docs.where("not held_out"))
+    model = fit_trigrams(docs.where("not held_out"))
     tokens = F.lit(model.vocabulary.tokens if model else 0).cast("long")
     return scored(docs, model).select("doc_id", "held_out", "s.n_tokens", "s.n_known", tokens.alias("train_tokens"),
                                       "s.base_score", "s.score")
