@@ -3,8 +3,11 @@ the output layer on hand-built examples whose right answer is known."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_inference import VOCAB, one_hot_frames
 from voxframe.operators.ctc import ctc_nll
@@ -98,3 +101,19 @@ def test_every_example_has_one_turn_per_epoch(spark):
     turns = [(r.utt_id, int(t)) for a, b in zip(cuts, cuts[1:]) for r in epoch_slice(df, a, b, 1).collect()
              for t in r.turns]
     assert sorted(turns) == [(i, e) for i in range(50) for e in range(3)]
+
+
+def test_training_uses_every_example_in_each_epoch(spark, monkeypatch):
+    from voxframe.operators import training
+    turns = Counter()
+
+    def count_turns(examples, weights, *_):
+        turns.update((r.utt_id, int(t)) for r in examples.select("utt_id", "turns").collect() for t in r.turns)
+        return weights, 0.0, 0
+    monkeypatch.setattr(training, "train_round", count_turns)
+    frames, labels = F.array(F.array(F.lit(0.0))), F.array(F.lit(1))
+    for rows, epochs in ((5003, 10), (170, 15)):
+        df = spark.range(rows).select(F.col("id").alias("utt_id"), frames.alias("input_features"), labels.alias("labels"))
+        turns.clear()
+        train_ctc_head(df, 2, 0, steps_per_round=2000, eval_every=2000, batch_size=1, width=1)
+        assert turns == Counter((i, e) for i in range(rows) for e in range(epochs))

@@ -738,16 +738,18 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
 
 # ------------------------------------------------------------------ training
 
-def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, steps_per_round: int = 100,
+def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int | None = None, steps_per_round: int = 100,
                   eval_every: int = 300, batch_size: int = 8, lr: float = 0.5, seed: int = 42,
-                  encoder=None, width: int | None = None, output: str | None = None) -> DataFrame:
+                  encoder=None, width: int | None = None, output: str | None = None,
+                  epochs: int = 10) -> DataFrame:
     """Train a CTC output layer on the phonetic corpus's training split and
     evaluate it on the test split every ``eval_every`` steps.
 
     Examples (log-mel features of the stored clips and label ids) are built
     once and saved; each training round is one Spark job of local SGD in every
     task followed by parameter averaging (see
-    :mod:`voxframe.operators.training`). ``encoder``, when given, is a loader of
+    :mod:`voxframe.operators.training`). Training takes at least ``epochs`` whole
+    epochs unless ``total_steps`` sets its length. ``encoder``, when given, is a loader of
     a frozen feature encoder whose outputs have ``width`` values per frame.
     The evaluation results are upserted into an evaluation history. Columns:
     run, step, train_loss, infeasible (training draws no alignment fits),
@@ -767,7 +769,7 @@ def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int = 600, step
     examples = _large_rows(spark.read.parquet(f"{out}/examples"))
     checkpoints, log = train_ctc_head(
         examples.where(F.col("split") != "test"), symbols, vocab.pad_id, total_steps, steps_per_round,
-        eval_every, batch_size, lr, seed, width, encoder)
+        eval_every, batch_size, lr, seed, width, encoder, epochs)
     scores = evaluate(examples.where(F.col("split") == "test"), checkpoints, vocab)
     scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
