@@ -22,9 +22,13 @@ CLEAR_LEAD = 0.1
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter or without a clear language."""
+    """Drop documents without a letter or without a clear language. When no document
+    tells its language there is nothing to compare with, and all with a letter stay."""
     docs = in_small_batches(docs)
-    found = docs.withColumn("_language", predicted_language(fit_language_model(docs)))
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_language", predicted_language(model))
     clear = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.lead") >= CLEAR_LEAD)
     return found.where(clear).select(docs.columns)
 
