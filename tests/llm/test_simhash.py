@@ -83,3 +83,11 @@ def test_odd_rows_and_empty_table(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, ""), (0, "a b"), (3, ""), (7, "a b")]
     assert near_duplicates(docs.limit(0)).count() == 0 and keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_unrelated_texts_that_share_an_id_stay(spark):
+    river, stars, bread = ("the river runs past the old mill and down to the sea", "seven bright stars stand over a quiet northern harbour",
+                           "fresh bread needs flour water salt yeast and some patience")
+    docs = spark.createDataFrame([(5, river), (5, stars), (5, stars), (2, river), (9, stars), (7, bread), (7, river), (2, bread)],
+                                 "doc_id long, text string")
+    assert sorted(keep_one_of_each(docs).collect()) == [(2, bread), (2, river), (5, stars)]

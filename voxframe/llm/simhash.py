@@ -120,6 +120,18 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     return merged.select(F.col("fp").alias("node"), F.coalesce("root", "part").alias("root")).where("node != root")
 
 
+def _members(docs: DataFrame, id: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """What :func:`near_duplicates` returns, and ``root``, which tells groups apart even where an id is in several."""
+    hashed = saved(in_small_batches(docs).select(F.col(id).alias("doc"), fingerprint(text, shingle).alias("fp")), "simhash")
+    prints = saved(hashed.groupBy("fp").agg(F.count("*").alias("weight"), F.min("doc").alias("doc")), "simhash-distinct")
+    links = link_fingerprints(prints.select("fp", "weight"), distance)
+    rooted = saved(prints.join(links.withColumnRenamed("node", "fp"), "fp", "left")
+                   .select("fp", "doc", F.coalesce("root", "fp").alias("root")), "simhash-roots")
+    least = rooted.groupBy("root").agg(F.min("doc").alias("component_id"))
+    named = rooted.join(least, "root").select("fp", "component_id", "root")
+    return hashed.join(named, "fp").select(F.col("doc").alias(id), "fp", "component_id", "root")
+
+
 def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 4,
                     distance: int = 4) -> DataFrame:
     """One row per input row: the id, ``fp`` (the fingerprint as a long) and
@@ -129,27 +141,24 @@ def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     a null id take part; a group of such rows alone has a null ``component_id``.
     Repeated rows come back as often as they were given. Other columns are not read.
     """
-    hashed = saved(in_small_batches(docs).select(F.col(id).alias("doc"), fingerprint(text, shingle).alias("fp")), "simhash")
-    prints = saved(hashed.groupBy("fp").agg(F.count("*").alias("weight"), F.min("doc").alias("doc")), "simhash-distinct")
-    links = link_fingerprints(prints.select("fp", "weight"), distance)
-    rooted = saved(prints.join(links.withColumnRenamed("node", "fp"), "fp", "left")
-                   .select("fp", "doc", F.coalesce("root", "fp").alias("root")), "simhash-roots")
-    least = rooted.groupBy("root").agg(F.min("doc").alias("component_id"))
-    named = rooted.join(least, "root").select("fp", "component_id")
-    return hashed.join(named, "fp").select(F.col("doc").alias(id), "fp", "component_id")
+    return _members(docs, id, text, shingle, distance).drop("root")
 
 
 def keep_one_of_each(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 4,
                      distance: int = 4) -> DataFrame:
-    """The documents without near duplicates: of each group the one with the
-    smallest id stays, once. Rows without an id stay. Columns are unchanged."""
-    found = saved(near_duplicates(docs, id=id, text=text, shingle=shingle, distance=distance)
-                  .groupBy(id).agg(F.min("component_id").alias("component_id"), F.count("*").alias("n")), "simhash-ids")
+    """The documents without near duplicates: of each group one with the smallest
+    id stays, also where unrelated texts share an id. Rows without an id stay.
+    Columns are unchanged."""
+    shares = saved(_members(docs, id, text, shingle, distance).groupBy(id, "root").agg(
+        F.min("component_id").alias("component_id"), F.min("fp").alias("_fp"), F.count("*").alias("n")), "simhash-shares")
+    found = saved(shares.groupBy(id).agg(F.min("component_id").alias("component_id"), F.sum("n").alias("n")), "simhash-ids")
     gone = found.where((F.col(id) != F.col("component_id")) | (F.col("n") > 1)).select(id)
     # Saved, so that Spark knows how few repeated ids there are and doesn't move the texts for them.
-    again = saved(found.where((F.col(id) == F.col("component_id")) & (F.col("n") > 1)).select(id), "simhash-repeated")
+    again = saved(shares.where(F.col(id) == F.col("component_id")).join(found.where("n > 1").select(id), id, "left_semi")
+                  .select(id, "_fp"), "simhash-repeated")
+    repeated = docs.join(again.select(id), id, "left_semi").withColumn("_fp", fingerprint(text, shingle))
     return docs.join(gone, id, "left_anti").select(docs.columns).unionByName(
-        docs.join(again, id, "left_semi").dropDuplicates([id]).select(docs.columns))
+        repeated.join(again, [id, "_fp"], "left_semi").dropDuplicates([id, "_fp"]).select(docs.columns))
 
 
 def near_duplicate_documents(spark, folder: str) -> DataFrame:
