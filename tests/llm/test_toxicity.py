@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from voxframe.llm.toxicity import fit_severity, severity
+from voxframe.llm.toxicity import fit_severity, loss_and_slopes, severity
 
 # Invented words stand for insults of growing severity; new endings appear in the held-out texts.
 STEMS = {1: "grumbo", 2: "skelfit", 3: "vrakzul"}
@@ -36,6 +36,28 @@ def test_held_out_grades(spark):
     assert means == sorted(means) and all(np.diff(model.thresholds) > 0)
 
 
+def test_slopes_of_the_likelihood():
+    rng = np.random.default_rng(0)
+    values, grades, thresholds = rng.normal(size=50) * 3, rng.integers(0, 4, 50), np.array([-1.0, 0.5, 2.0])
+    plain = [[1 / (1 + np.exp(v - t)) for t in thresholds] for v in values]
+    chances = [[*p, 1.0][g] - [0.0, *p][g] for p, g in zip(plain, grades)]
+    loss, slopes, moves = loss_and_slopes(values, grades, thresholds)
+    assert np.isclose(loss, -np.log(chances).sum())
+    for at, slope in ((0, slopes), (2, moves)):
+        for i in range(len(slope)):
+            up, down = [values, grades, thresholds.copy()], [values, grades, thresholds.copy()]
+            for given, by in ((up, 1e-6), (down, -1e-6)):
+                given[at] = given[at] + by * (np.arange(len(slope)) == i)
+            assert np.isclose((loss_and_slopes(*up)[0] - loss_and_slopes(*down)[0]) / 2e-6, slope[i], atol=1e-4)
+
+
+def test_copies_of_one_text_do_not_sway_the_model(spark):
+    rows = _texts(1500, 3, ["", "s"])
+    copied = spark.createDataFrame(rows + [next(r for r in rows if r[2] == 3)] * 3000, "doc_id long, text string, grade int")
+    one, other = fit_severity(copied, 4), fit_severity(copied.dropDuplicates(["text"]), 4)
+    assert one.weights == other.weights and (one.thresholds == other.thresholds).all()
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, 1), ("", 0), ("bad thing", 1), ("good thing", 0), ("x", None), ("y", 9)] * 2,
                                  "text string, grade int")
