@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -23,8 +22,8 @@ from voxframe.session import in_small_batches
 
 #: Hash buckets for the trigrams of UTF-8 bytes.
 BUCKETS = 1 << 16
-#: Largest number of languages with a code of all possible bits; more get random codes.
-EXHAUSTIVE = 6
+#: Codewords have at most two to this power bits, unless there are more languages.
+LONGEST_CODE = 6
 #: Margin at which a bit counts as certain, in units of its typical margin.
 SHARPNESS = 6.0
 #: Bytes looked up at once, which bounds the memory of a very long text.
@@ -36,17 +35,12 @@ SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 
 
 def codewords(languages: int) -> np.ndarray:
-    """One row of +1/-1 bits per language, any two of them far apart."""
-    if languages <= EXHAUSTIVE:
-        columns = [c for c in product((1, -1), repeat=languages) if c[0] == 1 and -1 in c]
-        return np.array(columns or [(1,)], dtype=np.float32).T
-    rng, best, apart = np.random.default_rng(0), None, -1
-    for _ in range(50):
-        code = rng.choice(np.array([1, -1], dtype=np.float32), (languages, 16 + 4 * int(np.log2(languages))))
-        distance = (code.shape[1] - code @ code.T + 2 * code.shape[1] * np.eye(languages)).min()
-        if distance > apart:
-            best, apart = code, distance
-    return best
+    """One row of +1/-1 bits per language: rows of a Hadamard matrix without its constant
+    column, so any two differ in half of the bits. Rows with few ones in their number
+    come first; they make every column split the languages in another way."""
+    size = max(1, min(languages - 1, max(LONGEST_CODE, int(np.ceil(np.log2(languages))))))
+    rows = sorted(range(1 << size), key=lambda r: (r.bit_count(), r))[:languages]
+    return np.array([[1 - 2 * ((r & column).bit_count() % 2) for column in range(1, 1 << size)] for r in rows], dtype=np.float32)
 
 
 def trigrams(text: bytes) -> Iterator[np.ndarray]:
@@ -85,8 +79,12 @@ def fit_language_model(labelled: DataFrame, *, text: str = "text", lang: str = "
     of their text, so the counts sent to the driver and the work stay bounded.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(lang).alias("l")).where("l is not null and t is not null")
-    share = rows.groupBy("l").agg((F.lit(per_language) / F.count("*")).alias("share"))
-    chosen = rows.join(share, "l").where(F.pmod(F.xxhash64("t"), F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    # A few counts go to the driver, so texts are chosen where they are read and none moves.
+    shares = {r.l: per_language / r["count"] for r in rows.groupBy("l").count().collect()}
+    if not shares:
+        return None
+    share = F.element_at(F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("l"))
+    chosen = rows.where(F.pmod(F.xxhash64("t"), F.lit(1_000_003)) < share * 1_000_003)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
