@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import defaultdict
@@ -69,8 +70,23 @@ def test_balancing_with_priors(spark):
     docs = spark.createDataFrame([("a", 10, 1.0), ("a", 10, 4.0), ("a", 5, 0.5), ("b", 7, 2.0), (None, 4, 1.0)],
                                  "source string, size long, prior double")
     targets = spark.createDataFrame([("a", 50.0), ("b", 7.0), (None, 12.0)], "source string, target double")
-    factor = dict(balance(docs, targets, 3).collect())
+    tilt = dict(balance(docs, targets, 3).collect())
     total = defaultdict(float)
     for source, size, prior in docs.collect():
-        total[source] += size * min(3, prior * factor[source])
+        total[source] += size * min(3, prior * math.exp(tilt[source] * size))
     assert all(abs(total[s] - t) < 1e-6 for s, t in targets.collect())
+
+
+def test_rates_are_tilted_by_size(spark):
+    rng = random.Random(4)
+    docs = [(i, "ab"[i % 2], "w " * min(9000, int(rng.paretovariate(0.7)))) for i in range(3000)]
+    rows = mix_sources(spark.createDataFrame(docs, "doc_id long, source string, text string")).collect()
+    _check(rows, [tuple(d) for d in docs])
+    source = {d[0]: d[1] for d in docs}
+    rate = {}
+    for s in "ab":
+        own = sorted((r.size, r.copies) for r in rows if source[r.doc_id] == s)
+        rate[s] = [sum(c for _, c in own[i:i + 300]) / 300 for i in range(0, 1500, 300)]
+    grows = {r.target > r.source_size: source[r.doc_id] for r in rows}
+    assert rate[grows[True]] == sorted(rate[grows[True]]) and rate[grows[True]][-1] > rate[grows[True]][0]
+    assert rate[grows[False]] == sorted(rate[grows[False]], reverse=True) and rate[grows[False]][-1] < rate[grows[False]][0]

@@ -2,11 +2,12 @@
 
 Every document gets a rate, the number of times the mix should take it. Among all
 rates that meet each source's word target, entropy balancing (Hainmueller,
-Political Analysis 2012) picks those closest to the documents' prior rates: a
-document's prior times a factor of its source, up to a limit. The factors solve a
-convex dual problem, here by Newton steps that each sum over all documents. The
-rates are then rounded to whole copies so that every source stays within about one
-document of its target.
+Political Analysis 2012) picks those closest to the documents' prior rates. These are
+the priors tilted exponentially by the documents' sizes, up to a limit: where a
+source is short of words its long documents are repeated first, and where it has too
+many they go first. Each source's tilt solves a convex dual problem, here by Newton
+steps that each sum over all documents. The rates are then rounded to whole copies so
+that every source stays within about one document of its target.
 """
 
 from __future__ import annotations
@@ -43,29 +44,48 @@ def source_targets(sizes: DataFrame, weights: list[float], limit: float) -> Data
         "source", "source_size", "target")
 
 
+def tilted_rate(limit: float) -> Column:
+    """A document's rate from its ``prior``, its ``size`` and its source's ``tilt``."""
+    most = F.log(F.lit(float(limit)) / F.col("prior"))
+    return F.when(F.col("prior") > 0, F.col("prior") * F.exp(F.least(F.col("tilt") * F.col("size"), most))).otherwise(0.0)
+
+
 def balance(docs: DataFrame, targets: DataFrame, limit: float, tolerance: float = 1e-9) -> DataFrame:
-    """The factor of every source, so that its documents' sizes times their rates,
-    ``least(limit, prior * factor)``, add up to its target.
+    """The tilt of every source, so that its documents' sizes times their rates,
+    ``least(limit, prior * exp(tilt * size))``, add up to its target.
 
     ``docs`` has ``source``, ``size`` and ``prior``; ``targets`` has ``source`` and
-    ``target``. The sum is concave in the factor, so Newton steps from 0 rise to
-    the solution without overshooting and end after finitely many.
+    ``target``. The sum rises with the tilt. Newton steps on its logarithm find the
+    target; one that leaves the range still open is replaced by a halving.
     """
-    cells = saved(docs.groupBy("source", "prior").agg(F.sum("size").alias("size")), "mixing-cells")
-    factors = targets.select("source", "target", F.lit(0.0).alias("factor"))
+    cells = saved(docs.where("size > 0 and prior > 0").groupBy("source", "prior", "size").agg(F.count("*").alias("n")), "mixing-cells")
+    scales = cells.groupBy(F.col("source").alias("s")).agg((F.sum(F.col("size") * F.col("n")) / F.sum("n")).alias("scale"))
+    # ``x`` is the tilt for a document of the source's mean size.
+    tilts = targets.join(scales, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        "source", "target", F.coalesce("scale", F.lit(1.0)).alias("scale"), F.lit(0.0).alias("x"),
+        F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
+    taken = F.col("n") * F.col("size") * tilted_rate(limit)
+    free = F.col("prior") * F.exp(F.least(F.col("tilt") * F.col("size"), F.lit(50.0))) < limit
     while True:
-        rate = F.col("prior") * F.col("factor")
-        sums = (cells.withColumnRenamed("source", "of").join(factors, F.col("of").eqNullSafe(F.col("source")))
-                .groupBy("source", "target", "factor")
-                .agg(F.sum(F.least(rate, F.lit(float(limit))) * F.col("size")).alias("taken"),
-                     F.sum(F.when(rate < limit, F.col("prior") * F.col("size")).otherwise(0.0)).alias("slope")))
+        sums = (cells.withColumnRenamed("source", "of").join(tilts, F.col("of").eqNullSafe(F.col("source")))
+                .withColumn("tilt", F.col("x") / F.col("scale"))
+                .groupBy("source", "target", "scale", "x", "low", "high")
+                .agg(F.sum(taken).alias("taken"), F.sum(F.when(free, taken * F.col("size") / F.col("scale")).otherwise(0.0)).alias("slope")))
         gap = F.col("target") - F.col("taken")
-        moves = (gap > tolerance * F.col("target")) & (F.col("slope") > 0)
-        factors = saved(sums.select("source", "target", moves.alias("moved"),
-                                    (F.col("factor") + F.when(moves, gap / F.col("slope")).otherwise(0.0)).alias("factor")),
-                        "mixing-factors")
-        if factors.where("moved").isEmpty():
-            return factors.select("source", "factor")
+        # Where every document has reached the limit, a higher tilt changes nothing.
+        moves = (F.abs(gap) > tolerance * F.col("target")) & ((gap < 0) | (F.col("slope") > 0)) & (F.col("high") - F.col("low") > 1e-14)
+        sums = sums.select("*", moves.alias("moved")).withColumns({
+            "low": F.when(gap > 0, F.col("x")).otherwise(F.col("low")), "high": F.when(gap > 0, F.col("high")).otherwise(F.col("x"))})
+        newton = F.col("x") + F.log(F.col("target") / F.col("taken")) * F.col("taken") / F.greatest("slope", F.lit(1e-300))
+        halved = (F.when(F.col("high") == float("inf"), 2 * F.abs("x") + 1).when(F.col("low") == float("-inf"), -2 * F.abs("x") - 1)
+                  .otherwise((F.col("low") + F.col("high")) / 2))
+        step = F.when((newton > F.col("low")) & (newton < F.col("high")) & (F.abs(newton - F.col("x")) < 10), newton).otherwise(halved)
+        tilts = saved(sums.select("source", "target", "scale", "low", "high", "moved", F.when(F.col("moved"), step).otherwise(F.col("x")).alias("x")),
+                      "mixing-tilts")
+        if tilts.where("moved").isEmpty():
+            # Rounded, as sums over floats differ a little from run to run.
+            return targets.select("source").join(tilts.select(F.col("source").alias("s"), (F.round("x", 12) / F.col("scale")).alias("tilt")),
+                                                 F.col("source").eqNullSafe(F.col("s")), "left").select("source", F.coalesce("tilt", F.lit(0.0)).alias("tilt"))
 
 
 def _rounded(rated: DataFrame) -> DataFrame:
@@ -107,11 +127,11 @@ def mix_sources(docs: DataFrame, *, id: str = "doc_id", text: str = "text", sour
                               (F.lit(1.0) if prior is None else prior.cast("double")).alias("prior")), "mixing-sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(totals, list(weights), limit), "mixing-targets")
-    factors = balance(sized, targets, limit)
-    known = targets.join(factors.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("source").alias("of"), "source_size", "target", "factor")
+    tilts = balance(sized, targets, limit)
+    known = targets.join(tilts.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
+        F.col("source").alias("of"), "source_size", "target", "tilt")
     rated = (sized.join(known, F.col("source").eqNullSafe(F.col("of")))
-             .withColumn("rate", F.least(F.col("prior") * F.col("factor"), F.lit(float(limit)))))
+             .withColumn("rate", tilted_rate(limit)))
     return _rounded(rated).select(F.col("doc").alias(id), "size", "source_size", "target", "copies",
                                   (F.col("copies") * F.col("size")).alias("taken"))
 
