@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from voxframe.llm.pii import find_personal_data, personal_data
+from voxframe.llm.pii import document_personal_data, find_personal_data, personal_data
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -66,3 +67,14 @@ def test_odd_rows(spark):
     got = [(r.kind, len(r.found)) for r in docs.select("kind", personal_data().alias("found")).collect()]
     assert sorted(got) == [(1, 0), (2, 0), (3, 0), (4, 0), (5, 0), (6, 1), (6, 1)]
     assert docs.where(F.lit(False)).select(personal_data()).count() == 0
+
+
+def test_documents_of_a_table(spark, sf001):
+    texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
+    rows = document_personal_data(spark, sf001).collect()
+    assert len(rows) == len(texts) and sum(r.n_email for r in rows) > 9
+    for r in rows:
+        plain = sorted(_by_patterns(texts[r.doc_id] or ""), key=lambda f: (f[1], [*PLAIN].index(f[0])))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(f[0] == k for f in plain) for k in PLAIN]
+        listed = ",".join("%s:%d:%d" % f for f in plain)
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest() and (r.n_disguised or r.spans == listed)

@@ -188,6 +188,10 @@ def personal_data(text: Column | str = "text") -> Column:
     return find(F.col(text) if isinstance(text, str) else text)
 
 
+def _of_kind(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: s["kind"] == kind)
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -199,6 +203,6 @@ def document_personal_data(spark, folder: str) -> DataFrame:
     found = docs.select("doc_id", personal_data().alias("found"))
     plain = F.filter("found", lambda s: s["plain"])
     return found.select(
-        "doc_id", *[F.size(F.filter(plain, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        "doc_id", *[F.size(_of_kind(plain, k)).cast("long").alias(f"n_{k}") for k in KINDS],
         F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("found")).alias("spans"),
         (F.size("found") - F.size(plain)).cast("long").alias("n_disguised"))
