@@ -115,5 +115,5 @@ def test_training_uses_every_example_in_each_epoch(spark, monkeypatch):
     for rows, epochs in ((5003, 10), (170, 15)):
         df = spark.range(rows).select(F.col("id").alias("utt_id"), frames.alias("input_features"), labels.alias("labels"))
         turns.clear()
-        train_ctc_head(df, 2, 0, steps_per_round=2000, eval_every=2000, batch_size=1, width=1)
+        train_ctc_head(df, 2, 0, steps_per_round=2000, eval_every=2000, batch_size=1, width=1, least_steps=600)
         assert turns == Counter((i, e) for i in range(rows) for e in range(epochs))

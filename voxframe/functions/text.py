@@ -34,8 +34,9 @@ def strip_pattern(col: Column | str, pattern: str) -> Column:
 
 
 def lowercase(col: Column | str) -> Column:
-    """Unicode lowercasing (per code point, final sigma handled in context)."""
-    return F.lower(_col(col))
+    """Unicode lowercasing, each code point by itself: a capital sigma becomes the same
+    letter at a word's end as elsewhere, and a dotted capital I a plain i."""
+    return F.lower(F.translate(_col(col), "Σİ", "σi"))
 
 
 def trim_whitespace(col: Column | str) -> Column:

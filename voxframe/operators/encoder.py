@@ -1,4 +1,4 @@
-"""Text-to-label encoding as a Spark ML estimator and model.
+"""Encoding of text and audio as a Spark ML estimator and model.
 
 ``CharacterEncoder`` fits the character vocabulary of a text column under a
 normalisation profile; the fitted ``CharacterEncoderModel`` turns text into
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from voxframe.config import Profile, get_profile
 from voxframe.functions.labels import Vocabulary, encode_labels, vocabulary_from_table
 from voxframe.functions.text import normalize_text
-from voxframe.operators.audio import DEFAULT_FEATURES, FeatureSettings
+from voxframe.operators.audio import DEFAULT_FEATURES, FeatureSettings, extract_features
 from voxframe.operators.vocab import build_vocab
 from voxframe.sources.vocab_io import parse_vocab_json, vocab_to_json
 
@@ -67,7 +67,11 @@ class CharacterEncoder(Estimator, _EncoderParams, DefaultParamsReadable, Default
 
 
 class CharacterEncoderModel(Model, _EncoderParams, DefaultParamsReadable, DefaultParamsWritable):
-    """Encodes normalised text with a fixed vocabulary."""
+    """Encodes normalised text with a fixed vocabulary and, where the table has a column
+    ``audioCol`` of decoded audio, its features under the model's settings."""
+
+    audioCol = Param(Params._dummy(), "audioCol", "column of decoded audio that becomes input_features and input_length",
+                     typeConverter=TypeConverters.toString)
 
     vocabulary = Param(Params._dummy(), "vocabulary", "token to id, as a JSON object",
                        typeConverter=TypeConverters.toString)
@@ -77,7 +81,7 @@ class CharacterEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Defaul
 
     def __init__(self):
         super().__init__()
-        self._setDefault(featureSettings="{}")
+        self._setDefault(featureSettings="{}", audioCol="audio")
 
     @classmethod
     def of(cls, vocab: Vocabulary, inputCol: str = "sentence", outputCol: str = "labels",
@@ -100,4 +104,6 @@ class CharacterEncoderModel(Model, _EncoderParams, DefaultParamsReadable, Defaul
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         text = normalize_text(self.getInputCol(), self.getProfile())
-        return dataset.withColumn(self.getOutputCol(), encode_labels(text, self.getVocabulary()))
+        encoded = dataset.withColumn(self.getOutputCol(), encode_labels(text, self.getVocabulary()))
+        audio = self.getOrDefault(self.audioCol)
+        return extract_features(encoded, audio, self.getFeatureSettings(), drop_audio=False) if audio in dataset.columns else encoded

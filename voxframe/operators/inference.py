@@ -33,12 +33,29 @@ def _batched_scores(model: Callable, frames: list, batch_size: int) -> list:
         padded = np.zeros((*mask.shape, max(frames[i].shape[1] for i in pick)), dtype=np.float32)
         for row, i in enumerate(pick):
             padded[row, : lengths[row], : frames[i].shape[1]] = frames[i]
-        scores = np.asarray(model(padded, mask), dtype=np.float32) if lengths.max() else padded
+        scores = np.asarray(model(padded, mask)) if lengths.max() else padded
         for row, i in enumerate(pick):
             out[i] = scores[row, : lengths[row]]
     return out
 
 
+def _scores(model: Callable, frames: list, batch_size: int | None) -> list:
+    return _batched_scores(model, frames, batch_size) if batch_size else [np.asarray(model(f)) for f in frames]
+
+
+def frame_ids_column(features: Column | str, load_model: Callable[[], Callable], batch_size: int | None = None) -> Column:
+    """Per row, the best id of every frame (the first wins a tie); null features give null.
+    Models are as in :func:`logits_column`, but the wide scores never leave the Python worker."""
+    @F.pandas_udf("array<int>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = load_model()
+        for s in batches:
+            scores = iter(_scores(model, [_as_frames(f) for f in s if f is not None and len(f)], batch_size))
+            yield pd.Series([None if f is None else next(scores).argmax(axis=1).tolist() if len(f) else [] for f in s], dtype=object)
+
+    return run(F.col(features) if isinstance(features, str) else features)
+
+
 def logits_column(features: Column | str, load_model: Callable[[], Callable],
                   batch_size: int | None = None) -> Column:
     """Per row, the model's frame scores for its feature frames; null features give null.
@@ -53,9 +70,8 @@ def logits_column(features: Column | str, load_model: Callable[[], Callable],
         model = load_model()
         for s in batches:
             frames = [_as_frames(f) for f in s if f is not None]
-            scores = iter(_batched_scores(model, frames, batch_size) if batch_size else
-                          (np.asarray(model(f), dtype=np.float32) for f in frames))
-            yield pd.Series([None if f is None else list(next(scores)) for f in s], dtype=object)
+            scores = iter(_scores(model, frames, batch_size))
+            yield pd.Series([None if f is None else list(next(scores).astype(np.float32)) for f in s], dtype=object)
 
     return run(F.col(features) if isinstance(features, str) else features)
 
@@ -71,7 +87,7 @@ CHECKPOINT_OUTPUTS = "array<struct<step: bigint, ids: array<int>, loss: double,
 
 
 def checkpoint_outputs_column(features: Column | str, labels: Column | str, checkpoints: dict,
-                              blank: int) -> Column:
+                              blank: int, batch_size: int | None = None) -> Column:
     """Every checkpoint's verdict on each example, from one pass over the features.
 
     ``checkpoints`` maps a training step to a model loader as in
@@ -91,7 +107,8 @@ def checkpoint_outputs_column(features: Column | str, labels: Column | str, chec
             frames, real = [_as_frames(feats[i]) for i in kept], [real_labels(labs[i]) for i in kept]
             out = [None if f is None else [] for f in feats]
             for step, model in models:
-                scores = [np.asarray(model(f), dtype=np.float64) if len(f) else np.zeros((0, 1)) for f in frames]
+                scores = iter(_scores(model, [f for f in frames if len(f)], batch_size))
+                scores = [next(scores).astype(np.float64) if len(f) else np.zeros((0, 1)) for f in frames]
                 for i, z, lab, loss in zip(kept, scores, real, ctc_losses(scores, real, blank)):
                     out[i].append({"step": int(step), "ids": z.argmax(axis=1).astype(np.int32).tolist(),
                                    "loss": loss, "label_count": len(lab)})

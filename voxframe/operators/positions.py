@@ -1,53 +1,38 @@
 """Global row positions without a single-partition window.
 
-``row_number()`` over an unpartitioned window sends every row to one task. Here
-the order keys are first cut into ranges. The bounds are fetched once and become
-literals, so a row's range depends on its key alone, whatever plan reads it. Rows
-are numbered within their range, and the ranges' row counts give each its offset.
+``row_number()`` over an unpartitioned window sends every row to one task. Here the
+rows are sorted in key ranges, one task each, and saved with their number within the
+range. The ranges' row counts then give each range its offset, found by its number, so
+a row costs the same with eight ranges as with thousands.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxframe.session import new_work_dir
 
-@dataclass
-class Ranges:
-    """Ranges of the order keys: the range of a row, and the rows before each range."""
-
-    number: Column
-    offsets: list[int]
-    rows: int
-
-
-def key_ranges(df: DataFrame, order: list[str], partitions: int | None = None) -> Ranges:
-    """Cut the keys of ``df`` into at most ``partitions`` ranges of like size.
-    The driver gets one key and one count per range."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = df.select(F.struct(*order).alias("key"))
-    firsts = (keys.repartitionByRange(n, "key").groupBy(F.spark_partition_id().alias("part"))
-              .agg(F.min("key").alias("key")).orderBy("part").collect())
-    kind = df.select(*order).schema
-    bounds = [F.struct(*[F.lit(value).cast(field.dataType).alias(field.name)
-                         for value, field in zip(r.key, kind, strict=True)]) for r in firsts[1:]]
-    number = F.lit(0) if not bounds else F.size(F.filter(F.array(*bounds), lambda b: b <= F.struct(*order)))
-    counts = dict(keys.select("key.*").groupBy(number.alias("range")).count().collect())
-    offsets = [0]
-    for k in range(len(bounds) + 1):
-        offsets.append(offsets[-1] + counts.get(k, 0))
-    return Ranges(number, offsets[:-1], offsets[-1])
+#: ``monotonically_increasing_id`` counts rows in its lower bits and partitions above them.
+ROW_BITS = 33
 
 
 def with_position(df: DataFrame, order, out: str = "position", partitions: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ascending ``order`` (nulls first).
 
-    The order must be total (unique keys) for positions to be reproducible.
+    The order must be total (unique keys) for positions to be reproducible. The rows
+    are saved on the shared storage, so later steps neither sort nor sample again.
     """
-    order = [order] if isinstance(order, str) else list(order)
-    ranges = key_ranges(df, order, partitions)
-    offset = F.get(F.array(*[F.lit(n).cast("long") for n in ranges.offsets]), F.col("_range"))
-    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    return df.withColumn("_range", ranges.number).withColumn(out, offset + inside).drop("_range")
+    spark, order = df.sparkSession, [order] if isinstance(order, str) else list(order)
+    n, path = partitions or int(spark.conf.get("spark.sql.shuffle.partitions")), new_work_dir(spark, "positions")
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id())
+    ranged.write.parquet(path)
+    saved = spark.read.schema(ranged.schema).parquet(path).withColumn("_range", F.shiftright("_id", ROW_BITS))
+    offsets, before = [], 0
+    for number, rows in sorted(saved.groupBy("_range").count().collect()):
+        offsets.append((number, before))
+        before += rows
+    # One row per range.
+    offset = F.broadcast(spark.createDataFrame(offsets, "_range long, _offset long"))
+    inside = F.col("_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
+    return saved.join(offset, "_range").withColumn(out, inside + F.col("_offset")).select(*df.columns, out)

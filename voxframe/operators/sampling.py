@@ -6,10 +6,10 @@ physical row order, so results do not depend on partitioning or file order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voxframe.operators.positions import key_ranges, with_position
+from voxframe.operators.positions import with_position
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: str = "utt_id") -> DataFrame:
@@ -40,13 +40,11 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int, key: str = "utt_id
 def row_at(df: DataFrame, index: int, order: str = "utt_id") -> DataFrame:
     """The one row at 0-based ``index`` in ascending ``order``.
 
-    Row counts of key ranges tell which range holds it; only that range is sorted.
-    An index at or beyond the row count raises an error.
+    Only the keys are sorted; the row is then fetched by its key. An index at or
+    beyond the row count raises an error.
     """
-    ranges = key_ranges(df, [order])
-    if not 0 <= index < ranges.rows:
-        raise IndexError(f"row index {index} is out of range for {ranges.rows} rows")
-    held = max(k for k, offset in enumerate(ranges.offsets) if offset <= index)
-    inside = df.where(ranges.number == held).withColumn("_range", F.lit(held))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(order)) - 1 + ranges.offsets[held]
-    return inside.withColumn("_place", place).where(F.col("_place") == index).drop("_range", "_place")
+    keys = with_position(df.select(order), order, "_position")
+    found = keys.where(F.col("_position") == index).select(order).take(1)
+    if not found:
+        raise IndexError(f"row index {index} is out of range for {keys.count()} rows")
+    return df.where(F.col(order).eqNullSafe(F.lit(found[0][0]))).limit(1)

@@ -34,8 +34,6 @@ from voxframe.config import LABEL_IGNORE
 from voxframe.operators.ctc import ctc_forward, length_grouped_batches, logsumexp3
 from voxframe.operators.layout import cores
 
-#: A read-out starts from zero, so few examples are used in more epochs, until it has had this many steps.
-LEAST_STEPS = 600
 ROUND_SCHEMA = "weights array<double>, examples long, loss double, infeasible long"
 
 
@@ -172,7 +170,7 @@ def linear_head(weights: np.ndarray, width: int, symbols: int, encoder: Callable
 def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: int | None = None,
                    steps_per_round: int = 100, eval_every: int = 300, batch_size: int = 8,
                    lr: float = 0.5, seed: int = 42, width: int | None = None,
-                   encoder: Callable | None = None, epochs: int = 10):
+                   encoder: Callable | None = None, epochs: int = 10, least_steps: int = 0):
     """Train the read-out; returns ({step: loader} at every ``eval_every`` steps
     and at the end, [(step, mean training loss per label, infeasible examples)]
     per round).
@@ -181,7 +179,7 @@ def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: i
     A step is one mini-batch in every task. Each round takes as many examples as its
     steps need, going on where the last one stopped, so every example is used once
     per epoch. Training takes ``epochs`` whole epochs, or as many more as make up
-    ``LEAST_STEPS`` steps; ``total_steps``, when given, sets the number of steps instead.
+    ``least_steps`` steps; ``total_steps``, when given, sets the number of steps instead.
     Examples without features or labels are left out.
 
     ``examples`` holds ``utt_id``, ``input_features`` and ``labels`` and should be saved
@@ -196,7 +194,7 @@ def train_ctc_head(examples: DataFrame, symbols: int, blank: int, total_steps: i
     per_step = tasks * batch_size / max(1, rows)
     last = math.inf
     if total_steps is None:
-        last = max(epochs, math.ceil(LEAST_STEPS * per_step))
+        last = max(epochs, math.ceil(least_steps * per_step))
         total_steps = math.ceil(last / per_step)
     step = 0
     while step < total_steps:

@@ -56,7 +56,8 @@ def unmasked_labels(predictions: DataFrame, vocab: L.Vocabulary, key: str = "utt
 
 
 def evaluate_checkpoints(examples: DataFrame, checkpoints: dict, vocab: L.Vocabulary,
-                         features: str = "input_features", labels: str = "labels") -> DataFrame:
+                         features: str = "input_features", labels: str = "labels",
+                         batch_size: int | None = None) -> DataFrame:
     """Score several checkpoints of one model on the same examples.
 
     ``checkpoints`` maps a training step to a loader of the model saved at that
@@ -64,12 +65,12 @@ def evaluate_checkpoints(examples: DataFrame, checkpoints: dict, vocab: L.Vocabu
     checkpoints run in one pass over the features. Per step: rows, WER and CER
     of greedy CTC decoding against the reference labels (sums kept), the
     evaluation loss (mean CTC loss per label) and the count of rows no
-    alignment can explain. Everything is aggregated in one grouping by step.
+    alignment can explain. With ``batch_size`` the models take padded batches. Everything is aggregated in one grouping by step.
     """
     from voxframe.operators.inference import checkpoint_outputs_column
 
     outputs = examples.select(labels, checkpoint_outputs_column(features, labels, checkpoints,
-                                                                vocab.pad_id).alias("_o"))
+                                                                vocab.pad_id, batch_size).alias("_o"))
     per_step = outputs.select(labels, F.explode("_o").alias("_c")).select(
         F.col("_c.step").alias("step"), L.ctc_decode("_c.ids", vocab).alias("hyp"),
         L.decode_labels(labels, vocab).alias("ref"), "_c.loss", "_c.label_count")

@@ -1,6 +1,6 @@
 """Table-level jobs: each takes a SparkSession and a folder of parquet tables
 (``utterances``, ``clips``, ``waveforms``, ``vocab``, ``predictions``,
-``transcripts``, ``eval_history``) and returns a DataFrame.
+``transcripts``, ``eval_history``, ``checkpoints``) and returns a DataFrame.
 
 These are the entry points a scheduler runs. Jobs that save data take ``output``,
 a folder of yours on storage that all executors share, and return what reading the
@@ -340,6 +340,26 @@ def evaluate_transcripts(spark: SparkSession, folder: str, output: str | None =
     return scores.select("run", "pairs", "word_edits", "ref_words", "char_edits", "ref_chars", "wer", "cer")
 
 
+def _phonetic_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs that :func:`evaluate_transcripts` scores."""
+    df = _utterances(spark, folder).where(F.col("locale") == LANGUAGE).select("utt_id", "sentence")
+    refs = corpus.dedupe(df, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
+    return metrics.accepted_pairs(read_table(spark, folder, "transcripts"), refs)
+
+
+def letter_confusions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run, which letters it confuses, drops or adds, and how often."""
+    from voxframe.operators.alignment import letter_confusions as confusions
+    return confusions(in_small_batches(_phonetic_pairs(spark, folder)))
+
+
+def compare_runs(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """For every two runs, the difference of their word error rates on common clips and
+    its 95 % interval."""
+    from voxframe.operators.comparison import compare_runs as compare
+    return compare(_phonetic_pairs(spark, folder), seed)
+
+
 def pair_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Test-split references paired with one run's hypotheses ('' when missing)."""
     df = _utterances(spark, folder)
@@ -633,6 +653,40 @@ def write_metrics(spark: SparkSession, folder: str, output: str | None = None) -
     return metrics_io.read_metrics(spark, path)
 
 
+def encode_with_preprocessor(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Decoded clips and their sentences, encoded by a saved bundle alone: the vocabulary,
+    a profile with word-final devoicing, and features of 40 mel filters."""
+    from voxframe.operators.audio import FeatureSettings
+    from voxframe.sources import preprocessor
+    path = _run_folder(spark, "encode_with_preprocessor", output)
+    preprocessor.save_preprocessor(read_table(spark, folder, "vocab"), path, FeatureSettings(feature_size=40), PHONETIC_DEVOICED)
+    heard = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
+    clips = heard.join(_clips_once(spark, folder, "utt_id", "sentence"), "utt_id")
+    return preprocessor.load_preprocessor(spark, path).transform(clips).select("utt_id", "input_features", "input_length", "labels")
+
+
+def prepare_training_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save everything a training run reads (corpus, vocabulary, preprocessor, examples and
+    rejected clips) as one new version, and list it."""
+    from voxframe.plans.training_run import save_training_run
+    out = _run_folder(spark, "prepare_training_run", output)
+    return save_training_run(_utterances(spark, folder), read_table(spark, folder, "clips"), out, config.BASIC, LANGUAGE)
+
+
+def compact_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The evaluation history merged into few files: rows, runs and files before and after."""
+    from voxframe.sources import metrics_io
+    path = _kept_folder(spark, "compact_metrics", output) + "/history"
+    metrics_io.write_metrics(read_table(spark, folder, "eval_history"), path)
+    places = {"before": path, "after": metrics_io.compact_metrics(spark, path)}
+    rows = []
+    for version, place in places.items():
+        stored = spark.read.schema(metrics_io.HISTORY_SCHEMA).parquet(place)
+        counts = metrics.latest_per_step(stored).agg(F.count("*"), F.countDistinct("run")).first()
+        rows.append((version, *counts, len(stored.inputFiles()), place))
+    return spark.createDataFrame(rows, "version string, rows long, runs long, files long, location string")
+
+
 # ---------------------------------------------------------------- streaming
 #
 # Each job reads its input table as a stream, runs until it has caught up with
@@ -693,26 +747,53 @@ def stream_best_metrics(spark: SparkSession, folder: str, output: str | None = N
     return M.read_best(spark, f"{out}/best")
 
 
-# ------------------------------------------------------ models you supply
+# ------------------------------------------------------------ acoustic models
 #
-# These jobs take the acoustic model as an argument: a loader returning a
-# function from a (frames, 160) feature array to (frames', vocabulary) scores,
-# or, for several checkpoints of one training run, a dict from the training
-# step to such a loader.
-
-def predict_logits(spark: SparkSession, folder: str, load_model, batch_size: int | None = None) -> DataFrame:
-    """The model's frame scores for every decoded clip, featurised at 16 kHz; with
-    ``batch_size`` the model gets padded batches and their mask."""
+# These jobs run the models saved in the ``checkpoints`` table. Yours go in as an
+# argument: a loader returning a function from a (frames, 160) feature array to
+# (frames', vocabulary) scores, or, for several checkpoints of one training run, a dict
+# from the training step to such a loader.
+
+MODEL_BATCH = 16
+
+
+def _saved_models(spark: SparkSession, folder: str, names: list[str] | None = None):
+    from voxframe.operators.acoustic import load_models
+    return load_models(read_table(spark, folder, "checkpoints"), names)
+
+
+def transcribe_clips(spark: SparkSession, folder: str, checkpoint: str = "ft-s1800", batch_size: int = MODEL_BATCH) -> DataFrame:
+    """Every stored audio file transcribed by a saved acoustic model, in padded batches;
+    files that don't decode are kept with the reason."""
+    from voxframe.functions.labels import ctc_decode as decode
+    from voxframe.operators.acoustic import loader
+    from voxframe.operators.audio import clip_features_column, file_name
+    from voxframe.operators.inference import frame_ids_column
+    model = loader(_saved_models(spark, folder, [checkpoint])[checkpoint][1])
+    clips = _spread(read_table(spark, folder, "clips").select(file_name("path").alias("file_name"), "content"), "file_name")
+    heard = clips.select("file_name", clip_features_column("content").alias("f")).select("file_name", "f.*")
+    ids = heard.select("file_name", "input_length", frame_ids_column("input_features", model, batch_size).alias("ids"), "error")
+    return ids.select("file_name", "input_length", decode("ids", _vocabulary(spark, folder)).alias("text"), "error")
+
+
+def predict_logits(spark: SparkSession, folder: str, load_model=None, batch_size: int | None = None) -> DataFrame:
+    """The frame scores for every decoded clip, featurised at 16 kHz, of the newest saved
+    model or of yours; with ``batch_size`` that gets padded batches and their mask."""
+    from voxframe.operators.acoustic import loader
     from voxframe.operators.audio import extract_features as featurise
     from voxframe.operators.inference import predict_logits as predict
+    if load_model is None:
+        load_model = loader(max(_saved_models(spark, folder).values(), key=lambda m: m[0])[1])
+        batch_size = batch_size or MODEL_BATCH
     w = _spread(_waveforms(spark, folder).where(F.col("audio").isNotNull()))
     examples = featurise(w).select("utt_id", "input_features", "input_length")
     return predict(examples, load_model, batch_size=batch_size).select("utt_id", "input_length", "logits")
 
 
-def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, run: str,
-                         output: str | None = None) -> DataFrame:
-    """Score each checkpoint of a run on the evaluation split and log the results.
+def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict | None = None, run: str = "saved-checkpoints",
+                         output: str | None = None, batch_size: int | None = None) -> DataFrame:
+    """Score each checkpoint of a run on the evaluation split and log the results: by
+    default the saved models with an output layer.
 
     The evaluation split (validation when present, else test) of the phonetic
     hy-AM corpus is turned into examples from the stored clips; every
@@ -720,6 +801,7 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
     loss and infeasible rows. The results are also upserted into an
     evaluation history (run, step, wer, cer, loss, evaluated_at).
     """
+    from voxframe.operators.acoustic import loader
     from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
     from voxframe.plans.examples import prepare_examples as examples
     from voxframe.sources import metrics_io
@@ -728,7 +810,11 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
     rows = corpus.eval_split(rows.select("utt_id", "split", "path", "sentence"))
     rows = corpus.dedupe(rows, "utt_id").withColumn("sentence", T.normalize_text("sentence", config.PHONETIC))
     vocab = _vocabulary(spark, folder)
-    scores = evaluate(examples(_large_rows(rows), read_table(spark, folder, "clips"), vocab), checkpoints, vocab)
+    if checkpoints is None:
+        checkpoints = {step: loader(m) for step, m in _saved_models(spark, folder).values() if "lm_head" in m.modules}
+        batch_size = batch_size or MODEL_BATCH
+    scores = evaluate(examples(_large_rows(rows), read_table(spark, folder, "clips"), vocab), checkpoints, vocab,
+                      batch_size=batch_size)
     scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")
     metrics_io.write_metrics(metrics_io.metrics_from_scores(scores, run), f"{output or out}/history")
@@ -741,35 +827,47 @@ def evaluate_checkpoints(spark: SparkSession, folder: str, checkpoints: dict, ru
 def fine_tune_ctc(spark: SparkSession, folder: str, total_steps: int | None = None, steps_per_round: int = 100,
                   eval_every: int = 300, batch_size: int = 8, lr: float = 0.5, seed: int = 42,
                   encoder=None, width: int | None = None, output: str | None = None,
-                  epochs: int = 10) -> DataFrame:
+                  epochs: int = 10, least_steps: int = 600) -> DataFrame:
     """Train a CTC output layer on the phonetic corpus's training split and
     evaluate it on the test split every ``eval_every`` steps.
 
     Examples (log-mel features of the stored clips and label ids) are built
     once and saved; each training round is one Spark job of local SGD in every
     task followed by parameter averaging (see
-    :mod:`voxframe.operators.training`). Training takes at least ``epochs`` whole
-    epochs unless ``total_steps`` sets its length. ``encoder``, when given, is a loader of
-    a frozen feature encoder whose outputs have ``width`` values per frame.
+    :mod:`voxframe.operators.training`). Training takes ``epochs`` whole
+    epochs, or with few examples as many as make up ``least_steps`` steps, unless
+    ``total_steps`` sets its length. The layer reads the frozen pretrained
+    encoder among the saved models, or yours: ``encoder`` is a loader of one whose
+    outputs have ``width`` values per frame.
     The evaluation results are upserted into an evaluation history. Columns:
     run, step, train_loss, infeasible (training draws no alignment fits),
     eval_rows, wer, cer, loss (infinite when some test row cannot be aligned, as
     in :func:`voxframe.operators.ctc.mean_ctc_loss`), eval_infeasible.
     """
+    from voxframe.operators.acoustic import loader
+    from voxframe.operators.inference import logits_column
     from voxframe.operators.training import train_ctc_head
     from voxframe.plans.evaluate import evaluate_checkpoints as evaluate
     from voxframe.plans.examples import prepare_examples as examples_of
     from voxframe.sources import metrics_io
+    encoder_batch = None
+    if encoder is None:
+        pretrained = _saved_models(spark, folder, ["pretrained"])["pretrained"][1]
+        encoder, width = loader(pretrained.encode), len(pretrained.modules["feature_projection"][1])
+        encoder_batch = MODEL_BATCH
     out = _run_folder(spark, "fine_tune_ctc", output)
     run = f"ctc-head-seed{seed}"
     vocab = _vocabulary(spark, folder)
     symbols = max(vocab.token_to_id.values()) + 1
     rows = prepare.prepare_corpus(_utterances(spark, folder), config.PHONETIC, LANGUAGE)
-    examples_of(_large_rows(rows), read_table(spark, folder, "clips"), vocab).write.parquet(f"{out}/examples")
+    # The encoder stays as it is, so its outputs are saved once instead of computed in every epoch.
+    encoded = logits_column("input_features", encoder, batch_size=encoder_batch)
+    (examples_of(_large_rows(rows), read_table(spark, folder, "clips"), vocab).withColumn("input_features", encoded)
+     .write.parquet(f"{out}/examples"))
     examples = _large_rows(spark.read.parquet(f"{out}/examples"))
     checkpoints, log = train_ctc_head(
         examples.where(F.col("split") != "test"), symbols, vocab.pad_id, total_steps, steps_per_round,
-        eval_every, batch_size, lr, seed, width, encoder, epochs)
+        eval_every, batch_size, lr, seed, width, epochs=epochs, least_steps=least_steps)
     scores = evaluate(examples.where(F.col("split") == "test"), checkpoints, vocab)
     scores.write.parquet(f"{out}/scores")
     scores = spark.read.parquet(f"{out}/scores")

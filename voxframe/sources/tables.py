@@ -20,6 +20,9 @@ SCHEMAS = {
     "predictions": "utt_id bigint, logits array<array<float>>, labels array<int>",
     "transcripts": "utt_id bigint, run string, hyp string",
     "eval_history": "run string, step bigint, wer double, cer double, loss double, evaluated_at timestamp",
+    "checkpoints": (
+        "tensor_id bigint, checkpoint string, step bigint, module string, weight array<array<float>>, bias array<float>"
+    ),
 }
 
 
