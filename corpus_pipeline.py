@@ -28,9 +28,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_language", predicted_language(model))
-    clear = (F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.lead") >= CLEAR_LEAD)
-    return found.where(clear).select(docs.columns)
+    found = docs.select(F.struct(*docs.columns).alias("doc"), predicted_language(model).alias("language"))
+    clear = (F.col("language.lang_pred") != UNDETERMINED) & (F.col("language.lead") >= CLEAR_LEAD)
+    return found.where(clear).select("doc.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
