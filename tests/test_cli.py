@@ -11,7 +11,7 @@ from voxframe.__main__ import job_names, main
 def test_runner_lists_jobs_that_need_only_tables():
     names = job_names()
     assert "evaluate_transcripts" in names and "build_vocab" in names
-    assert "predict_logits" not in names and "evaluate_checkpoints" not in names
+    assert "predict_logits" in names and "evaluate_checkpoints" in names and "read_table" not in names
 
 
 def test_runner_writes_a_result(spark, sf001):
