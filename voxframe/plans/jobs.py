@@ -476,6 +476,23 @@ def mean_ctc_loss(spark: SparkSession, folder: str) -> DataFrame:
     return mean_loss(ctc_loss(spark, folder))
 
 
+def align_words(spark: SparkSession, folder: str) -> DataFrame:
+    """When each word of the reference labels is spoken and how well it fits the audio."""
+    from voxframe.operators.word_times import align_words as align
+    return align(_spread(_predictions(spark, folder)), _vocabulary(spark, folder))
+
+
+def decode_with_language_model(spark: SparkSession, folder: str, weight: float = 0.5) -> DataFrame:
+    """Recogniser output decoded with a language model of the training sentences."""
+    from voxframe.functions.labels import decode_labels as decode, encode_labels as encode
+    from voxframe.operators import language_decoding
+    vocab = _vocabulary(spark, folder)
+    sentences = _phonetic_corpus(spark, folder).where(F.col("split") == "train")
+    model = language_decoding.fit_language_model(sentences.select(encode("sentence", vocab).alias("labels")), vocab)
+    found = language_decoding.decode_with_language_model(_spread(_predictions(spark, folder)), model, vocab, weight)
+    return found.select("utt_id", "ids", decode("ids", vocab).alias("text"), "acoustic", "language", "score")
+
+
 # ----------------------------------------------------------------- batching
 
 def _prediction_lengths(spark, folder) -> DataFrame:
