@@ -91,3 +91,13 @@ def test_unrelated_texts_that_share_an_id_stay(spark):
     docs = spark.createDataFrame([(5, river), (5, stars), (5, stars), (2, river), (9, stars), (7, bread), (7, river), (2, bread)],
                                  "doc_id long, text string")
     assert sorted(keep_one_of_each(docs).collect()) == [(2, bread), (2, river), (5, stars)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_groups_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 7} of a few") for i in range(40)], "doc_id long, text string")
+    plan = _plan(near_duplicates(docs))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

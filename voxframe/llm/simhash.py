@@ -10,6 +10,7 @@ an equality join followed by a bit count finds them all.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,20 +60,16 @@ def fingerprint(text: Column | str, shingle: int = 4) -> Column:
     return hashed(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")).cast("binary"))
 
 
-def _variants(distance: int) -> Column:
-    """All index keys of column ``fp``: each segment with each of its bits
-    blanked, tagged with the position of that bit."""
-    def mask(bits: int) -> Column:
-        return F.lit((bits + (1 << 63)) % (1 << 64) - (1 << 63)).cast("long")
-
+def _keyed(prints: DataFrame, distance: int) -> DataFrame:
+    """Every row once for each index ``key`` of its ``fp``: each segment with each of
+    its bits blanked, tagged with the position of that bit."""
     segments = distance // 2 + 1
     edges = [BITS * s // segments for s in range(segments + 1)]
-    keys = []
-    for low, high in zip(edges, edges[1:], strict=False):
-        part = F.shiftrightunsigned("fp", low).bitwiseAND(mask((1 << high - low) - 1))
-        keys += [F.struct(F.lit(p).alias("bit"), part.bitwiseAND(mask(~(1 << p - low))).alias("rest"))
-                 for p in range(low, high)]
-    return F.explode(F.array(*keys))
+    masks = [(1 << high) - (1 << low) & ~(1 << p) for low, high in pairwise(edges) for p in range(low, high)]
+    # One constant array: code for every single key would take the planner much memory.
+    masks = F.array(*(F.lit(m - (m >> BITS - 1 << BITS)).cast("long") for m in masks))
+    return (prints.select("*", F.posexplode(masks).alias("bit", "mask"))
+            .select(*prints.columns, F.struct("bit", F.col("fp").bitwiseAND(F.col("mask")).alias("rest")).alias("key")))
 
 
 def _near(a: str, b: str, distance: int) -> Column:
@@ -94,29 +91,31 @@ def link_fingerprints(prints: DataFrame, distance: int = 4) -> DataFrame:
     to its heaviest fingerprint only. What is left are keys that hold several
     groups; there, members outside the largest group are compared with all.
     That still finds every link between two groups, as one end lies outside.
+
+    All joins are merges. Their sides grow with the documents, and broadcast they would
+    be held in the driver's memory, several at a time.
     """
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = prints.repartition(tasks, "fp").select("fp", "weight", _variants(distance).alias("key"))
+    keyed = _keyed(prints.select("fp", "weight").repartition(tasks, "fp"), distance)
     hubs = (keyed.groupBy("key").agg(F.max(F.struct("weight", "fp")).alias("hub"), F.count("*").alias("n"),
                                      F.bit_or("fp").bitwiseXOR(F.bit_and("fp")).alias("differing"))
             .where(_may_hold_links(distance)).select("key", F.col("hub.fp").alias("hub")))
-    near = keyed.join(hubs, "key").where("fp != hub").where(_near("fp", "hub", distance))
+    near = keyed.join(hubs.hint("merge"), "key").where("fp != hub").where(_near("fp", "hub", distance))
     first = connected_components(near.select(F.col("fp").alias("a"), F.col("hub").alias("b")))
 
-    grouped = saved(prints.join(first.withColumnRenamed("node", "fp"), "fp", "left")
+    grouped = saved(prints.join(first.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
                     .select("fp", F.coalesce("root", "fp").alias("part")), "simhash-groups")
-    keyed = (grouped.repartition(tasks, "fp").select("fp", "part", _variants(distance).alias("key"))
-             .repartition("key"))
+    keyed = _keyed(grouped.repartition(tasks, "fp"), distance).repartition("key")
     mixed = (keyed.groupBy("key", "part")
              .agg(F.count("*").alias("size"), F.bit_or("fp").alias("any"), F.bit_and("fp").alias("all"))
              .groupBy("key").agg(F.max_by("part", "size").alias("largest"), F.count("*").alias("parts"),
                                  F.sum("size").alias("n"), F.bit_or("any").bitwiseXOR(F.bit_and("all")).alias("differing"))
              .where("parts > 1").where(_may_hold_links(distance)).select("key", "largest"))
-    mixed = keyed.join(mixed, "key")
+    mixed = keyed.join(mixed.hint("merge"), "key")
     other = mixed.where("part != largest").select("key", F.col("fp").alias("fp2"), F.col("part").alias("part2"))
-    across = mixed.join(other, (mixed.key == other.key) & (F.col("part") != F.col("part2")) & _near("fp", "fp2", distance))
+    across = mixed.join(other.hint("merge"), (mixed.key == other.key) & (F.col("part") != F.col("part2")) & _near("fp", "fp2", distance))
     second = connected_components(across.select(F.col("part").alias("a"), F.col("part2").alias("b")))
-    merged = grouped.join(second.withColumnRenamed("node", "part"), "part", "left")
+    merged = grouped.join(second.withColumnRenamed("node", "part").hint("merge"), "part", "left")
     return merged.select(F.col("fp").alias("node"), F.coalesce("root", "part").alias("root")).where("node != root")
 
 
@@ -125,11 +124,11 @@ def _members(docs: DataFrame, id: str, text: str, shingle: int, distance: int) -
     hashed = saved(in_small_batches(docs).select(F.col(id).alias("doc"), fingerprint(text, shingle).alias("fp")), "simhash")
     prints = saved(hashed.groupBy("fp").agg(F.count("*").alias("weight"), F.min("doc").alias("doc")), "simhash-distinct")
     links = link_fingerprints(prints.select("fp", "weight"), distance)
-    rooted = saved(prints.join(links.withColumnRenamed("node", "fp"), "fp", "left")
+    rooted = saved(prints.join(links.withColumnRenamed("node", "fp").hint("merge"), "fp", "left")
                    .select("fp", "doc", F.coalesce("root", "fp").alias("root")), "simhash-roots")
     least = rooted.groupBy("root").agg(F.min("doc").alias("component_id"))
-    named = rooted.join(least, "root").select("fp", "component_id", "root")
-    return hashed.join(named, "fp").select(F.col("doc").alias(id), "fp", "component_id", "root")
+    named = rooted.join(least.hint("merge"), "root").select("fp", "component_id", "root")
+    return hashed.join(named.hint("merge"), "fp").select(F.col("doc").alias(id), "fp", "component_id", "root")
 
 
 def near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 4,
@@ -154,7 +153,7 @@ def keep_one_of_each(docs: DataFrame, *, id: str = "doc_id", text: str = "text",
     found = saved(shares.groupBy(id).agg(F.min("component_id").alias("component_id"), F.sum("n").alias("n")), "simhash-ids")
     gone = found.where((F.col(id) != F.col("component_id")) | (F.col("n") > 1)).select(id)
     # Saved, so that Spark knows how few repeated ids there are and doesn't move the texts for them.
-    again = saved(shares.where(F.col(id) == F.col("component_id")).join(found.where("n > 1").select(id), id, "left_semi")
+    again = saved(shares.where(F.col(id) == F.col("component_id")).join(found.where("n > 1").select(id).hint("merge"), id, "left_semi")
                   .select(id, "_fp"), "simhash-repeated")
     repeated = docs.join(again.select(id), id, "left_semi").withColumn("_fp", fingerprint(text, shingle))
     return docs.join(gone, id, "left_anti").select(docs.columns).unionByName(
