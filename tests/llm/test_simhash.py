@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from voxframe.llm.components import _stars
 from voxframe.llm.simhash import keep_one_of_each, link_fingerprints, near_duplicates
 
 
@@ -101,3 +102,11 @@ def test_groups_are_not_broadcast(spark):
     docs = spark.createDataFrame([(i, f"text number {i % 7} of a few") for i in range(40)], "doc_id long, text string")
     plan = _plan(near_duplicates(docs))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_component_links_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([(i + 1, i) for i in range(40)], "a long, b long").write.parquet(f"{tmp_path}/links")
+    stars = _stars(spark.read.parquet(f"{tmp_path}/links"))
+    stars.collect()
+    plan = _plan(stars)
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

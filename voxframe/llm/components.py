@@ -10,13 +10,15 @@ from voxframe.llm.storage import saved
 
 def _stars(links: DataFrame) -> DataFrame:
     """One contraction: hang every larger neighbour on the smallest one, then
-    every smaller neighbour too. Components stay as they are; paths get shorter."""
+    every smaller neighbour too. Components stay as they are; paths get shorter.
+
+    The joins are merges: broadcasts in every round would pile up in the driver's memory."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
-    large = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
+    large = (both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
              .where("a > b").distinct())
     least = large.groupBy("a").agg(F.min("b").alias("root"))
-    return (large.join(least, "a")
+    return (large.join(least.hint("merge"), "a")
             .select(F.explode(F.array(F.struct("a", F.col("root").alias("b")),
                                       F.struct(F.col("b").alias("a"), F.col("root").alias("b")))).alias("l"))
             .select("l.*").where("a > b").distinct())
