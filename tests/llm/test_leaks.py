@@ -77,6 +77,14 @@ def test_words_new_to_the_benchmark_are_related(spark):
     assert [m.item_id for m in asked.select(leaks([index]).alias("m")).first().m] == [2]
 
 
+def test_the_latent_space_takes_in_the_whole_corpus(spark):
+    # Six million characters, and invented words that occur in five documents each.
+    docs = spark.range(1000).selectExpr("id as doc_id", "concat('rare', id % 200, ' ', repeat('plain ', 1000)) as text")
+    benchmark = spark.createDataFrame([(1, "a plain item of a few more words than five")], "item_id long, text string")
+    index, = fit_leak_indexes(docs, benchmark)
+    assert all(f"rare{i}" in index.vocabulary for i in range(200))
+
+
 def test_other_documents_do_not_change_what_is_found(spark):
     rng = random.Random(4)
     texts, _ = _texts(rng, 60)

@@ -1,6 +1,6 @@
 """Find benchmark items inside training documents, also paraphrased ones.
 
-Passages of the corpus and of the benchmark become TF-IDF vectors, with document
+All passages of the corpus and of the benchmark become TF-IDF vectors, with document
 frequencies counted over the whole corpus. A randomised singular value decomposition
 (Halko, Martinsson and Tropp, SIAM Review 2011) gives a small latent space, in which
 words that a paraphrase brings in lie close to those they stand for. Every document
@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +32,13 @@ WORDS = re.compile(r"\w+").findall
 PASSAGE, DOC_STEP, ITEM_STEP = 16, 8, 4
 #: Items with fewer words have no passage to compare and must occur word for word.
 SHORTEST = 5
-#: The latent space takes in corpus words that occur so often in the passages it is fitted on.
-KNOWN_FROM = 3
+#: The latent space takes in corpus words that occur in so many documents, and at least in one for
+#: every so many words of the corpus. So there are never more of them than that, however large it is.
+KNOWN_FROM, RAREST = 3, 220_000
+#: Distinct words that a task counts before it passes them on.
+COUNTED = 1 << 20
+#: Rows of the latent space that are added up together.
+SLICE = 1024
 #: Words that stand for the answer when the benchmark has no answer column.
 ANSWER_WORDS = 8
 #: Items searched at once. All blocks share one latent space.
@@ -167,23 +172,31 @@ class LeakIndex:
         return found
 
 
-def _document_frequencies(docs: DataFrame, text: str, vocabulary: dict[str, int]) -> tuple[np.ndarray, int]:
-    """In how many documents each word occurs, over all documents."""
+def _word_counts(docs: DataFrame, text: str) -> DataFrame:
+    """In how many ``documents`` each ``word`` occurs. The empty word stands for all
+    documents, and only there ``words`` tells how many words they have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known, documents = np.zeros(len(vocabulary) + 1, dtype=np.int64), frozenset(vocabulary), 0
+        counts: Counter[str] = Counter()
+        total = documents = 0
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([*counts, ""], pa.string()), pa.array([*counts.values(), documents], pa.int64()),
+                                               pa.array([0] * len(counts) + [total], pa.int64())], ["word", "documents", "words"])
+
         for batch in batches:
-            documents += len(batch)
             for value in batch.column("t"):
-                total[[vocabulary[w] for w in known.intersection(WORDS(value.as_py().lower()))]] += 1
-        total[-1] = documents
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["word", "n"])
+                words = WORDS(value.as_py().lower())
+                counts.update({*words})
+                total, documents = total + len(words), documents + 1
+            if len(counts) >= COUNTED:
+                yield counted()
+                counts.clear()
+                total = documents = 0
+        yield counted()
 
-    counted = (docs.select(F.coalesce(F.col(text), F.lit("")).alias("t")).mapInArrow(count, "word int, n long")
-               .groupBy("word").agg(F.sum("n").alias("n")).toPandas())
-    total = np.zeros(len(vocabulary) + 1, dtype=np.int64)
-    total[counted["word"]] = counted["n"]
-    return total[:-1], int(total[-1])
+    return (docs.select(F.coalesce(F.col(text), F.lit("")).alias("t")).mapInArrow(count, "word string, documents long, words long")
+            .groupBy("word").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")))
 
 
 def latent_space(passages: DataFrame, words: int, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
@@ -197,24 +210,32 @@ def latent_space(passages: DataFrame, words: int, weights: np.ndarray, rank: int
     def times(block: np.ndarray) -> np.ndarray:
         weighted = (block * weights[:, None]).astype(np.float32)
 
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out = np.zeros_like(weighted)
             for batch in batches:
-                lengths = batch["words"].map(len).to_numpy()
-                ids = np.concatenate([*batch["words"], np.zeros(0, dtype=np.int32)]).astype(np.int64)
+                passages = batch.column("words")
+                lengths, ids = passages.value_lengths().to_numpy(zero_copy_only=False), passages.flatten().to_numpy()
                 if len(ids):
                     # One row per passage, then back to every word that it has.
-                    of = np.repeat(np.arange(len(lengths)), lengths)
-                    sums = np.add.reduceat(weighted[ids], np.concatenate(([0], np.cumsum(lengths[lengths > 0])[:-1])))
-                    spread, order = sums[np.unique(of, return_inverse=True)[1]], np.argsort(ids, kind="stable")
+                    lengths = lengths[lengths > 0]
+                    sums = np.add.reduceat(weighted[ids], np.cumsum(lengths) - lengths)
+                    order = np.argsort(ids.astype(np.min_scalar_type(words)), kind="stable")
                     used, first = np.unique(ids[order], return_index=True)
-                    out[used] += np.add.reduceat(spread[order], first)
-            used = np.abs(out).sum(axis=1).nonzero()[0]
-            yield pd.DataFrame({"words": [used.astype(np.int32).tobytes()], "rows": [out[used].tobytes()]})
+                    out[used] += np.add.reduceat(sums[np.repeat(np.arange(len(lengths)), lengths)[order]], first)
+            for at in range(0, words, SLICE):
+                if out[at:at + SLICE].any():
+                    yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([out[at:at + SLICE].tobytes()])], ["at", "rows"])
 
-        total = np.zeros(block.shape)
-        for r in passages.mapInPandas(multiply, "words binary, rows binary").toLocalIterator():
-            total[np.frombuffer(r.words, dtype=np.int32)] += np.frombuffer(r.rows, dtype=np.float32).reshape(-1, block.shape[1])
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums: dict[int, np.ndarray] = {}
+            for batch in batches:
+                for at, rows in zip(batch.column("at").to_pylist(), batch.column("rows"), strict=True):
+                    sums[at] = sums.get(at, 0) + np.frombuffer(rows.as_py(), dtype=np.float32).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["at", "rows"])
+
+        total, form = np.zeros(block.shape), "at int, rows binary"
+        for r in passages.mapInArrow(multiply, form).repartition("at").mapInArrow(add, form).collect():
+            total[r.at:r.at + SLICE] = np.frombuffer(r.rows).reshape(-1, block.shape[1])
         return total * weights[:, None]
 
     for _ in range(rounds):
@@ -225,26 +246,38 @@ def latent_space(passages: DataFrame, words: int, weights: np.ndarray, rank: int
     return (sketch @ vectors[:, best] / np.sqrt(values[best])).astype(np.float32)
 
 
-def _corpus_passages(docs: DataFrame, text: str, characters: int) -> DataFrame:
-    """``words`` of the passages of about ``characters`` of text: whole documents chosen by
-    a hash of their text, equal ones once."""
-    texts = docs.select(F.col(text).alias("t")).where("t is not null")
-    share = characters / max(1, texts.agg(F.sum(F.length("t"))).first()[0] or 0)
-    chosen = texts.where(F.pmod(F.xxhash64("t"), F.lit(1_000_003)) < min(1.0, share) * 1_000_003).distinct()
+def _corpus_passages(docs: DataFrame, text: str, vocabulary: dict[str, int]) -> DataFrame:
+    """``words`` of every passage of every document, as ids; those not in the vocabulary are left out."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids: list[np.ndarray] = []
+        lengths: list[np.ndarray] = []
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def passages() -> pa.RecordBatch:
+            ends = np.cumsum(np.concatenate(([0], *lengths)), dtype=np.int32)
+            words = np.concatenate((np.zeros(0, dtype=np.int32), *ids))
+            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(words))], ["words"])
+
+        size = 0
         for batch in batches:
-            for value in batch["t"]:
-                words = WORDS(value.lower())
-                yield pd.DataFrame({"words": [words[at:at + PASSAGE] for at in range(0, len(words), PASSAGE)]}, dtype=object)
+            for value in batch.column("t"):
+                if words := WORDS(value.as_py().lower()):
+                    found = np.fromiter(map(vocabulary.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+                    ids.append(found[found >= 0])
+                    lengths.append(np.add.reduceat(found >= 0, np.arange(0, len(found), PASSAGE), dtype=np.int32))
+                    size += len(words)
+                if size >= TOGETHER:
+                    yield passages()
+                    ids, lengths, size = [], [], 0
+        yield passages()
 
-    return saved(chosen.mapInPandas(cut, "words array<string>"), "leak-passages")
+    return docs.select(F.col(text).alias("t")).where("t is not null").mapInArrow(cut, "words array<int>")
 
 
 def fit_leak_indexes(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
-                     item: str = "text", answer: str | None = None, rank: int = 48, fitted_on: int = 4_000_000) -> list[LeakIndex]:
-    """One index per block of benchmark items, all in one latent space. That is fitted on the
-    benchmark's passages and about ``fitted_on`` characters of the corpus.
+                     item: str = "text", answer: str | None = None, rank: int = 48) -> list[LeakIndex]:
+    """One index per block of benchmark items, all in one latent space. That is fitted on
+    all passages of the benchmark and of the corpus.
 
     Null items and those without a word are left out. Without an ``answer`` column the last
     words of an item stand for its answer. Items under ``SHORTEST`` words must occur word for
@@ -257,21 +290,19 @@ def fit_leak_indexes(docs: DataFrame, benchmark: DataFrame, *, text: str = "text
     if not every:
         return []
     own = sorted({w for _, words, told in every for w in words + told})
-    corpus = _corpus_passages(docs, text, fitted_on)
-    common = corpus.select(F.explode("words").alias("word")).groupBy("word").count().where(F.col("count") >= KNOWN_FROM)
-    more = sorted({r.word for r in common.select("word").collect()} - {*own})
-    vocabulary = {w: i for i, w in enumerate(own + more)}
-    frequency, documents = _document_frequencies(docs, text, vocabulary)
+    counts = saved(_word_counts(docs, text), "leak-words")
+    documents, size = counts.where("word = ''").select("documents", "words").first() or (0, 0)
+    wanted = F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in own], "word string"))
+    known = {r.word: r.documents for part in (counts.join(wanted, "word", "left_semi"),
+                                              counts.where((F.col("word") != "") & (F.col("documents") >= max(KNOWN_FROM, size / RAREST))))
+             for r in part.collect()}
+    vocabulary = {w: i for i, w in enumerate(own + sorted({*known} - {*own}))}
+    frequency = np.array([known.get(w, 0) for w in vocabulary])
     weights = np.log((documents + 1) / (frequency + 1)) + 0.01
     ids = lambda words: np.array([vocabulary[w] for w in words], dtype=np.int32)
     cut = [words[s:s + PASSAGE].tolist() for words in (ids(w) for _, w, _ in every) for s in _passage_starts(len(words), ITEM_STEP)]
     asked = docs.sparkSession.createDataFrame([(w,) for w in cut], "words array<int>").repartition(4)
-
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"words": [[vocabulary[w] for w in words if w in vocabulary] for words in batch["words"]]}, dtype=object)
-
-    passages = saved(corpus.mapInPandas(numbered, "words array<int>").unionByName(asked), "leak-vectors")
+    passages = saved(_corpus_passages(docs, text, vocabulary).unionByName(asked), "leak-passages")
     # With a direction for every few passages, near copies of one would be set apart.
     rank = min(rank, max(1, passages.count() // 8))
     latent = latent_space(passages, len(vocabulary), weights, rank)
