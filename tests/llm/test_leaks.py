@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from voxframe.llm.leaks import WORDS, benchmark_leaks, common_in_order, fit_leak_indexes, latent_space, leaks
+from voxframe.llm.leaks import WORDS, _row_sums, _split_words, benchmark_leaks, common_in_order, fit_leak_indexes, latent_space, leaks
 
 
 def test_finds_every_contained_item(spark, sf001):
@@ -97,6 +97,31 @@ def test_other_documents_do_not_change_what_is_found(spark):
     assert all(k in alone[k] for k in range(20))
 
 
+def test_many_texts_are_split_like_one():
+    # Every character between two letters, and lower case that depends on the neighbours or is longer.
+    texts = [f"a{chr(c)}B" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts += ["", "  ", " ΑΣ.Α ΑΣ, ΟΔΟΣ", "İstanbul's É_1—x", "中文，字\u2003éa\n"]
+    found = [(words.to_pylist(), lengths.tolist()) for words, lengths in _split_words(texts)]
+    assert [w for words, _ in found for w in words] == [w for t in texts for w in WORDS(t.lower())]
+    assert [n for _, lengths in found for n in lengths] == [len(WORDS(t.lower())) for t in texts]
+
+
+def test_row_sums_of_short_and_long_groups():
+    rng = np.random.default_rng(2)
+    rows, lengths = rng.standard_normal((300, 7)), np.append(rng.integers(1, 20, 2000), [1, 16, 17, 256, 257, 5000])
+    ids = rng.integers(0, 300, lengths.sum())
+    assert np.allclose(_row_sums(rows, ids, lengths), [rows[x].sum(axis=0) for x in np.split(ids, np.cumsum(lengths)[:-1])])
+
+
+def test_latent_space_of_packed_passages(spark):
+    rng = np.random.default_rng(5)
+    passages = [rng.choice(40, rng.integers(0, 17)).tolist() for _ in range(60)]
+    packed = [np.array([i for p in passages[at:at + 7] for i in [-1, *p]], dtype=np.int32).tobytes() for at in range(0, 60, 7)]
+    one, many = (latent_space(spark.createDataFrame([(x,) for x in rows], f"words {kind}").repartition(2), 40, np.ones(40), 4, rounds=12)
+                 for rows, kind in ((passages, "array<int>"), (packed, "binary")))
+    assert np.allclose(np.abs(one), np.abs(many), atol=1e-3)
+
+
 def test_latent_space_matches_exact_decomposition(spark):
     rng = np.random.default_rng(1)
     rows = [rng.choice(40, 12, replace=False).tolist() for _ in range(60)]

@@ -14,13 +14,12 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,12 @@ from voxframe.llm.storage import saved
 from voxframe.session import in_small_batches
 
 WORDS = re.compile(r"\w+").findall
+#: What is no part of a word; and for every byte of ASCII its small letter, or a space for such a character.
+OTHERS = re.compile(r"\W").findall
+ASCII = bytes(range(128))
+PLAIN = bytes(32 if OTHERS(c) else ord(c.lower()) for c in map(chr, ASCII)) + bytes(range(128, 256))
+#: Characters that are split at once.
+SPLIT = 1 << 21
 #: Words per passage, and the steps between passages of documents (which must divide it) and of items.
 PASSAGE, DOC_STEP, ITEM_STEP = 16, 8, 4
 #: Items with fewer words have no passage to compare and must occur word for word.
@@ -35,8 +40,8 @@ SHORTEST = 5
 #: The latent space takes in corpus words that occur in so many documents, and at least in one for
 #: every so many words of the corpus. So there are never more of them than that, however large it is.
 KNOWN_FROM, RAREST = 3, 220_000
-#: Distinct words that a task counts before it passes them on.
-COUNTED = 1 << 20
+#: Words that a task counts before it passes them on.
+COUNTED = 1 << 22
 #: Rows of the latent space that are added up together.
 SLICE = 1024
 #: Words that stand for the answer when the benchmark has no answer column.
@@ -48,6 +53,10 @@ TOGETHER = 60_000
 GAP = np.full(PASSAGE + DOC_STEP, -1, dtype=np.int32)
 #: Passages compared at once in a task: their similarities should fit into a core's cache.
 PROJECTED = 128
+#: Rows that are added up at once, for the same reason; and passages of a product.
+ADDED, MULTIPLIED = 1024, 1 << 15
+#: The largest word weight, in the units in which sums over a passage fit into a byte.
+HEAVIEST = 255 // PASSAGE
 MATCH = "array<struct<item_id: long, cosine: double, in_order: double, answer: double, word: long>>"
 MATCH_FIELDS = {"item_id": pa.int64(), "cosine": pa.float64(), "in_order": pa.float64(), "answer": pa.float64(), "word": pa.int64()}
 
@@ -65,6 +74,42 @@ def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _split_words(texts: Iterable[str]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """``WORDS(text.lower())`` of many texts at a time: all their words, and how many each text has."""
+
+    def split() -> tuple[pa.Array, np.ndarray]:
+        array = pa.array(waiting, pa.large_string())
+        _, offsets, data = array.buffers()
+        plain = pa.py_buffer(bytes(data or b"").translate(PLAIN))
+        found = pc.ascii_split_whitespace(pa.LargeStringArray.from_buffers(len(array), offsets, plain))
+        # Spaces at either end of a text leave empty words.
+        words = found.flatten()
+        full = pc.not_equal(pc.binary_length(words), 0)
+        ends = np.cumsum(np.append(0, full.to_numpy(zero_copy_only=False)))[found.offsets.to_numpy() - found.offsets[0].as_py()]
+        return words.filter(full), np.diff(ends)
+
+    waiting, size = [], 0
+    for text in texts:
+        if not text.isascii():
+            rest = text.encode().translate(None, ASCII).decode()
+            if rest != (small := rest.lower()):
+                text, rest = text.lower(), small
+            for other in {*OTHERS(rest)}:
+                text = text.replace(other, " ")
+        waiting.append(text)
+        size += len(text)
+        if size >= SPLIT:
+            yield split()
+            waiting, size = [], 0
+    if waiting:
+        yield split()
+
+
+def _numbered(words: pa.Array, vocabulary: dict[str, int]) -> np.ndarray:
+    """Ids of words, which are their places in the vocabulary; others have -1."""
+    return pc.fill_null(pc.index_in(words, value_set=pa.array([*vocabulary], pa.large_string())), -1).to_numpy()
+
+
 def _passage_starts(words: int, step: int) -> range:
     return range(0, max(words - PASSAGE, 0) + step, step)
 
@@ -85,15 +130,16 @@ class LeakIndex:
     passages: np.ndarray
     passage_weight: np.ndarray
     passage_item: np.ndarray
-    #: Which items have each of the block's words, and every word's row there; 0 is for all others.
-    has: np.ndarray
+    #: Weight of each of the block's words for the items that have it, rounded up to whole units, and
+    #: every word's row there; 0 is for all others. And the units that a passage must share with an item.
+    shares: np.ndarray
     row: np.ndarray
+    least: np.ndarray
     #: Word lists that must occur as they are, by their first word, with their items.
     phrases: dict[int, list[tuple[np.ndarray, int]]]
 
     def word_ids(self, text: str) -> np.ndarray:
-        words = WORDS(text.lower())
-        return np.fromiter(map(self.vocabulary.get, words, repeat(-1)), dtype=np.int32, count=len(words))
+        return np.concatenate([_numbered(words, self.vocabulary) for words, _ in _split_words([text])])
 
     def candidates(self, words: np.ndarray, cosine: float) -> Iterator[tuple[int, int, float]]:
         """Start, item and similarity of passages close to an item's passage.
@@ -105,8 +151,17 @@ class LeakIndex:
         steps = padded[:len(padded) // DOC_STEP * DOC_STEP].reshape(-1, DOC_STEP)
         of, heavy = starts // DOC_STEP, self.weights[steps].sum(axis=1)
         comparable = np.searchsorted(self.passage_weight, 2 * sum(heavy[of + k] for k in range(PASSAGE // DOC_STEP)), "right")
-        order = np.argsort(comparable, kind="stable")
-        order = order[np.searchsorted(comparable[order], 1):]
+        # Few passages share enough with any item; only those are looked at in latent space.
+        shared = np.zeros((len(steps), len(self.items)), dtype=np.uint8)
+        for at in range(0, len(steps), ADDED):
+            for word in self.row[steps[at:at + ADDED]].T:
+                shared[at:at + ADDED] += np.take(self.shares, word, axis=0)
+        likely = (sum(shared[of + k] for k in range(PASSAGE // DOC_STEP)) >= self.least).any(axis=1)
+        order = np.flatnonzero(likely & (comparable > 0))
+        order = order[np.argsort(comparable[order], kind="stable")]
+        needed = np.unique([of[order] + k for k in range(PASSAGE // DOC_STEP)])
+        steps, of = steps[needed], np.searchsorted(needed, of[order])
+        starts, comparable = starts[order], comparable[order]
         # Passages overlap, so every step's words are added up once. With all words, for new ones in a
         # paraphrase; and without those that no item has, for an item amid other text.
         sums = np.zeros((2, len(steps), self.latent.shape[1]), dtype=np.float32)
@@ -116,31 +171,32 @@ class LeakIndex:
             sums[0] += vectors
             own = np.flatnonzero(weight)
             sums[1, own] += vectors[own]
-            common[own] += weight[own, None] * self.has[self.row[word[own]]]
+            common[own] += weight[own, None] * (self.shares[self.row[word[own]]] > 0)
         near = sum(sums[:, of + k] for k in range(PASSAGE // DOC_STEP))
         near /= np.sqrt(np.einsum("vpr,vpr->vp", near, near))[:, :, None].clip(1e-9)
         for at in range(0, len(order), PROJECTED):
-            some = order[at:at + PROJECTED]
-            passages = self.passages[:comparable[some[-1]]].T
+            some = slice(at, at + PROJECTED)
+            passages = self.passages[:comparable[some][-1]].T
             close = np.maximum(near[0, some] @ passages, near[1, some] @ passages)
             p, q = np.divmod(np.flatnonzero(close >= cosine), close.shape[1])
-            fits = q < comparable[some[p]]
+            fits = q < comparable[some][p]
             p, q = p[fits], q[fits]
             k = self.passage_item[q]
-            telling = 2 * sum(common[of[some[p]] + j, k] for j in range(PASSAGE // DOC_STEP)) >= self.passage_weight[q]
+            telling = 2 * sum(common[of[some][p] + j, k] for j in range(PASSAGE // DOC_STEP)) >= self.passage_weight[q]
             p, q = p[telling], q[telling]
-            yield from zip(starts[some[p]].tolist(), self.passage_item[q].tolist(), close[p, q].tolist(), strict=True)
+            yield from zip(starts[some][p].tolist(), self.passage_item[q].tolist(), close[p, q].tolist(), strict=True)
 
     def search(self, texts: Iterable[str], cosine: float, in_order: float, answer: float) -> Iterator[dict[int, tuple]]:
         """For each text, by item found in it: cosine, shares of the item's and of
         its answer's words found in order, and the word where it begins to match."""
         waiting, size = [], 0
-        for text in texts:
-            waiting.append(self.word_ids(text))
-            size += len(waiting[-1])
-            if size >= TOGETHER:
-                yield from self._search_words(waiting, cosine, in_order, answer)
-                waiting, size = [], 0
+        for words, lengths in _split_words(texts):
+            for text in np.split(_numbered(words, self.vocabulary), np.cumsum(lengths)[:-1]):
+                waiting.append(text)
+                size += len(text)
+                if size >= TOGETHER:
+                    yield from self._search_words(waiting, cosine, in_order, answer)
+                    waiting, size = [], 0
         if waiting:
             yield from self._search_words(waiting, cosine, in_order, answer)
 
@@ -177,52 +233,90 @@ def _word_counts(docs: DataFrame, text: str) -> DataFrame:
     documents, and only there ``words`` tells how many words they have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        total = documents = 0
-
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([*counts, ""], pa.string()), pa.array([*counts.values(), documents], pa.int64()),
-                                               pa.array([0] * len(counts) + [total], pa.int64())], ["word", "documents", "words"])
-
-        for batch in batches:
-            for value in batch.column("t"):
-                words = WORDS(value.as_py().lower())
-                counts.update({*words})
-                total, documents = total + len(words), documents + 1
-            if len(counts) >= COUNTED:
+            found = pa.concat_arrays([pa.array([], pa.large_string()), *waiting]).dictionary_encode()
+            documents, sizes = np.zeros(len(found.dictionary), dtype=np.int64), np.concatenate([np.zeros(0, dtype=np.int64), *lengths])
+            for ids in np.split(found.indices.to_numpy(), np.cumsum(sizes)[:-1]):
+                documents[ids] += 1  # once, however often the document has the word
+            return pa.RecordBatch.from_arrays([pa.concat_arrays([found.dictionary.cast(pa.string()), pa.array([""])]),
+                                               pa.array(np.append(documents, len(sizes))),
+                                               pa.array(np.append(np.zeros_like(documents), size))], ["word", "documents", "words"])
+
+        waiting, lengths, size = [], [], 0
+        for words, each in _split_words(value.as_py() for batch in batches for value in batch.column("t")):
+            waiting.append(words)
+            lengths.append(each)
+            size += len(words)
+            if size >= COUNTED:
                 yield counted()
-                counts.clear()
-                total = documents = 0
+                waiting, lengths, size = [], [], 0
         yield counted()
 
     return (docs.select(F.coalesce(F.col(text), F.lit("")).alias("t")).mapInArrow(count, "word string, documents long, words long")
-            .groupBy("word").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")))
+            .repartition("word").groupBy("word").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")))
+
+
+def _row_sums(rows: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of ``rows[ids]`` over groups of ``lengths`` ids, one after the other and none empty.
+    ``np.add.reduceat`` takes several times as long with rows this short."""
+    pieces = -(-lengths // PASSAGE)
+    if len(lengths) and pieces.max() > 1:
+        cut = np.full(pieces.sum(), PASSAGE)
+        cut[np.cumsum(pieces) - 1] = lengths - (pieces - 1) * PASSAGE
+        return _row_sums(_row_sums(rows, ids, cut), np.arange(len(cut)), pieces)
+    firsts, order = np.cumsum(lengths) - lengths, np.argsort((PASSAGE - lengths).astype(np.uint8), kind="stable")
+    sums = np.empty((len(lengths), rows.shape[1]), dtype=rows.dtype)
+    for at in range(0, len(order), ADDED):
+        some = order[at:at + ADDED]  # the longest first
+        total = np.take(rows, ids[firsts[some]], axis=0)
+        for k in range(1, lengths[some[0]]):
+            more = some[:np.count_nonzero(lengths[some] > k)]
+            total[:len(more)] += np.take(rows, ids[firsts[more] + k], axis=0)
+        sums[some] = total
+    return sums
 
 
 def latent_space(passages: DataFrame, words: int, weights: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
     """Leading right singular vectors, (words, rank), of the TF-IDF matrix whose
     rows are the ``words`` id arrays of ``passages``, each divided by its singular
     value so that the common words of the first ones don't hide the others. Each
-    round multiplies a random sketch by the matrix and its transpose, in one pass."""
+    round multiplies a random sketch by the matrix and its transpose, in one pass.
+
+    ``words`` can also be the bytes of 32-bit ids, with -1 before each of any number
+    of passages. Spark stores and reads those several times as fast as arrays."""
     rank = min(rank, words)
     sketch = np.random.default_rng(0).standard_normal((words, min(words, rank + 10))).astype(np.float32)
 
-    def times(block: np.ndarray) -> np.ndarray:
+    def times(block: np.ndarray, *, and_block: bool = False) -> np.ndarray:
+        """The matrix's transpose times the matrix times ``block``; and the block's transpose times that."""
         weighted = (block * weights[:, None]).astype(np.float32)
+        size = block.shape[1] if and_block else words
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            out = np.zeros_like(weighted)
+            out = np.zeros((size, block.shape[1]), dtype=np.float32)
             for batch in batches:
-                passages = batch.column("words")
-                lengths, ids = passages.value_lengths().to_numpy(zero_copy_only=False), passages.flatten().to_numpy()
-                if len(ids):
-                    # One row per passage, then back to every word that it has.
-                    lengths = lengths[lengths > 0]
-                    sums = np.add.reduceat(weighted[ids], np.cumsum(lengths) - lengths)
+                column = batch.column("words")
+                if pa.types.is_list(column.type):
+                    every, lengths = column.flatten().to_numpy(), column.value_lengths().to_numpy(zero_copy_only=False)
+                else:
+                    every = np.frombuffer(b"".join(column.to_pylist()), dtype=np.int32)
+                    lengths = np.diff(np.flatnonzero(np.append(every, -1) < 0)) - 1
+                    every = every[every >= 0]
+                lengths = lengths[lengths > 0]
+                ends = np.append(0, np.cumsum(lengths))
+                for at in range(0, len(lengths), MULTIPLIED):
+                    some = lengths[at:at + MULTIPLIED]
+                    ids = every[ends[at]:ends[at + len(some)]]
+                    sums = _row_sums(weighted, ids, some)  # one row per passage
+                    if and_block:
+                        out += sums.T @ sums
+                        continue
+                    # Back to every word that the passages have.
                     order = np.argsort(ids.astype(np.min_scalar_type(words)), kind="stable")
-                    used, first = np.unique(ids[order], return_index=True)
-                    out[used] += np.add.reduceat(sums[np.repeat(np.arange(len(lengths)), lengths)[order]], first)
-            for at in range(0, words, SLICE):
+                    counts = np.bincount(ids)
+                    used = np.flatnonzero(counts)
+                    out[used] += _row_sums(sums, np.repeat(np.arange(len(some)), some)[order], counts[used])
+            for at in range(0, size, SLICE):
                 if out[at:at + SLICE].any():
                     yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([out[at:at + SLICE].tobytes()])], ["at", "rows"])
 
@@ -233,45 +327,32 @@ def latent_space(passages: DataFrame, words: int, weights: np.ndarray, rank: int
                     sums[at] = sums.get(at, 0) + np.frombuffer(rows.as_py(), dtype=np.float32).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array([*sums], pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["at", "rows"])
 
-        total, form = np.zeros(block.shape), "at int, rows binary"
+        total, form = np.zeros((size, block.shape[1])), "at int, rows binary"
         for r in passages.mapInArrow(multiply, form).repartition("at").mapInArrow(add, form).collect():
             total[r.at:r.at + SLICE] = np.frombuffer(r.rows).reshape(-1, block.shape[1])
-        return total * weights[:, None]
+        return total if and_block else total * weights[:, None]
 
     for _ in range(rounds):
         sketch = np.linalg.qr(times(sketch))[0]
-    small = sketch.T @ times(sketch)
+    small = times(sketch, and_block=True)
     values, vectors = np.linalg.eigh((small + small.T) / 2)
     best = [k for k in np.argsort(-values)[:rank] if values[k] > 1e-6 * values.max()]
     return (sketch @ vectors[:, best] / np.sqrt(values[best])).astype(np.float32)
 
 
 def _corpus_passages(docs: DataFrame, text: str, vocabulary: dict[str, int]) -> DataFrame:
-    """``words`` of every passage of every document, as ids; those not in the vocabulary are left out."""
+    """``words`` of every document as bytes of ids, with -1 before each of its passages, and their
+    number ``n``. Words that are not in the vocabulary are left out."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[np.ndarray] = []
-        lengths: list[np.ndarray] = []
-
-        def passages() -> pa.RecordBatch:
-            ends = np.cumsum(np.concatenate(([0], *lengths)), dtype=np.int32)
-            words = np.concatenate((np.zeros(0, dtype=np.int32), *ids))
-            return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(words))], ["words"])
-
-        size = 0
-        for batch in batches:
-            for value in batch.column("t"):
-                if words := WORDS(value.as_py().lower()):
-                    found = np.fromiter(map(vocabulary.get, words, repeat(-1)), dtype=np.int32, count=len(words))
-                    ids.append(found[found >= 0])
-                    lengths.append(np.add.reduceat(found >= 0, np.arange(0, len(found), PASSAGE), dtype=np.int32))
-                    size += len(words)
-                if size >= TOGETHER:
-                    yield passages()
-                    ids, lengths, size = [], [], 0
-        yield passages()
+        for words, lengths in _split_words(value.as_py() for batch in batches for value in batch.column("t")):
+            ids, ends = _numbered(words, vocabulary), np.append(0, np.cumsum(lengths))
+            first = (np.arange(len(ids)) - np.repeat(ends[:-1], lengths)) % PASSAGE == 0
+            kept = np.stack((first, ids >= 0), axis=1)
+            marked = np.split(np.stack((np.full_like(ids, -1), ids), axis=1)[kept], np.append(0, np.cumsum(kept.sum(axis=1)))[ends[1:-1]])
+            yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in marked], pa.binary()), pa.array(-(-lengths // PASSAGE))], ["words", "n"])
 
-    return docs.select(F.col(text).alias("t")).where("t is not null").mapInArrow(cut, "words array<int>")
+    return docs.select(F.col(text).alias("t")).where("t is not null").mapInArrow(cut, "words binary, n long")
 
 
 def fit_leak_indexes(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
@@ -300,11 +381,11 @@ def fit_leak_indexes(docs: DataFrame, benchmark: DataFrame, *, text: str = "text
     frequency = np.array([known.get(w, 0) for w in vocabulary])
     weights = np.log((documents + 1) / (frequency + 1)) + 0.01
     ids = lambda words: np.array([vocabulary[w] for w in words], dtype=np.int32)
-    cut = [words[s:s + PASSAGE].tolist() for words in (ids(w) for _, w, _ in every) for s in _passage_starts(len(words), ITEM_STEP)]
-    asked = docs.sparkSession.createDataFrame([(w,) for w in cut], "words array<int>").repartition(4)
+    cut = [np.append(-1, words[s:s + PASSAGE]).astype(np.int32).tobytes() for words in (ids(w) for _, w, _ in every) for s in _passage_starts(len(words), ITEM_STEP)]
+    asked = docs.sparkSession.createDataFrame([(w, 1) for w in cut], "words binary, n long").repartition(4)
     passages = saved(_corpus_passages(docs, text, vocabulary).unionByName(asked), "leak-passages")
     # With a direction for every few passages, near copies of one would be set apart.
-    rank = min(rank, max(1, passages.count() // 8))
+    rank = min(rank, max(1, passages.agg(F.sum("n")).first()[0] // 8))
     latent = latent_space(passages, len(vocabulary), weights, rank)
     # A word adds its weight in its own direction: some common words have vectors that would outdo all others.
     length = np.linalg.norm(latent, axis=1, keepdims=True)
@@ -329,11 +410,15 @@ def _index(block: list[tuple], vocabulary: dict[str, int], ids: Callable, weight
     used = np.unique(np.concatenate(items))
     row = np.zeros(len(weights), dtype=np.int32)
     row[used] = np.arange(1, len(used) + 1)
-    has = np.zeros((len(used) + 1, len(items)), dtype=bool)
+    unit = weights[used].max() / HEAVIEST
+    shares = np.zeros((len(used) + 1, len(items)), dtype=np.uint8)
     for k, words in enumerate(items):
-        has[row[words], k] = True
+        shares[row[words], k] = np.ceil(weights[words] / unit).clip(1, HEAVIEST)
+    # Half of its lightest passage; items without one are never looked for there.
+    least = np.full(len(items), 255, dtype=np.uint8)
+    np.minimum.at(least, [k for k, _ in cut], (heavy / 2 / unit).astype(np.uint8))
     return LeakIndex(vocabulary, [i for i, _, _ in block], items, [ids(told or words[-ANSWER_WORDS:]) for _, words, told in block], weights,
-                     latent, vectors[order], heavy[order], np.array([k for k, _ in cut], dtype=np.int64)[order], has, row, phrases)
+                     latent, vectors[order], heavy[order], np.array([k for k, _ in cut], dtype=np.int64)[order], shares, row, least, phrases)
 
 
 def leaks(indexes: list[LeakIndex], text: Column | str = "text", *, cosine: float = 0.6, in_order: float = 0.6,
