@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from voxframe.llm.leaks import WORDS, _row_sums, _split_words, benchmark_leaks, common_in_order, fit_leak_indexes, latent_space, leaks
+from voxframe.llm.leaks import WORDS, _counted_words, _row_sums, _split_words, benchmark_leaks, common_in_order, fit_leak_indexes, latent_space, leaks
 
 
 def test_finds_every_contained_item(spark, sf001):
@@ -106,6 +107,21 @@ def test_many_texts_are_split_like_one():
     assert [n for _, lengths in found for n in lengths] == [len(WORDS(t.lower())) for t in texts]
 
 
+def test_counting_words_holds_only_different_ones():
+    # Four million words, 1001 different ones; texts are split several times on the way.
+    texts = [f"{'plain words ' * 1000}rare{i % 999}" for i in range(2000)]
+    usual, own = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(own)
+    try:
+        counts = [r for batch in _counted_words(iter(texts)) for r in batch.to_pylist()]
+    finally:
+        pa.set_memory_pool(usual)
+    assert own.max_memory() < 40e6
+    assert len(counts) == 1002 and counts[-1] == {"word": "", "documents": 2000, "words": 4_002_000}
+    found = {r["word"]: r["documents"] for r in counts}
+    assert (found["plain"], found["words"], found["rare0"], found["rare2"]) == (2000, 2000, 3, 2)
+
+
 def test_row_sums_of_short_and_long_groups():
     rng = np.random.default_rng(2)
     rows, lengths = rng.standard_normal((300, 7)), np.append(rng.integers(1, 20, 2000), [1, 16, 17, 256, 257, 5000])

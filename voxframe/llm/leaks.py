@@ -105,6 +105,12 @@ def _split_words(texts: Iterable[str]) -> Iterator[tuple[pa.Array, np.ndarray]]:
         yield split()
 
 
+def _give_back_memory() -> None:
+    """Return to the system what Arrow has freed but kept. Tasks end with this, as Python
+    workers live on and would otherwise hold that memory through all later work."""
+    pa.default_memory_pool().release_unused()
+
+
 def _numbered(words: pa.Array, vocabulary: dict[str, int]) -> np.ndarray:
     """Ids of words, which are their places in the vocabulary; others have -1."""
     return pc.fill_null(pc.index_in(words, value_set=pa.array([*vocabulary], pa.large_string())), -1).to_numpy()
@@ -228,29 +234,41 @@ class LeakIndex:
         return found
 
 
+def _counted_words(texts: Iterable[str]) -> Iterator[pa.RecordBatch]:
+    """Partial counts for :func:`_word_counts`. Of the texts read so far only the different
+    words are held, once for each time that texts were split."""
+
+    def counted() -> pa.RecordBatch:
+        found = pa.concat_arrays([pa.array([], pa.large_string()), *held]).dictionary_encode()
+        documents = np.zeros(len(found.dictionary), dtype=np.int64)
+        np.add.at(documents, found.indices.to_numpy(), np.concatenate([np.zeros(0, dtype=np.int64), *having]))
+        return pa.RecordBatch.from_arrays([pa.concat_arrays([found.dictionary.cast(pa.string()), pa.array([""])]),
+                                           pa.array(np.append(documents, read)),
+                                           pa.array(np.append(np.zeros_like(documents), size))], ["word", "documents", "words"])
+
+    held, having, read, size = [], [], 0, 0
+    for words, lengths in _split_words(texts):
+        found = words.dictionary_encode()
+        documents = np.zeros(len(found.dictionary), dtype=np.int64)
+        for ids in np.split(found.indices.to_numpy(), np.cumsum(lengths)[:-1]):
+            documents[ids] += 1  # once, however often the document has the word
+        held.append(found.dictionary)
+        having.append(documents)
+        read += len(lengths)
+        size += len(words)
+        if size >= COUNTED:
+            yield counted()
+            held, having, read, size = [], [], 0, 0
+    yield counted()
+
+
 def _word_counts(docs: DataFrame, text: str) -> DataFrame:
     """In how many ``documents`` each ``word`` occurs. The empty word stands for all
     documents, and only there ``words`` tells how many words they have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            found = pa.concat_arrays([pa.array([], pa.large_string()), *waiting]).dictionary_encode()
-            documents, sizes = np.zeros(len(found.dictionary), dtype=np.int64), np.concatenate([np.zeros(0, dtype=np.int64), *lengths])
-            for ids in np.split(found.indices.to_numpy(), np.cumsum(sizes)[:-1]):
-                documents[ids] += 1  # once, however often the document has the word
-            return pa.RecordBatch.from_arrays([pa.concat_arrays([found.dictionary.cast(pa.string()), pa.array([""])]),
-                                               pa.array(np.append(documents, len(sizes))),
-                                               pa.array(np.append(np.zeros_like(documents), size))], ["word", "documents", "words"])
-
-        waiting, lengths, size = [], [], 0
-        for words, each in _split_words(value.as_py() for batch in batches for value in batch.column("t")):
-            waiting.append(words)
-            lengths.append(each)
-            size += len(words)
-            if size >= COUNTED:
-                yield counted()
-                waiting, lengths, size = [], [], 0
-        yield counted()
+        yield from _counted_words(value.as_py() for batch in batches for value in batch.column("t"))
+        _give_back_memory()
 
     return (docs.select(F.coalesce(F.col(text), F.lit("")).alias("t")).mapInArrow(count, "word string, documents long, words long")
             .repartition("word").groupBy("word").agg(F.sum("documents").alias("documents"), F.sum("words").alias("words")))
@@ -351,6 +369,7 @@ def _corpus_passages(docs: DataFrame, text: str, vocabulary: dict[str, int]) ->
             kept = np.stack((first, ids >= 0), axis=1)
             marked = np.split(np.stack((np.full_like(ids, -1), ids), axis=1)[kept], np.append(0, np.cumsum(kept.sum(axis=1)))[ends[1:-1]])
             yield pa.RecordBatch.from_arrays([pa.array([w.tobytes() for w in marked], pa.binary()), pa.array(-(-lengths // PASSAGE))], ["words", "n"])
+        _give_back_memory()
 
     return docs.select(F.col(text).alias("t")).where("t is not null").mapInArrow(cut, "words binary, n long")
 
@@ -373,7 +392,7 @@ def fit_leak_indexes(docs: DataFrame, benchmark: DataFrame, *, text: str = "text
     own = sorted({w for _, words, told in every for w in words + told})
     counts = saved(_word_counts(docs, text), "leak-words")
     documents, size = counts.where("word = ''").select("documents", "words").first() or (0, 0)
-    wanted = F.broadcast(docs.sparkSession.createDataFrame([(w,) for w in own], "word string"))
+    wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"word": own})))
     known = {r.word: r.documents for part in (counts.join(wanted, "word", "left_semi"),
                                               counts.where((F.col("word") != "") & (F.col("documents") >= max(KNOWN_FROM, size / RAREST))))
              for r in part.collect()}
@@ -382,7 +401,7 @@ def fit_leak_indexes(docs: DataFrame, benchmark: DataFrame, *, text: str = "text
     weights = np.log((documents + 1) / (frequency + 1)) + 0.01
     ids = lambda words: np.array([vocabulary[w] for w in words], dtype=np.int32)
     cut = [np.append(-1, words[s:s + PASSAGE]).astype(np.int32).tobytes() for words in (ids(w) for _, w, _ in every) for s in _passage_starts(len(words), ITEM_STEP)]
-    asked = docs.sparkSession.createDataFrame([(w, 1) for w in cut], "words binary, n long").repartition(4)
+    asked = docs.sparkSession.createDataFrame(pa.table({"words": cut, "n": [1] * len(cut)})).repartition(4)
     passages = saved(_corpus_passages(docs, text, vocabulary).unionByName(asked), "leak-passages")
     # With a direction for every few passages, near copies of one would be set apart.
     rank = min(rank, max(1, passages.agg(F.sum("n")).first()[0] // 8))
@@ -436,6 +455,7 @@ def leaks(indexes: list[LeakIndex], text: Column | str = "text", *, cosine: floa
                 yield pa.array([[dict(zip(MATCH_FIELDS, (index.item_ids[k], *match), strict=True))
                                  for k, match in sorted(matches.items())] for matches in found],
                                pa.list_(pa.struct(MATCH_FIELDS.items())))
+            _give_back_memory()
 
         return search(column)
 
